@@ -137,6 +137,7 @@ def serving_cohort(listings: DataFrame, m: Market) -> DataFrame:
         "balcony",
         "terrace",
         "loggia",
+        F.col("lift").alias("stored_lift"),
         "location_type" if m.name == "rent" else F.lit(None).cast("string").alias("location_type"),
         "ownership_type" if m.name == "sale" else F.lit(None).cast("string").alias("ownership_type"),
         F.col("furnished").alias("stored_furnished") if m.name == "rent" else F.lit(None).cast("string").alias("stored_furnished"),
