@@ -42,18 +42,31 @@ photo_count INT, main_photo_url STRING, seller_name STRING, seller_type STRING,
 is_new_listing BOOLEAN, tags ARRAY<STRING>
 """
 
-FLATS_SCHEMA: StructType = StructType.fromDDL(_FLATS_DDL)
-RENTALS_SCHEMA: StructType = StructType.fromDDL(_RENTALS_DDL)
-
-LANDED_LIST_PAGES_SCHEMA = StructType.fromDDL(
-    "market STRING, run_id STRING, fetched_at TIMESTAMP_NTZ, page INT, body STRING, "
-    "landed_at TIMESTAMP_NTZ"
+_LANDED_LIST_PAGES_DDL = (
+    "market STRING, run_id STRING, fetched_at TIMESTAMP_NTZ, page INT, body STRING, landed_at TIMESTAMP_NTZ"
 )
-LANDED_DETAILS_SCHEMA = StructType.fromDDL(
-    "market STRING, run_id STRING, fetched_at TIMESTAMP_NTZ, hash_id BIGINT, body STRING, "
-    "landed_at TIMESTAMP_NTZ"
+_LANDED_DETAILS_DDL = (
+    "market STRING, run_id STRING, fetched_at TIMESTAMP_NTZ, hash_id BIGINT, body STRING, landed_at TIMESTAMP_NTZ"
 )
 
+# Schemas are parsed on first use (parsing needs a running Spark session).
+_LAZY = {
+    "FLATS_SCHEMA": _FLATS_DDL,
+    "RENTALS_SCHEMA": _RENTALS_DDL,
+    "LANDED_LIST_PAGES_SCHEMA": _LANDED_LIST_PAGES_DDL,
+    "LANDED_DETAILS_SCHEMA": _LANDED_DETAILS_DDL,
+}
+_PARSED: dict[str, StructType] = {}
+
+
+def __getattr__(name: str) -> StructType:
+    if name in _LAZY:
+        if name not in _PARSED:
+            _PARSED[name] = StructType.fromDDL(_LAZY[name])
+        return _PARSED[name]
+    raise AttributeError(name)
+
+
 # Name of the field that receives a body that is not a JSON object.
 CORRUPT_FIELD = "_corrupt_body"
 
@@ -80,4 +93,4 @@ DETAIL_BODY_DDL = (
 
 def table_schema(m: Market) -> StructType:
     """The exact schema of a market's listing table."""
-    return FLATS_SCHEMA if m.table == "flats" else RENTALS_SCHEMA
+    return __getattr__("FLATS_SCHEMA" if m.table == "flats" else "RENTALS_SCHEMA")
