@@ -1,8 +1,10 @@
 """Column builders for listing features.
 
 Every function here returns a ``Column`` made of built-in Spark expressions, so
-the work stays inside whole-stage code generation. Patterns use ``(?U)`` so that
-``\\s`` and ``\\d`` follow Unicode, as the listing texts carry no-break spaces.
+the work stays inside whole-stage code generation. Each one is written as one
+SQL expression over column names (or other SQL expressions) and handed to
+Spark in a single call. Patterns use ``(?U)`` so that ``\\s`` and ``\\d`` follow
+Unicode, as the listing texts carry no-break spaces.
 """
 
 from __future__ import annotations
@@ -24,115 +26,125 @@ DISTRICT_IN_ADDRESS = r"(?U)(Praha\s*(?:\d+|-východ|-západ)?)"
 DISTRICT_NUMBER = r"(?U)Praha\s*(\d+)"
 # Signed integer at the start of a text, after white space.
 LEADING_INT = r"(?U)^\s*(-?\d+)"
+# Unicode white space at either end of a text.
+EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
-def col_(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def sql_text(text: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def first_match(c: str | Column, pattern: str) -> Column:
+def first_match_sql(x: str, pattern: str) -> str:
     """Group 1 of the first match, or NULL when nothing matches."""
-    return F.nullif(F.regexp_extract(col_(c), pattern, 1), F.lit(""))
+    return f"nullif(regexp_extract({x}, {sql_text(pattern)}, 1), '')"
 
 
-def utrim(c: str | Column) -> Column:
+def utrim_sql(x: str) -> str:
     """Trim Unicode white space (including no-break spaces) from both ends."""
-    return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
+    return f"regexp_replace({x}, {sql_text(EDGE_SPACE)}, '')"
 
 
-def backfill_area(area: str | Column, title: str | Column) -> Column:
+def backfill_area_sql(area: str, title: str) -> str:
+    return f"coalesce(CAST({area} AS DOUBLE), try_cast({first_match_sql(title, AREA_IN_TITLE)} AS DOUBLE))"
+
+
+def backfill_area(area: str, title: str) -> Column:
     """The stored area, or when NULL the number before 'm' in the title."""
-    from_title = first_match(title, AREA_IN_TITLE).try_cast("double")
-    return F.coalesce(col_(area).cast("double"), from_title)
+    return F.expr(backfill_area_sql(area, title))
 
 
-def title_layout(title: str | Column) -> Column:
-    return first_match(title, LAYOUT_IN_TITLE)
+def title_layout_sql(title: str) -> str:
+    return first_match_sql(title, LAYOUT_IN_TITLE)
 
 
-def feature_disposition(stored: str | Column, title: str | Column, use_stored: bool) -> Column:
+def feature_disposition(stored: str, title: str, use_stored: bool) -> Column:
     """Layout feature: the title's layout (rent: the stored value first), else 'Unknown'."""
-    from_title = title_layout(title)
+    layout = title_layout_sql(title)
     if use_stored:
-        s = col_(stored)
-        keep = s.isNotNull() & (s != "0") & (s != "None")
-        from_title = F.when(keep, s).otherwise(from_title)
-    return F.coalesce(from_title, F.lit("Unknown"))
+        layout = f"CASE WHEN {stored} IS NOT NULL AND {stored} NOT IN ('0', 'None') THEN {stored} ELSE {layout} END"
+    return F.expr(f"coalesce({layout}, 'Unknown')")
+
 
+def energy_letter_sql(x: str) -> str:
+    return f"coalesce({first_match_sql(x, ENERGY_LETTER)}, 'Unknown')"
 
-def energy_letter(c: str | Column) -> Column:
+
+def energy_letter(x: str) -> Column:
     """First capital letter A-G in the energy text, else 'Unknown'."""
-    return F.coalesce(first_match(c, ENERGY_LETTER), F.lit("Unknown"))
+    return F.expr(energy_letter_sql(x))
+
 
+def energy_rank_sql(letter: str) -> str:
+    ranks = "map(" + ", ".join(f"'{k}', {v}" for k, v in ENERGY_RANKS.items()) + ")"
+    return f"CAST(coalesce(try_element_at({ranks}, {letter}), {ENERGY_RANK_UNKNOWN}) AS DOUBLE)"
 
-def energy_rank(letter: str | Column) -> Column:
+
+def energy_rank(letter: str) -> Column:
     """A=1 ... G=7; anything else 4."""
-    ranks = F.create_map(*[x for k, v in ENERGY_RANKS.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.try_element_at(ranks, col_(letter)), F.lit(ENERGY_RANK_UNKNOWN)).cast("double")
+    return F.expr(energy_rank_sql(letter))
 
 
-def neighborhood(address: str | Column, training: bool = False) -> Column:
+def neighborhood(address: str, training: bool = False) -> Column:
     """Trimmed text after the last '-' of the address; 'Unknown' without a '-'.
 
     At training time an empty result (or one spelling a missing value) is also
     'Unknown'; at serving time an empty result stays empty.
     """
-    a = col_(address)
-    tail = utrim(F.substring_index(a, "-", -1))
-    value = F.when(a.isNull() | ~a.contains("-"), F.lit("Unknown")).otherwise(tail)
+    tail = utrim_sql(f"substring_index({address}, '-', -1)")
+    value = f"CASE WHEN {address} IS NULL OR NOT contains({address}, '-') THEN 'Unknown' ELSE {tail} END"
     if training:
-        value = F.when(value.isin("", "None", "none", "null", "nan"), F.lit("Unknown")).otherwise(value)
-    return value
+        value = f"CASE WHEN ({value}) IN ('', 'None', 'none', 'null', 'nan') THEN 'Unknown' ELSE {value} END"
+    return F.expr(value)
+
+
+def haversine_sql(lat: str, lon: str, lat0: float = CITY_CENTRE[0], lon0: float = CITY_CENTRE[1]) -> str:
+    a = (
+        f"pow(sin(radians({lat0!r} - {lat}) / 2), 2) + "
+        f"cos(radians({lat})) * cos(radians({lat0!r})) * pow(sin(radians({lon0!r} - {lon}) / 2), 2)"
+    )
+    return f"({2 * EARTH_RADIUS_KM!r} * atan2(sqrt({a}), sqrt(1 - ({a}))))"
 
 
-def haversine_km(
-    lat: str | Column, lon: str | Column, lat0: float = CITY_CENTRE[0], lon0: float = CITY_CENTRE[1]
-) -> Column:
+def haversine_km(lat: str, lon: str, lat0: float = CITY_CENTRE[0], lon0: float = CITY_CENTRE[1]) -> Column:
     """Great-circle distance in km to a fixed point (atan2 form)."""
-    phi1 = F.radians(col_(lat))
-    phi2 = F.radians(F.lit(lat0))
-    dphi = F.radians(F.lit(lat0) - col_(lat))
-    dlmb = F.radians(F.lit(lon0) - col_(lon))
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(a), F.sqrt(1 - a))
+    return F.expr(haversine_sql(lat, lon, lat0, lon0))
 
 
-def flag01(c: str | Column) -> Column:
+def flag01(x: str) -> Column:
     """1 if true, else 0 (NULL is 0)."""
-    return F.coalesce(col_(c), F.lit(False)).cast("int")
+    return F.expr(f"CAST(coalesce({x}, false) AS INT)")
 
 
-def outdoor01(balcony: str | Column, terrace: str | Column, loggia: str | Column) -> Column:
+def outdoor01(balcony: str, terrace: str, loggia: str) -> Column:
     """1 if any outdoor space is stated true."""
-    anyof = F.coalesce(col_(balcony), F.lit(False)) | F.coalesce(col_(terrace), F.lit(False)) | F.coalesce(
-        col_(loggia), F.lit(False)
+    return F.expr(
+        f"CAST(coalesce({balcony}, false) OR coalesce({terrace}, false) OR coalesce({loggia}, false) AS INT)"
     )
-    return anyof.cast("int")
 
 
-def log_target(c: str | Column) -> Column:
-    return F.log1p(col_(c).cast("double"))
+def log_target(x: str) -> Column:
+    return F.expr(f"log1p(CAST({x} AS DOUBLE))")
 
 
-def to_currency(c: str | Column) -> Column:
-    return F.expm1(col_(c))
+def to_currency(x: str) -> Column:
+    return F.expr(f"expm1({x})")
 
 
-def unknown_if_null(c: str | Column) -> Column:
-    return F.coalesce(col_(c), F.lit("Unknown"))
+def unknown_if_null(x: str) -> Column:
+    return F.expr(f"coalesce({x}, 'Unknown')")
 
 
-def market_delta(target: str | Column, predicted: str | Column) -> Column:
+def market_delta(target: str, predicted: str) -> Column:
     """(asking - predicted) / predicted; negative means cheaper than the model."""
-    return F.try_divide(col_(target) - col_(predicted), col_(predicted))
+    return F.expr(f"try_divide({target} - {predicted}, {predicted})")
 
 
-def delta_label(delta: str | Column) -> Column:
+def delta_label(delta: str) -> Column:
     """Signed whole percent, rounded half to even, then ' [green]' below zero else ' [red]'."""
-    d = col_(delta)
-    pct = F.bround(d * 100, 0)
-    sign = F.when((pct > 0) | ((pct == 0) & (d >= 0)), F.lit("+")).otherwise(F.lit("-"))
-    text = F.concat(sign, F.abs(pct).cast("bigint").cast("string"), F.lit("%"))
-    return F.when(d.isNull(), None).otherwise(
-        F.concat(text, F.when(d < 0, F.lit(" [green]")).otherwise(F.lit(" [red]")))
+    pct = f"bround({delta} * 100, 0)"
+    sign = f"CASE WHEN {pct} > 0 OR ({pct} = 0 AND {delta} >= 0) THEN '+' ELSE '-' END"
+    return F.expr(
+        f"CASE WHEN {delta} IS NULL THEN NULL ELSE concat({sign}, CAST(CAST(abs({pct}) AS BIGINT) AS STRING), '%', "
+        f"CASE WHEN {delta} < 0 THEN ' [green]' ELSE ' [red]' END) END"
     )

@@ -53,7 +53,7 @@ def _feature_frame(cohort: DataFrame, m: Market, training: bool) -> DataFrame:
         F.col("floor").cast("double").alias("floor"),
         F.col("latitude").cast("double").alias("latitude"),
         F.col("longitude").cast("double").alias("longitude"),
-        fx.energy_rank(fx.energy_letter("energy_class")).alias("energy_num"),
+        F.expr(fx.energy_rank_sql(fx.energy_letter_sql("energy_class"))).alias("energy_num"),
         fx.feature_disposition("disposition", "title", m.stored_layout_feature).alias("disposition"),
         fx.neighborhood("address_full", training=training).alias("neighborhood"),
         *cats,

@@ -25,7 +25,7 @@ def score_listings(features: DataFrame, model: PipelineModel | None, m: Market)
     scored = model.transform(features)
     keep = [c for c in features.columns]
     out = scored.select(*keep, fx.to_currency("prediction").alias("predicted"))
-    raw = fx.market_delta(F.col("target"), F.col("predicted"))
+    raw = fx.market_delta("target", "predicted")
     return out.withColumn("market_delta_raw", raw).withColumn("market_delta", fx.delta_label("market_delta_raw"))
 
 
