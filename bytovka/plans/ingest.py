@@ -61,7 +61,7 @@ def classify_market(spark: SparkSession, tables_dir: str, m: Market, max_pages:
 
 def flatten_list_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per listing summary of every usable landed list page."""
-    pages = landing.parse_list_pages(_list_pages(spark, tables_dir, None))
+    pages = landing.parse_list_pages(_list_pages(spark, tables_dir, None), area_text=True)
     return landing.summaries(pages).select(*landing.FLAT_SUMMARY_COLUMNS)
 
 

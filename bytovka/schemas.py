@@ -80,6 +80,10 @@ LIST_PAGE_BODY_DDL = (
     f"{CORRUPT_FIELD} STRING"
 )
 
+# The summaries' usable_area read as text: numbers keep their written form
+# (167.0 stays "167.0"), strings lose their quotes.
+LIST_PAGE_AREA_TEXT_DDL = "_embedded STRUCT<estates: ARRAY<STRUCT<usable_area: STRING>>>"
+
 # One listing detail: texts, price, polymorphic attributes, seller and images.
 DETAIL_BODY_DDL = (
     "name STRUCT<value: STRING>, text STRUCT<value: STRING>, locality VARIANT, "

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import payload as pv
-from ..schemas import CORRUPT_FIELD, DETAIL_BODY_DDL, LIST_PAGE_BODY_DDL
+from ..schemas import CORRUPT_FIELD, DETAIL_BODY_DDL, LIST_PAGE_AREA_TEXT_DDL, LIST_PAGE_BODY_DDL
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
 
@@ -25,12 +25,23 @@ def usable(doc: str) -> Column:
     return F.col(doc).isNotNull() & F.col(f"{doc}.{CORRUPT_FIELD}").isNull()
 
 
-def parse_list_pages(pages: DataFrame) -> DataFrame:
-    """Distinct landed list pages with the parsed body ``doc`` and a ``usable`` flag."""
+def parse_list_pages(pages: DataFrame, area_text: bool = False) -> DataFrame:
+    """Distinct landed list pages with the parsed body ``doc`` and a ``usable`` flag.
+
+    With ``area_text``, ``area_texts`` adds each summary's usable_area as
+    written. A variant keeps numbers by value (167.0 becomes 167), so the text
+    comes from a second, string-typed read of the body; only the flattened
+    summaries ask for it, so the ingest jobs parse each page once.
+    """
     distinct = pages.dropDuplicates(["run_id", "page", "fetched_at"])
+    extra = []
+    if area_text:
+        texts = F.from_json(F.col("body"), LIST_PAGE_AREA_TEXT_DDL)["_embedded"]["estates"]["usable_area"]
+        extra.append(texts.alias("area_texts"))
     return distinct.select(
         "market", "run_id", "page", "fetched_at", "landed_at",
         parse_body("body", LIST_PAGE_BODY_DDL).alias("doc"),
+        *extra,
     ).withColumn("usable", usable("doc"))
 
 
@@ -59,6 +70,7 @@ def summaries(parsed: DataFrame) -> DataFrame:
     """
     ex = parsed.where("usable").select(
         "market", "run_id", "page", "fetched_at",
+        *(["area_texts"] if "area_texts" in parsed.columns else []),
         F.posexplode(F.col("doc._embedded.estates")).alias("position", "s"),
     )
     price_v = F.col("s.price")
@@ -79,13 +91,17 @@ def summaries(parsed: DataFrame) -> DataFrame:
         F.when(is_number, F.try_variant_get(price_v, "$", "double").try_cast("bigint")).alias("price"),
         price_state.alias("price_state"),
         is_number.alias("price_is_number"),
-        F.expr(pv.vtext("s.usable_area")).alias("usable_area_text"),
         F.col("s.gps.lat").alias("latitude"),
         F.col("s.gps.lon").alias("longitude"),
         F.coalesce(labels, F.array().cast("array<string>")).alias("labels"),
         F.coalesce(F.col("s.new_today"), F.lit(False)).alias("is_new"),
         F.col("s.usable_area").alias("area_v"),
         F.col("s.floor").alias("floor_v"),
+        *(
+            [F.element_at("area_texts", F.col("position") + 1).alias("usable_area_text")]
+            if "area_texts" in parsed.columns
+            else []
+        ),
     )
 
 

@@ -106,7 +106,7 @@ def test_unusable_pages_add_nothing_and_repeats_count_once(spark):
     pages = _pages(spark, [(1, good), (2, None), (3, '{"result_size": 61, "_embedded": {"est'), (4, "<html>503</html>"),
                            (5, "[1, 2]")])
     pages = pages.unionByName(pages.limit(1))  # an exact repeat of page 1
-    parsed = landing.parse_list_pages(pages)
+    parsed = landing.parse_list_pages(pages, area_text=True)
     outcomes = landing.page_outcomes(parsed).first()
     assert (outcomes["pages_landed"], outcomes["pages_failed"], outcomes["expected_pages"]) == (1, 4, 2)
     s = landing.summaries(parsed).orderBy("position").collect()
@@ -122,6 +122,17 @@ def test_unusable_pages_add_nothing_and_repeats_count_once(spark):
                       3: ("failed", "null_id"), 4: ("saved", None)}
 
 
+def test_area_text_keeps_numbers_as_written(spark):
+    page = (
+        '{"_embedded": {"estates": [{"hash_id": 1, "usable_area": 167.0}, {"hash_id": 2, "usable_area": 54},'
+        ' {"hash_id": 3, "usable_area": null}, {"hash_id": 4}, {"hash_id": 5, "usable_area": "62.8"}]}}'
+    )
+    parsed = landing.parse_list_pages(_pages(spark, [(1, page)]), area_text=True)
+    got = [r["usable_area_text"] for r in landing.summaries(parsed).orderBy("position").collect()]
+    assert got == ["167.0", "54", None, None, "62.8"]
+    assert "usable_area_text" not in landing.summaries(landing.parse_list_pages(_pages(spark, [(1, page)]))).columns
+
+
 def test_rent_area_prefers_detail_attributes(spark):
     page = '{"result_size": 1, "_embedded": {"estates": [{"hash_id": 9, "name": "", "price": 20000, "usable_area": 40}]}}'
     parsed = landing.parse_list_pages(_pages(spark, [(1, page)]).withColumn("market", F.lit("rent")))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from bytovka.plans import dashboard, dashboard_sql, models, models_sql
+from bytovka.plans import dashboard, dashboard_sql, ingest, ingest_sql, models, models_sql
 
 from .compare import assert_same_rows
+from .conftest import duck
 
 CASES = {
     "district_summary": (dashboard.district_summary_report, dashboard_sql.DISTRICT_SUMMARY),
@@ -31,6 +32,7 @@ CASES = {
     "top_districts": (models.top_sale_districts, models_sql.TOP_DISTRICTS),
     "top_district_listings": (models.top_district_listings, models_sql.TOP_DISTRICT_LISTINGS),
     "price_distribution": (models.price_distribution, models_sql.PRICE_DISTRIBUTION),
+    "flatten_list_pages": (ingest.flatten_list_pages, ingest_sql.FLATTEN_LIST_PAGES),
 }
 
 
@@ -38,3 +40,9 @@ CASES = {
 def test_job_matches_reference_sql(spark, tables_dir, duck_sf, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, tables_dir), duck_sf, sql)
+
+
+@pytest.mark.parametrize("name", ["flatten_list_pages"])
+def test_payload_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
