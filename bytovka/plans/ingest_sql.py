@@ -41,3 +41,36 @@ SELECT
     COALESCE(CAST(json_extract_string(e, '$.new_today') AS BOOLEAN), false) AS is_new
 FROM items
 """
+
+# One typed detail per run and listing, from its latest fetch whose body is a JSON object.
+DECODE_DETAIL_PAGES = """
+WITH usable AS (
+    SELECT DISTINCT market, run_id, fetched_at, hash_id, body
+    FROM detail_pages
+    WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+), latest AS (
+    SELECT * FROM usable
+    QUALIFY row_number() OVER (PARTITION BY run_id, hash_id ORDER BY fetched_at DESC) = 1
+)
+SELECT
+    market, run_id, hash_id, fetched_at,
+    json_extract_string(body, '$.name.value') AS title,
+    json_extract_string(body, '$.text.value') AS description,
+    CASE json_type(body, '$.locality')
+        WHEN 'VARCHAR' THEN json_extract_string(body, '$.locality')
+        WHEN 'OBJECT' THEN json_extract_string(body, '$.locality.value')
+    END AS locality,
+    CAST(json_extract_string(body, '$.price_czk.value_raw') AS BIGINT) AS price_raw,
+    json_extract_string(body, '$.price_czk.name') AS price_name,
+    CAST(COALESCE(json_array_length(body, '$.items'), 0) AS INTEGER) AS item_count,
+    CAST(json_extract_string(body, '$._embedded.seller.user_id') AS BIGINT) AS seller_id,
+    CASE WHEN COALESCE(json_extract_string(body, '$._embedded.seller.user_name'), '') <> ''
+         THEN json_extract_string(body, '$._embedded.seller.user_name')
+         ELSE json_extract_string(body, '$._embedded.seller.official_name') END AS seller_name,
+    CASE WHEN json_type(body, '$._embedded.seller.is_agency') = 'BOOLEAN'
+              AND CAST(json_extract_string(body, '$._embedded.seller.is_agency') AS BOOLEAN)
+         THEN 'agency' ELSE 'private' END AS seller_type,
+    CAST(COALESCE(json_array_length(body, '$._embedded.images'), 0) AS INTEGER) AS photo_count,
+    json_extract_string(body, '$._embedded.images[0]._links.view.href') AS main_photo_url
+FROM latest
+"""

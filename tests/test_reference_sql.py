@@ -33,6 +33,7 @@ CASES = {
     "top_district_listings": (models.top_district_listings, models_sql.TOP_DISTRICT_LISTINGS),
     "price_distribution": (models.price_distribution, models_sql.PRICE_DISTRIBUTION),
     "flatten_list_pages": (ingest.flatten_list_pages, ingest_sql.FLATTEN_LIST_PAGES),
+    "decode_detail_pages": (ingest.decode_detail_pages, ingest_sql.DECODE_DETAIL_PAGES),
 }
 
 
@@ -42,7 +43,7 @@ def test_job_matches_reference_sql(spark, tables_dir, duck_sf, name):
     assert_same_rows(job(spark, tables_dir), duck_sf, sql)
 
 
-@pytest.mark.parametrize("name", ["flatten_list_pages"])
+@pytest.mark.parametrize("name", ["flatten_list_pages", "decode_detail_pages"])
 def test_payload_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
