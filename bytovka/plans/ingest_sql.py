@@ -7,6 +7,8 @@ compare.
 
 from __future__ import annotations
 
+from ..markets import RENT, SALE, Market
+
 # One typed row per summary of every distinct list page whose body is a JSON object.
 FLATTEN_LIST_PAGES = """
 WITH pages AS (
@@ -74,3 +76,96 @@ SELECT
     json_extract_string(body, '$._embedded.images[0]._links.view.href') AS main_photo_url
 FROM latest
 """
+
+
+def _truthy(v: str) -> str:
+    """Python truthiness of a JSON value: NULL, null, 0, false, '' and [] are false."""
+    return (
+        f"(CASE WHEN {v} IS NULL OR json_type({v}) = 'NULL' THEN false "
+        f"WHEN json_type({v}) = 'BOOLEAN' THEN CAST(json_extract_string({v}, '$') AS BOOLEAN) "
+        f"WHEN json_type({v}) = 'VARCHAR' THEN json_extract_string({v}, '$') <> '' "
+        f"WHEN json_type({v}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string({v}, '$') AS DOUBLE) <> 0 "
+        f"WHEN json_type({v}) = 'ARRAY' THEN json_array_length({v}) > 0 "
+        f"ELSE true END)"
+    )
+
+
+def _attribute(name: str) -> str:
+    """Value of the first detail attribute with this name; a list gives its first element's value."""
+    item = (
+        "list_filter(CAST(json_extract(d.body, '$.items') AS JSON[]), "
+        f"lambda x: json_extract_string(x, '$.name') = '{name}')[1]"
+    )
+    raw = f"json_extract({item}, '$.value')"
+    return f"(CASE WHEN json_type({raw}) = 'ARRAY' THEN json_extract({raw}, '$[0].value') ELSE {raw} END)"
+
+
+def ingest_runs(m: Market) -> str:
+    """Per-run page and summary counts of one market's ingest.
+
+    The chosen area is the first truthy value of the market's chain (summary
+    usable_area or a detail attribute), else the last; text that does not read
+    as a decimal number with a point fails the summary.
+    """
+    market = m.name
+    chain = [("json_extract(s.e, '$.usable_area')" if n == "summary" else _attribute(n)) for n in m.area_chain]
+    whens = " ".join(f"WHEN {_truthy(v)} THEN {v}" for v in chain[:-1])
+    chosen = f"(CASE {whens} ELSE {chain[-1]} END)" if len(chain) > 1 else chain[0]
+    decimal = r"^[\s]*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?[\s]*$"
+    return f"""
+WITH pages AS (
+    SELECT DISTINCT run_id, fetched_at, page, body, landed_at
+    FROM list_pages WHERE market = '{market}'
+), parsed AS (
+    SELECT *, COALESCE(json_valid(body) AND json_type(body) = 'OBJECT', false) AS usable FROM pages
+), outcomes AS (
+    SELECT run_id,
+           count(*) FILTER (WHERE usable) AS pages_landed,
+           count(*) FILTER (WHERE NOT usable) AS pages_failed,
+           CAST(ceil(arg_min(CAST(json_extract_string(body, '$.result_size') AS BIGINT) / 60.0, (fetched_at, page))
+                FILTER (WHERE usable)) AS BIGINT) AS expected_pages
+    FROM parsed GROUP BY run_id
+), estates AS (
+    SELECT run_id, json_extract(body, '$._embedded.estates') AS arr FROM parsed WHERE usable
+), summaries AS (
+    SELECT run_id, json_extract(arr, '$[' || i || ']') AS e
+    FROM estates, range(CAST(COALESCE(json_array_length(arr), 0) AS BIGINT)) AS r(i)
+    WHERE json_type(arr) = 'ARRAY'
+), gated AS (
+    SELECT run_id, e,
+           CAST(json_extract_string(e, '$.hash_id') AS BIGINT) AS hash_id,
+           json_type(e, '$.price') AS price_type,
+           json_type(e, '$.price') IS NULL
+             OR (json_type(e, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND CAST(json_extract_string(e, '$.price') AS DOUBLE) <= 1) AS skipped
+    FROM summaries
+), details AS (
+    SELECT run_id, hash_id, body FROM (
+        SELECT DISTINCT run_id, hash_id, fetched_at, body FROM detail_pages
+        WHERE market = '{market}' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    ) QUALIFY row_number() OVER (PARTITION BY run_id, hash_id ORDER BY fetched_at DESC) = 1
+), judged AS (
+    SELECT s.run_id, d.body IS NOT NULL AS has_detail,
+           CASE WHEN s.hash_id IS NULL OR s.price_type = 'NULL' THEN true
+                WHEN json_type({chosen}) = 'VARCHAR'
+                     AND NOT regexp_full_match(json_extract_string({chosen}, '$'), '{decimal}') THEN true
+                ELSE false END AS failed
+    FROM gated s LEFT JOIN details d ON s.run_id = d.run_id AND s.hash_id = d.hash_id
+    WHERE NOT s.skipped
+), counts AS (
+    SELECT g.run_id, count(*) AS summaries, count(*) FILTER (WHERE skipped) AS skipped
+    FROM gated g GROUP BY g.run_id
+), verdicts AS (
+    SELECT run_id, count(*) FILTER (WHERE failed) AS failed, count(*) FILTER (WHERE NOT failed) AS saved,
+           count(*) FILTER (WHERE NOT failed AND NOT has_detail) AS no_detail
+    FROM judged GROUP BY run_id
+)
+SELECT o.run_id, o.pages_landed, o.pages_failed, o.expected_pages,
+       COALESCE(c.summaries, 0) AS summaries, COALESCE(c.skipped, 0) AS skipped,
+       COALESCE(v.failed, 0) AS failed, COALESCE(v.saved, 0) AS saved, COALESCE(v.no_detail, 0) AS no_detail
+FROM outcomes o LEFT JOIN counts c ON o.run_id = c.run_id LEFT JOIN verdicts v ON o.run_id = v.run_id
+"""
+
+
+INGEST_SALE_RUNS = ingest_runs(SALE)
+INGEST_RENTAL_RUNS = ingest_runs(RENT)

@@ -34,6 +34,8 @@ CASES = {
     "price_distribution": (models.price_distribution, models_sql.PRICE_DISTRIBUTION),
     "flatten_list_pages": (ingest.flatten_list_pages, ingest_sql.FLATTEN_LIST_PAGES),
     "decode_detail_pages": (ingest.decode_detail_pages, ingest_sql.DECODE_DETAIL_PAGES),
+    "ingest_sale_runs": (ingest.ingest_sale_runs, ingest_sql.INGEST_SALE_RUNS),
+    "ingest_rental_runs": (ingest.ingest_rental_runs, ingest_sql.INGEST_RENTAL_RUNS),
 }
 
 
@@ -43,7 +45,9 @@ def test_job_matches_reference_sql(spark, tables_dir, duck_sf, name):
     assert_same_rows(job(spark, tables_dir), duck_sf, sql)
 
 
-@pytest.mark.parametrize("name", ["flatten_list_pages", "decode_detail_pages"])
+@pytest.mark.parametrize(
+    "name", ["flatten_list_pages", "decode_detail_pages", "ingest_sale_runs", "ingest_rental_runs"]
+)
 def test_payload_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
