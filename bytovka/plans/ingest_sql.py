@@ -8,6 +8,7 @@ compare.
 from __future__ import annotations
 
 from ..markets import RENT, SALE, Market
+from .ingest import LISTING_BASE_URL
 
 # One typed row per summary of every distinct list page whose body is a JSON object.
 FLATTEN_LIST_PAGES = """
@@ -100,8 +101,10 @@ def _attribute(name: str) -> str:
     return f"(CASE WHEN json_type({raw}) = 'ARRAY' THEN json_extract({raw}, '$[0].value') ELSE {raw} END)"
 
 
-def ingest_runs(m: Market) -> str:
-    """Per-run page and summary counts of one market's ingest.
+def _summary_ctes(m: Market) -> str:
+    """CTEs ``parsed`` (distinct pages of the market, ``usable`` flag), ``gated``
+    (every summary of a usable page with ``skipped``) and ``judged`` (summaries
+    past the price gate with the run's latest usable detail and ``failed``).
 
     The chosen area is the first truthy value of the market's chain (summary
     usable_area or a detail attribute), else the last; text that does not read
@@ -113,26 +116,19 @@ def ingest_runs(m: Market) -> str:
     chosen = f"(CASE {whens} ELSE {chain[-1]} END)" if len(chain) > 1 else chain[0]
     decimal = r"^[\s]*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?[\s]*$"
     return f"""
-WITH pages AS (
+pages AS (
     SELECT DISTINCT run_id, fetched_at, page, body, landed_at
     FROM list_pages WHERE market = '{market}'
 ), parsed AS (
     SELECT *, COALESCE(json_valid(body) AND json_type(body) = 'OBJECT', false) AS usable FROM pages
-), outcomes AS (
-    SELECT run_id,
-           count(*) FILTER (WHERE usable) AS pages_landed,
-           count(*) FILTER (WHERE NOT usable) AS pages_failed,
-           CAST(ceil(arg_min(CAST(json_extract_string(body, '$.result_size') AS BIGINT) / 60.0, (fetched_at, page))
-                FILTER (WHERE usable)) AS BIGINT) AS expected_pages
-    FROM parsed GROUP BY run_id
 ), estates AS (
-    SELECT run_id, json_extract(body, '$._embedded.estates') AS arr FROM parsed WHERE usable
+    SELECT run_id, page, fetched_at, json_extract(body, '$._embedded.estates') AS arr FROM parsed WHERE usable
 ), summaries AS (
-    SELECT run_id, json_extract(arr, '$[' || i || ']') AS e
+    SELECT run_id, page, fetched_at, CAST(i AS INTEGER) AS position, json_extract(arr, '$[' || i || ']') AS e
     FROM estates, range(CAST(COALESCE(json_array_length(arr), 0) AS BIGINT)) AS r(i)
     WHERE json_type(arr) = 'ARRAY'
 ), gated AS (
-    SELECT run_id, e,
+    SELECT run_id, page, fetched_at, position, e,
            CAST(json_extract_string(e, '$.hash_id') AS BIGINT) AS hash_id,
            json_type(e, '$.price') AS price_type,
            json_type(e, '$.price') IS NULL
@@ -140,21 +136,35 @@ WITH pages AS (
                  AND CAST(json_extract_string(e, '$.price') AS DOUBLE) <= 1) AS skipped
     FROM summaries
 ), details AS (
-    SELECT run_id, hash_id, body FROM (
+    SELECT run_id, hash_id, fetched_at, body FROM (
         SELECT DISTINCT run_id, hash_id, fetched_at, body FROM detail_pages
         WHERE market = '{market}' AND json_valid(body) AND json_type(body) = 'OBJECT'
     ) QUALIFY row_number() OVER (PARTITION BY run_id, hash_id ORDER BY fetched_at DESC) = 1
 ), judged AS (
-    SELECT s.run_id, d.body IS NOT NULL AS has_detail,
+    SELECT '{market}' AS market, s.run_id, s.page, s.fetched_at, s.position, s.hash_id, s.e, d.body,
+           d.fetched_at AS detail_fetched_at, d.body IS NOT NULL AS has_detail,
            CASE WHEN s.hash_id IS NULL OR s.price_type = 'NULL' THEN true
                 WHEN json_type({chosen}) = 'VARCHAR'
                      AND NOT regexp_full_match(json_extract_string({chosen}, '$'), '{decimal}') THEN true
                 ELSE false END AS failed
     FROM gated s LEFT JOIN details d ON s.run_id = d.run_id AND s.hash_id = d.hash_id
     WHERE NOT s.skipped
+)"""
+
+
+def ingest_runs(m: Market) -> str:
+    """Per-run page and summary counts of one market's ingest."""
+    return f"""
+WITH {_summary_ctes(m)}, outcomes AS (
+    SELECT run_id,
+           count(*) FILTER (WHERE usable) AS pages_landed,
+           count(*) FILTER (WHERE NOT usable) AS pages_failed,
+           CAST(ceil(arg_min(CAST(json_extract_string(body, '$.result_size') AS BIGINT) / 60.0, (fetched_at, page))
+                FILTER (WHERE usable)) AS BIGINT) AS expected_pages
+    FROM parsed GROUP BY run_id
 ), counts AS (
-    SELECT g.run_id, count(*) AS summaries, count(*) FILTER (WHERE skipped) AS skipped
-    FROM gated g GROUP BY g.run_id
+    SELECT run_id, count(*) AS summaries, count(*) FILTER (WHERE skipped) AS skipped
+    FROM gated GROUP BY run_id
 ), verdicts AS (
     SELECT run_id, count(*) FILTER (WHERE failed) AS failed, count(*) FILTER (WHERE NOT failed) AS saved,
            count(*) FILTER (WHERE NOT failed AND NOT has_detail) AS no_detail
@@ -167,5 +177,27 @@ FROM outcomes o LEFT JOIN counts c ON o.run_id = c.run_id LEFT JOIN verdicts v O
 """
 
 
+def saved_summaries(m: Market) -> str:
+    """Saved summaries of one market with their run's latest usable detail."""
+    return f"""
+SELECT market, run_id, page, fetched_at, position, hash_id, detail_fetched_at, has_detail
+FROM (WITH {_summary_ctes(m)} SELECT * FROM judged WHERE NOT failed)
+"""
+
+
+def listing_links(m: Market, base_url: str) -> str:
+    """Public detail link of each saved listing of one market per run, from its latest summary."""
+    segment = {"sale": "prodej", "rent": "pronajem"}[m.name]
+    code = "COALESCE(NULLIF(CAST(json_extract_string(e, '$.category_sub_cb') AS BIGINT), 0), 0)"
+    return f"""
+SELECT market, run_id, hash_id,
+       '{base_url}/detail/{segment}/byt/' || {code} || '/' || hash_id AS listing_url
+FROM (WITH {_summary_ctes(m)} SELECT * FROM judged WHERE NOT failed)
+QUALIFY row_number() OVER (PARTITION BY market, run_id, hash_id ORDER BY fetched_at DESC, position DESC) = 1
+"""
+
+
 INGEST_SALE_RUNS = ingest_runs(SALE)
 INGEST_RENTAL_RUNS = ingest_runs(RENT)
+ATTACH_DETAILS = saved_summaries(SALE) + "UNION ALL" + saved_summaries(RENT)
+LISTING_LINKS = listing_links(SALE, LISTING_BASE_URL) + "UNION ALL" + listing_links(RENT, LISTING_BASE_URL)
