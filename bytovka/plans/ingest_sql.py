@@ -142,7 +142,7 @@ pages AS (
     ) QUALIFY row_number() OVER (PARTITION BY run_id, hash_id ORDER BY fetched_at DESC) = 1
 ), judged AS (
     SELECT '{market}' AS market, s.run_id, s.page, s.fetched_at, s.position, s.hash_id, s.e, d.body,
-           d.fetched_at AS detail_fetched_at, d.body IS NOT NULL AS has_detail,
+           d.fetched_at AS detail_fetched_at, d.body IS NOT NULL AS has_detail, {chosen} AS area_v,
            CASE WHEN s.hash_id IS NULL OR s.price_type = 'NULL' THEN true
                 WHEN json_type({chosen}) = 'VARCHAR'
                      AND NOT regexp_full_match(json_extract_string({chosen}, '$'), '{decimal}') THEN true
@@ -199,5 +199,29 @@ QUALIFY row_number() OVER (PARTITION BY market, run_id, hash_id ORDER BY fetched
 
 INGEST_SALE_RUNS = ingest_runs(SALE)
 INGEST_RENTAL_RUNS = ingest_runs(RENT)
+def listing_unit_prices(m: Market) -> str:
+    """Target, chosen area and unit price of each saved listing of one market per run."""
+    area = (
+        "CASE WHEN area_v IS NULL OR json_type(area_v) = 'NULL' THEN NULL "
+        "WHEN json_type(area_v) = 'BOOLEAN' THEN CASE WHEN CAST(json_extract_string(area_v, '$') AS BOOLEAN) "
+        "THEN 1.0 ELSE 0.0 END "
+        "ELSE TRY_CAST(trim(json_extract_string(area_v, '$')) AS DOUBLE) END"
+    )
+    return f"""
+SELECT market, run_id, hash_id, target, area,
+       CAST(CASE WHEN area IS NULL OR area = 0 THEN NULL ELSE round(target / area, 2) END AS DECIMAL(10, 2))
+         AS unit_price
+FROM (
+    SELECT market, run_id, hash_id, fetched_at, position,
+           CASE WHEN json_type(e, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN CAST(CAST(json_extract_string(e, '$.price') AS DOUBLE) AS BIGINT) END AS target,
+           {area} AS area
+    FROM (WITH {_summary_ctes(m)} SELECT * FROM judged WHERE NOT failed)
+)
+QUALIFY row_number() OVER (PARTITION BY market, run_id, hash_id ORDER BY fetched_at DESC, position DESC) = 1
+"""
+
+
 ATTACH_DETAILS = saved_summaries(SALE) + "UNION ALL" + saved_summaries(RENT)
 LISTING_LINKS = listing_links(SALE, LISTING_BASE_URL) + "UNION ALL" + listing_links(RENT, LISTING_BASE_URL)
+LISTING_UNIT_PRICES = listing_unit_prices(SALE) + "UNION ALL" + listing_unit_prices(RENT)
