@@ -222,6 +222,38 @@ QUALIFY row_number() OVER (PARTITION BY market, run_id, hash_id ORDER BY fetched
 """
 
 
+def listing_locations(m: Market) -> str:
+    """Address, district, district number and coordinates of each saved listing of one market per run."""
+    summary = "NULLIF(json_extract_string(e, '$.locality'), '')"
+    kind = "json_type(body, '$.locality')"
+    as_object = f"CASE WHEN {kind} = 'OBJECT' THEN json_extract_string(body, '$.locality.value') END"
+    as_text = f"CASE WHEN {kind} = 'VARCHAR' THEN json_extract_string(body, '$.locality') END"
+    if m.name == "sale":
+        address = f"COALESCE({summary}, {as_object}, {as_text})"
+    else:
+        address = f"CASE WHEN {kind} = 'OBJECT' THEN {as_object} ELSE COALESCE({summary}, {as_text}) END"
+    space = r"[\s\p{Z}]"
+    district = (
+        f"NULLIF(regexp_replace(regexp_extract(COALESCE(address_full, ''), 'Praha{space}*(\\d+|-východ|-západ)?', 0), "
+        f"'^{space}+|{space}+$', '', 'g'), '')"
+    )
+    number = f"TRY_CAST(NULLIF(regexp_extract(district, 'Praha{space}*(\\d+)', 1), '') AS INTEGER)"
+    return f"""
+SELECT market, run_id, hash_id, address_full, district, {number} AS prague_district_num, latitude, longitude
+FROM (
+    SELECT *, {district} AS district
+    FROM (
+        SELECT market, run_id, hash_id, NULLIF({address}, '') AS address_full,
+               CAST(json_extract_string(e, '$.gps.lat') AS DOUBLE) AS latitude,
+               CAST(json_extract_string(e, '$.gps.lon') AS DOUBLE) AS longitude
+        FROM (WITH {_summary_ctes(m)} SELECT * FROM judged WHERE NOT failed)
+        QUALIFY row_number() OVER (PARTITION BY market, run_id, hash_id ORDER BY fetched_at DESC, position DESC) = 1
+    )
+)
+"""
+
+
 ATTACH_DETAILS = saved_summaries(SALE) + "UNION ALL" + saved_summaries(RENT)
 LISTING_LINKS = listing_links(SALE, LISTING_BASE_URL) + "UNION ALL" + listing_links(RENT, LISTING_BASE_URL)
 LISTING_UNIT_PRICES = listing_unit_prices(SALE) + "UNION ALL" + listing_unit_prices(RENT)
+LISTING_LOCATIONS = listing_locations(SALE) + "UNION ALL" + listing_locations(RENT)

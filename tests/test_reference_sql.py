@@ -39,6 +39,7 @@ CASES = {
     "attach_details": (ingest.summaries_with_details, ingest_sql.ATTACH_DETAILS),
     "listing_links": (ingest.listing_links, ingest_sql.LISTING_LINKS),
     "listing_unit_prices": (ingest.listing_unit_prices, ingest_sql.LISTING_UNIT_PRICES),
+    "listing_locations": (ingest.listing_locations, ingest_sql.LISTING_LOCATIONS),
 }
 
 
@@ -51,7 +52,7 @@ def test_job_matches_reference_sql(spark, tables_dir, duck_sf, name):
 @pytest.mark.parametrize(
     "name",
     ["flatten_list_pages", "decode_detail_pages", "ingest_sale_runs", "ingest_rental_runs", "attach_details",
-     "listing_links", "listing_unit_prices"],
+     "listing_links", "listing_unit_prices", "listing_locations"],
 )
 def test_payload_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
