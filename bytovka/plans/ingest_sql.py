@@ -140,15 +140,18 @@ pages AS (
         SELECT DISTINCT run_id, hash_id, fetched_at, body FROM detail_pages
         WHERE market = '{market}' AND json_valid(body) AND json_type(body) = 'OBJECT'
     ) QUALIFY row_number() OVER (PARTITION BY run_id, hash_id ORDER BY fetched_at DESC) = 1
-), judged AS (
+), reasoned AS (
     SELECT '{market}' AS market, s.run_id, s.page, s.fetched_at, s.position, s.hash_id, s.e, d.body,
            d.fetched_at AS detail_fetched_at, d.body IS NOT NULL AS has_detail, {chosen} AS area_v,
-           CASE WHEN s.hash_id IS NULL OR s.price_type = 'NULL' THEN true
+           CASE WHEN s.hash_id IS NULL THEN 'null_id'
+                WHEN s.price_type = 'NULL' THEN 'null_price'
                 WHEN json_type({chosen}) = 'VARCHAR'
-                     AND NOT regexp_full_match(json_extract_string({chosen}, '$'), '{decimal}') THEN true
-                ELSE false END AS failed
+                     AND NOT regexp_full_match(json_extract_string({chosen}, '$'), '{decimal}') THEN 'bad_area'
+           END AS reason
     FROM gated s LEFT JOIN details d ON s.run_id = d.run_id AND s.hash_id = d.hash_id
     WHERE NOT s.skipped
+), judged AS (
+    SELECT *, reason IS NOT NULL AS failed FROM reasoned
 )"""
 
 
@@ -253,7 +256,16 @@ FROM (
 """
 
 
+def quarantined(m: Market) -> str:
+    """Failed summaries of one market with the first reason that applies."""
+    return f"""
+SELECT market, run_id, page, fetched_at, position, hash_id, reason
+FROM (WITH {_summary_ctes(m)} SELECT * FROM judged WHERE failed)
+"""
+
+
 ATTACH_DETAILS = saved_summaries(SALE) + "UNION ALL" + saved_summaries(RENT)
 LISTING_LINKS = listing_links(SALE, LISTING_BASE_URL) + "UNION ALL" + listing_links(RENT, LISTING_BASE_URL)
 LISTING_UNIT_PRICES = listing_unit_prices(SALE) + "UNION ALL" + listing_unit_prices(RENT)
 LISTING_LOCATIONS = listing_locations(SALE) + "UNION ALL" + listing_locations(RENT)
+QUARANTINE_LISTINGS = quarantined(SALE) + "UNION ALL" + quarantined(RENT)

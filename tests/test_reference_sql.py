@@ -40,6 +40,7 @@ CASES = {
     "listing_links": (ingest.listing_links, ingest_sql.LISTING_LINKS),
     "listing_unit_prices": (ingest.listing_unit_prices, ingest_sql.LISTING_UNIT_PRICES),
     "listing_locations": (ingest.listing_locations, ingest_sql.LISTING_LOCATIONS),
+    "quarantine_listings": (ingest.quarantined_summaries, ingest_sql.QUARANTINE_LISTINGS),
 }
 
 
@@ -52,7 +53,7 @@ def test_job_matches_reference_sql(spark, tables_dir, duck_sf, name):
 @pytest.mark.parametrize(
     "name",
     ["flatten_list_pages", "decode_detail_pages", "ingest_sale_runs", "ingest_rental_runs", "attach_details",
-     "listing_links", "listing_unit_prices", "listing_locations"],
+     "listing_links", "listing_unit_prices", "listing_locations", "quarantine_listings"],
 )
 def test_payload_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
