@@ -7,7 +7,7 @@ compare.
 
 from __future__ import annotations
 
-from ..markets import RENT, SALE, Market
+from ..markets import BUILDING_TYPE_CODES, RENT, SALE, YES_WORDS, Market
 from .ingest import LISTING_BASE_URL
 
 # One typed row per summary of every distinct list page whose body is a JSON object.
@@ -91,10 +91,10 @@ def _truthy(v: str) -> str:
     )
 
 
-def _attribute(name: str) -> str:
+def _attribute(name: str, body: str = "d.body") -> str:
     """Value of the first detail attribute with this name; a list gives its first element's value."""
     item = (
-        "list_filter(CAST(json_extract(d.body, '$.items') AS JSON[]), "
+        f"list_filter(CAST(json_extract({body}, '$.items') AS JSON[]), "
         f"lambda x: json_extract_string(x, '$.name') = '{name}')[1]"
     )
     raw = f"json_extract({item}, '$.value')"
@@ -264,8 +264,59 @@ FROM (WITH {_summary_ctes(m)} SELECT * FROM judged WHERE failed)
 """
 
 
+def _text(v: str) -> str:
+    """Text of a JSON scalar as Python's ``str`` prints it (booleans as True / False)."""
+    return (
+        f"(CASE WHEN json_type({v}) = 'BOOLEAN' THEN "
+        f"CASE WHEN CAST(json_extract_string({v}, '$') AS BOOLEAN) THEN 'True' ELSE 'False' END "
+        f"ELSE json_extract_string({v}, '$') END)"
+    )
+
+
+def _leading_int(v: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({_text(v)}, '^[\\s\\p{{Z}}]*([-+]?[0-9]+)', 1), '') AS INTEGER)"
+
+
+def _flag(v: str) -> str:
+    yes = ", ".join(f"'{w}'" for w in YES_WORDS)
+    return (
+        f"(CASE WHEN {v} IS NULL OR json_type({v}) = 'NULL' THEN NULL "
+        f"WHEN json_type({v}) = 'BOOLEAN' THEN CAST(json_extract_string({v}, '$') AS BOOLEAN) "
+        f"ELSE lower({_text(v)}) IN ({yes}) END)"
+    )
+
+
+def sale_attribute_fields() -> str:
+    """Floor, building type and amenity flags of saved sale listings per run."""
+    def attr(name: str) -> str:
+        return _attribute(name, "body")
+
+    podlazi, summary_floor = attr("Podlaží"), "json_extract(e, '$.floor')"
+    floor = f"(CASE WHEN {_truthy(podlazi)} THEN {podlazi} ELSE {summary_floor} END)"
+    stavba = attr("Stavba")
+    codes = " ".join(f"WHEN {k} THEN '{v}'" for k, v in BUILDING_TYPE_CODES.items())
+    building = (
+        f"(CASE WHEN {stavba} IS NULL OR json_type({stavba}) = 'NULL' THEN NULL "
+        f"WHEN json_type({stavba}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN "
+        f"COALESCE(CASE CAST(json_extract_string({stavba}, '$') AS DOUBLE) {codes} END, {_text(stavba)}) "
+        f"ELSE {_text(stavba)} END)"
+    )
+    return f"""
+SELECT run_id, hash_id,
+       {_leading_int(floor)} AS floor,
+       {_leading_int(attr("Počet podlaží"))} AS floors_total,
+       {building} AS building_type,
+       {_flag(attr("Výtah"))} AS lift,
+       {_flag(attr("Sklep"))} AS cellar,
+       {_flag(attr("Garáž"))} AS garage
+FROM (WITH {_summary_ctes(SALE)} SELECT * FROM judged WHERE NOT failed)
+QUALIFY row_number() OVER (PARTITION BY market, run_id, hash_id ORDER BY fetched_at DESC, position DESC) = 1
+"""
+
+
 ATTACH_DETAILS = saved_summaries(SALE) + "UNION ALL" + saved_summaries(RENT)
 LISTING_LINKS = listing_links(SALE, LISTING_BASE_URL) + "UNION ALL" + listing_links(RENT, LISTING_BASE_URL)
 LISTING_UNIT_PRICES = listing_unit_prices(SALE) + "UNION ALL" + listing_unit_prices(RENT)
 LISTING_LOCATIONS = listing_locations(SALE) + "UNION ALL" + listing_locations(RENT)
 QUARANTINE_LISTINGS = quarantined(SALE) + "UNION ALL" + quarantined(RENT)
+SALE_ATTRIBUTE_FIELDS = sale_attribute_fields()
