@@ -164,10 +164,12 @@ def listing_fields(m: Market, base_url: str) -> dict[str, str]:
     if m.name == "rent":
         pn = _attr("Poznámka k ceně")
         note = f"CASE WHEN {pv.truthy(pn)} THEN {pv.vtext(pn)} ELSE price_name END"
+    # The first truthy attribute of the chain gives the flag (a false or zero
+    # "Balkón" falls through to "Balkon"; none present gives NULL).
     balcony = None
     for name in reversed(m.balcony_chain):
         flag = pv.attr_flag(_attr(name))
-        balcony = flag if balcony is None else f"CASE WHEN {flag} THEN true ELSE {balcony} END"
+        balcony = flag if balcony is None else f"CASE WHEN {pv.truthy(_attr(name))} THEN {flag} ELSE {balcony} END"
     seller_name = f"CASE WHEN {pv.text_truthy('seller_user_name')} THEN seller_user_name ELSE seller_official_name END"
 
     def txt(name: str) -> str:

@@ -7,7 +7,7 @@ compare.
 
 from __future__ import annotations
 
-from ..markets import BUILDING_TYPE_CODES, RENT, SALE, YES_WORDS, Market
+from ..markets import BUILDING_TYPE_CODES, FURNISHING_CODES, LAYOUT_CODES, RENT, SALE, YES_WORDS, Market
 from .ingest import LISTING_BASE_URL
 
 # One typed row per summary of every distinct list page whose body is a JSON object.
@@ -202,14 +202,19 @@ QUALIFY row_number() OVER (PARTITION BY market, run_id, hash_id ORDER BY fetched
 
 INGEST_SALE_RUNS = ingest_runs(SALE)
 INGEST_RENTAL_RUNS = ingest_runs(RENT)
+def _number(v: str) -> str:
+    """A JSON value read as a number: numbers, booleans as 1 / 0, and text that reads as one."""
+    return (
+        f"(CASE WHEN {v} IS NULL OR json_type({v}) = 'NULL' THEN NULL "
+        f"WHEN json_type({v}) = 'BOOLEAN' THEN CASE WHEN CAST(json_extract_string({v}, '$') AS BOOLEAN) "
+        f"THEN 1.0 ELSE 0.0 END "
+        f"ELSE TRY_CAST(trim(json_extract_string({v}, '$')) AS DOUBLE) END)"
+    )
+
+
 def listing_unit_prices(m: Market) -> str:
     """Target, chosen area and unit price of each saved listing of one market per run."""
-    area = (
-        "CASE WHEN area_v IS NULL OR json_type(area_v) = 'NULL' THEN NULL "
-        "WHEN json_type(area_v) = 'BOOLEAN' THEN CASE WHEN CAST(json_extract_string(area_v, '$') AS BOOLEAN) "
-        "THEN 1.0 ELSE 0.0 END "
-        "ELSE TRY_CAST(trim(json_extract_string(area_v, '$')) AS DOUBLE) END"
-    )
+    area = _number("area_v")
     return f"""
 SELECT market, run_id, hash_id, target, area,
        CAST(CASE WHEN area IS NULL OR area = 0 THEN NULL ELSE round(target / area, 2) END AS DECIMAL(10, 2))
@@ -314,9 +319,47 @@ QUALIFY row_number() OVER (PARTITION BY market, run_id, hash_id ORDER BY fetched
 """
 
 
+def rental_attribute_fields() -> str:
+    """Title, layout, area, furnishing, balcony and price note of saved rentals per run."""
+    def attr(name: str) -> str:
+        return _attribute(name, "body")
+
+    title = "COALESCE(NULLIF(json_extract_string(e, '$.name'), ''), json_extract_string(body, '$.name.value'), '')"
+    layouts = " ".join(f"WHEN {k} THEN '{v}'" for k, v in LAYOUT_CODES.items())
+    code = "json_extract(e, '$.category_sub_cb')"
+    from_code = (
+        f"(CASE WHEN {code} IS NULL OR json_type({code}) = 'NULL' THEN '0' "
+        f"ELSE COALESCE(CASE TRY_CAST(json_extract_string({code}, '$') AS DOUBLE) {layouts} END, "
+        f"json_extract_string({code}, '$')) END)"
+    )
+    disposition = f"COALESCE(NULLIF(regexp_extract(title, '(\\d\\+(?:kk|1)|Atypický)', 1), ''), {from_code})"
+    vyb = attr("Vybavení")
+    furnishings = " ".join(f"WHEN {k} THEN '{v}'" for k, v in FURNISHING_CODES.items())
+    furnished = (
+        f"(CASE WHEN {vyb} IS NULL OR json_type({vyb}) = 'NULL' THEN NULL "
+        f"WHEN json_type({vyb}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN "
+        f"COALESCE(CASE {_number(vyb)} {furnishings} END, json_extract_string({vyb}, '$')) "
+        f"ELSE json_extract_string({vyb}, '$') END)"
+    )
+    balkon_accent, balkon = attr("Balkón"), attr("Balkon")
+    balcony = f"(CASE WHEN {_truthy(balkon_accent)} THEN {_flag(balkon_accent)} ELSE {_flag(balkon)} END)"
+    note = attr("Poznámka k ceně")
+    price_note = f"(CASE WHEN {_truthy(note)} THEN {_text(note)} ELSE json_extract_string(body, '$.price_czk.name') END)"
+    return f"""
+SELECT run_id, hash_id, title, {disposition} AS disposition, {_number("area_v")} AS usable_area,
+       {furnished} AS furnished, {balcony} AS balcony, {price_note} AS price_note
+FROM (
+    SELECT *, {title} AS title
+    FROM (WITH {_summary_ctes(RENT)} SELECT * FROM judged WHERE NOT failed)
+    QUALIFY row_number() OVER (PARTITION BY market, run_id, hash_id ORDER BY fetched_at DESC, position DESC) = 1
+)
+"""
+
+
 ATTACH_DETAILS = saved_summaries(SALE) + "UNION ALL" + saved_summaries(RENT)
 LISTING_LINKS = listing_links(SALE, LISTING_BASE_URL) + "UNION ALL" + listing_links(RENT, LISTING_BASE_URL)
 LISTING_UNIT_PRICES = listing_unit_prices(SALE) + "UNION ALL" + listing_unit_prices(RENT)
 LISTING_LOCATIONS = listing_locations(SALE) + "UNION ALL" + listing_locations(RENT)
 QUARANTINE_LISTINGS = quarantined(SALE) + "UNION ALL" + quarantined(RENT)
 SALE_ATTRIBUTE_FIELDS = sale_attribute_fields()
+RENTAL_ATTRIBUTE_FIELDS = rental_attribute_fields()

@@ -151,3 +151,23 @@ def test_rent_area_prefers_detail_attributes(spark):
     assert row["balcony"] is None and row["furnished"] == "Vybavený" and row["price_note"] == "za měsíc"
     assert row["district"] == "Praha 5" and row["prague_district_num"] == 5
     assert row["listing_url"] == "https://example.test/detail/pronajem/byt/0/9"
+
+
+def test_rent_balcony_takes_the_first_truthy_attribute(spark):
+    page = '{"result_size": 4, "_embedded": {"estates": [' + ",".join(
+        f'{{"hash_id": {i}, "name": "x", "price": 20000, "usable_area": 40}}' for i in range(1, 5)
+    ) + "]}}"
+    parsed = landing.parse_list_pages(_pages(spark, [(1, page)]).withColumn("market", F.lit("rent")))
+    items = {
+        1: '[{"name": "Balkón", "value": 2}, {"name": "Balkon", "value": "Ano"}]',
+        2: '[{"name": "Balkón", "value": false}, {"name": "Balkon", "value": "Ano"}]',
+        3: '[{"name": "Balkón", "value": 0}]',
+        4: '[{"name": "Balkón", "value": "ano"}, {"name": "Balkon", "value": false}]',
+    }
+    details = spark.createDataFrame(
+        [("rent", "sale-x", i, T0, f'{{"items": {v}}}') for i, v in items.items()],
+        "market string, run_id string, hash_id bigint, fetched_at timestamp_ntz, body string",
+    )
+    cl = ig.classify(landing.summaries(parsed), landing.latest_details(details), RENT)
+    got = {r["hash_id"]: r["balcony"] for r in ig.normalize(cl, RENT, "https://example.test").collect()}
+    assert got == {1: False, 2: True, 3: None, 4: True}
