@@ -48,11 +48,17 @@ class RunInputs:
     classified: DataFrame
 
 
-def classify_market(spark: SparkSession, tables_dir: str, m: Market, max_pages: int = 0) -> RunInputs:
-    """Parsed pages and every summary of a market with its status."""
+def classify_market(
+    spark: SparkSession, tables_dir: str, m: Market, max_pages: int = 0, detail_text: bool = True
+) -> RunInputs:
+    """Parsed pages and every summary of a market with its status.
+
+    ``detail_text=False`` leaves the detail description out, for jobs that do
+    not show it, so it is neither kept nor shuffled.
+    """
     pages = landing.parse_list_pages(_list_pages(spark, tables_dir, m, max_pages))
     summ = landing.summaries(pages)
-    latest = landing.latest_details(_details(spark, tables_dir, m))
+    latest = landing.latest_details(_details(spark, tables_dir, m), text=detail_text)
     return RunInputs(pages=pages, classified=ig.classify(summ, latest, m))
 
 
@@ -72,7 +78,8 @@ def decode_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _saved(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all(
-        classify_market(spark, tables_dir, m).classified.where(F.col("status") == "saved") for m in MARKETS
+        classify_market(spark, tables_dir, m, detail_text=False).classified.where(F.col("status") == "saved")
+        for m in MARKETS
     )
 
 
@@ -86,69 +93,75 @@ def summaries_with_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantined_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed summary that cannot be parsed, with the reason."""
     return union_all(
-        ig.quarantine_rows(classify_market(spark, tables_dir, m).classified) for m in MARKETS
+        ig.quarantine_rows(classify_market(spark, tables_dir, m, detail_text=False).classified) for m in MARKETS
     )
 
 
-def _latest_saved(classified: DataFrame) -> DataFrame:
-    """One saved summary per market, run and listing: the latest (time, then position)."""
-    saved = classified.where(F.col("status") == "saved")
-    cols = [c for c in saved.columns if c not in ("market", "run_id", "hash_id")]
-    latest = saved.groupBy("market", "run_id", "hash_id").agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "position")).alias("_l")
-    )
-    return latest.select("market", "run_id", "hash_id", "_l.*")
+LISTING_KEYS = ["market", "run_id", "hash_id"]
+SUMMARY_ORDER = ["fetched_at", "position"]
 
 
-def _per_listing(spark: SparkSession, tables_dir: str, markets=MARKETS) -> list[tuple[Market, DataFrame]]:
-    return [(m, _latest_saved(classify_market(spark, tables_dir, m).classified)) for m in markets]
+def _per_listing(spark: SparkSession, tables_dir: str, names: list[str], markets=MARKETS, extra=None) -> DataFrame:
+    """Listing fields ``names`` of each saved listing per market and run, from its latest summary
+    (fetch time, then position).
+
+    The fields are computed row by row on every saved summary first, and only
+    they travel to pick the latest: a run's detail is the same for all of a
+    listing's summaries, so the wide detail texts never reach the shuffle.
+    ``max_by`` aggregates partially on the map side, so a listing repeated many
+    times in a run collapses before the exchange. ``extra`` adds columns to the
+    saved summaries first (name to SQL expression).
+    """
+    frames = []
+    for m in markets:
+        saved = classify_market(spark, tables_dir, m, detail_text=False).classified.where(F.col("status") == "saved")
+        for name, expr in (extra or {}).items():
+            saved = saved.withColumn(name, F.expr(expr))
+        built = ig.listing_columns(saved, m, LISTING_BASE_URL, names,
+                                   keep=[*LISTING_KEYS, *SUMMARY_ORDER, *(extra or {})])
+        outs = [*(extra or {}), *names]
+        latest = built.groupBy(*LISTING_KEYS).agg(
+            F.max_by(F.struct(*outs), F.struct(*SUMMARY_ORDER)).alias("_l")
+        )
+        frames.append(latest.select(*LISTING_KEYS, "_l.*"))
+    return union_all(frames)
 
 
 def listing_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Address, district, district number and coordinates of each saved listing per run."""
-    frames = []
-    for m, d in _per_listing(spark, tables_dir):
-        f = ig.listing_columns(d, m, LISTING_BASE_URL, ["address_full", "district", "prague_district_num"],
-                               keep=["market", "run_id", "hash_id", "latitude", "longitude"])
-        frames.append(f.select("market", "run_id", "hash_id", "address_full", "district", "prague_district_num",
-                               F.col("latitude").cast("double"), F.col("longitude").cast("double")))
-    return union_all(frames)
+    d = _per_listing(spark, tables_dir, ["address_full", "district", "prague_district_num"],
+                     extra={"_lat": "CAST(latitude AS DOUBLE)", "_lon": "CAST(longitude AS DOUBLE)"})
+    return d.select(*LISTING_KEYS, "address_full", "district", "prague_district_num",
+                    F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"))
 
 
 def listing_unit_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target, chosen area and stored unit price of each saved listing per run."""
     frames = []
-    for m, d in _per_listing(spark, tables_dir):
-        f = ig.listing_columns(d.withColumn("_area_value", F.expr(pv.vdouble("_area"))), m, LISTING_BASE_URL,
-                               [m.unit_price], keep=["market", "run_id", "hash_id", "price", "_area_value"])
-        frames.append(f.select("market", "run_id", "hash_id", F.col("price").alias("target"),
+    for m in MARKETS:
+        d = _per_listing(spark, tables_dir, [m.unit_price], markets=(m,),
+                         extra={"_target": "price", "_area_value": pv.vdouble("_area")})
+        frames.append(d.select(*LISTING_KEYS, F.col("_target").alias("target"),
                                F.col("_area_value").alias("area"), F.col(m.unit_price).alias("unit_price")))
     return union_all(frames)
 
 
 def listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Public detail link of each saved listing per run."""
-    frames = []
-    for m, d in _per_listing(spark, tables_dir):
-        frames.append(ig.listing_columns(d, m, LISTING_BASE_URL, ["listing_url"], keep=["market", "run_id", "hash_id"]))
-    return union_all(frames)
+    return _per_listing(spark, tables_dir, ["listing_url"])
 
 
 def sale_attribute_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Floor, building type and amenity flags of saved sale listings per run."""
-    (m, d), = _per_listing(spark, tables_dir, (SALE,))
-    return ig.listing_columns(d, m, LISTING_BASE_URL,
-                              ["floor", "floors_total", "building_type", "lift", "cellar", "garage"],
-                              keep=["run_id", "hash_id"])
+    names = ["floor", "floors_total", "building_type", "lift", "cellar", "garage"]
+    return _per_listing(spark, tables_dir, names, markets=(SALE,)).select("run_id", "hash_id", *names)
 
 
 def rental_attribute_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title, layout, area, furnishing, balcony and price note of saved rentals per run."""
-    (m, d), = _per_listing(spark, tables_dir, (RENT,))
-    f = ig.listing_columns(d.withColumn("_area_value", F.expr(pv.vdouble("_area"))), m, LISTING_BASE_URL,
-                           ["title", "disposition", "furnished", "balcony", "price_note"],
-                           keep=["run_id", "hash_id", "_area_value"])
-    return f.select("run_id", "hash_id", "title", "disposition", F.col("_area_value").alias("usable_area"),
+    d = _per_listing(spark, tables_dir, ["title", "disposition", "furnished", "balcony", "price_note"],
+                     markets=(RENT,), extra={"_area_value": pv.vdouble("_area")})
+    return d.select("run_id", "hash_id", "title", "disposition", F.col("_area_value").alias("usable_area"),
                     "furnished", "balcony", "price_note")
 
 

@@ -117,12 +117,14 @@ def skipped(s: DataFrame | None = None) -> Column:
     return (F.col("price_state") == "absent") | (F.col("price_is_number") & (price <= 1))
 
 
-def latest_details(details: DataFrame) -> DataFrame:
+def latest_details(details: DataFrame, text: bool = True) -> DataFrame:
     """One decoded detail per market, run and listing: its latest usable fetch.
 
     Parsing happens before the shuffle and only compact fields travel: photo
     count and first photo instead of the image list. The aggregation is partial
     on the map side, so a listing fetched many times per run is reduced early.
+    Without ``text`` the description (the largest field) is left out, for jobs
+    that do not show it.
     """
     doc = parse_body("body", DETAIL_BODY_DDL)
     d = details.select("market", "run_id", "hash_id", "fetched_at", doc.alias("doc")).where(usable("doc"))
@@ -132,7 +134,7 @@ def latest_details(details: DataFrame) -> DataFrame:
     value = F.struct(
         F.col("fetched_at").alias("detail_fetched_at"),
         F.col("doc.name.value").alias("title"),
-        F.col("doc.text.value").alias("description"),
+        *([F.col("doc.text.value").alias("description")] if text else []),
         ltype.startswith("OBJECT").alias("locality_is_object"),
         F.when(ltype.startswith("OBJECT"), F.try_variant_get(loc, "$.value", "string")).alias("locality_value"),
         F.when(ltype == "STRING", F.expr(pv.vtext("doc.locality"))).alias("locality_text"),
