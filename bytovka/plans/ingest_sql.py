@@ -101,16 +101,18 @@ def _attribute(name: str, body: str = "d.body") -> str:
     return f"(CASE WHEN json_type({raw}) = 'ARRAY' THEN json_extract({raw}, '$[0].value') ELSE {raw} END)"
 
 
-def _summary_ctes(m: Market) -> str:
+def _summary_ctes(m: Market, max_pages: int = 0) -> str:
     """CTEs ``parsed`` (distinct pages of the market, ``usable`` flag), ``gated``
     (every summary of a usable page with ``skipped``) and ``judged`` (summaries
     past the price gate with the run's latest usable detail and ``failed``).
 
     The chosen area is the first truthy value of the market's chain (summary
     usable_area or a detail attribute), else the last; text that does not read
-    as a decimal number with a point fails the summary.
+    as a decimal number with a point fails the summary. ``max_pages`` above 0
+    reads only list pages 1 to ``max_pages``.
     """
     market = m.name
+    page_limit = f" AND page BETWEEN 1 AND {max_pages}" if max_pages else ""
     chain = [("json_extract(s.e, '$.usable_area')" if n == "summary" else _attribute(n)) for n in m.area_chain]
     whens = " ".join(f"WHEN {_truthy(v)} THEN {v}" for v in chain[:-1])
     chosen = f"(CASE {whens} ELSE {chain[-1]} END)" if len(chain) > 1 else chain[0]
@@ -118,7 +120,7 @@ def _summary_ctes(m: Market) -> str:
     return f"""
 pages AS (
     SELECT DISTINCT run_id, fetched_at, page, body, landed_at
-    FROM list_pages WHERE market = '{market}'
+    FROM list_pages WHERE market = '{market}'{page_limit}
 ), parsed AS (
     SELECT *, COALESCE(json_valid(body) AND json_type(body) = 'OBJECT', false) AS usable FROM pages
 ), estates AS (
@@ -155,10 +157,10 @@ pages AS (
 )"""
 
 
-def ingest_runs(m: Market) -> str:
+def ingest_runs(m: Market, max_pages: int = 0) -> str:
     """Per-run page and summary counts of one market's ingest."""
     return f"""
-WITH {_summary_ctes(m)}, outcomes AS (
+WITH {_summary_ctes(m, max_pages)}, outcomes AS (
     SELECT run_id,
            count(*) FILTER (WHERE usable) AS pages_landed,
            count(*) FILTER (WHERE NOT usable) AS pages_failed,
@@ -202,6 +204,7 @@ QUALIFY row_number() OVER (PARTITION BY market, run_id, hash_id ORDER BY fetched
 
 INGEST_SALE_RUNS = ingest_runs(SALE)
 INGEST_RENTAL_RUNS = ingest_runs(RENT)
+INGEST_SALE_FIRST_PAGES = ingest_runs(SALE, max_pages=5)
 def _number(v: str) -> str:
     """A JSON value read as a number: numbers, booleans as 1 / 0, and text that reads as one."""
     return (

@@ -36,6 +36,7 @@ CASES = {
     "decode_detail_pages": (ingest.decode_detail_pages, ingest_sql.DECODE_DETAIL_PAGES),
     "ingest_sale_runs": (ingest.ingest_sale_runs, ingest_sql.INGEST_SALE_RUNS),
     "ingest_rental_runs": (ingest.ingest_rental_runs, ingest_sql.INGEST_RENTAL_RUNS),
+    "ingest_sale_first_pages": (ingest.ingest_sale_first_pages, ingest_sql.INGEST_SALE_FIRST_PAGES),
     "attach_details": (ingest.summaries_with_details, ingest_sql.ATTACH_DETAILS),
     "listing_links": (ingest.listing_links, ingest_sql.LISTING_LINKS),
     "listing_unit_prices": (ingest.listing_unit_prices, ingest_sql.LISTING_UNIT_PRICES),
@@ -54,8 +55,8 @@ def test_job_matches_reference_sql(spark, tables_dir, duck_sf, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["flatten_list_pages", "decode_detail_pages", "ingest_sale_runs", "ingest_rental_runs", "attach_details",
-     "listing_links", "listing_unit_prices", "listing_locations", "quarantine_listings",
+    ["flatten_list_pages", "decode_detail_pages", "ingest_sale_runs", "ingest_rental_runs", "ingest_sale_first_pages",
+     "attach_details", "listing_links", "listing_unit_prices", "listing_locations", "quarantine_listings",
      "sale_attribute_fields", "rental_attribute_fields"],
 )
 def test_payload_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
