@@ -359,6 +359,36 @@ FROM (
 """
 
 
+def merged_state(m: Market) -> str:
+    """Key fields of each listing after folding all saved summaries of the market's runs into its table."""
+    table = {"sale": "flats", "rent": "rentals"}[m.name]
+    return f"""
+SELECT * FROM (
+WITH {_summary_ctes(m)}, obs AS (
+    SELECT hash_id,
+           min(fetched_at) AS first_seen,
+           max(fetched_at) AS last_seen,
+           arg_max(CAST(CAST(json_extract_string(e, '$.price') AS DOUBLE) AS BIGINT), (fetched_at, position, page))
+             AS last_target,
+           count(DISTINCT run_id) AS runs
+    FROM judged WHERE NOT failed GROUP BY hash_id
+), base AS (
+    SELECT hash_id, scraped_at, updated_at, {m.target} AS target FROM {table}
+)
+SELECT '{m.name}' AS market, COALESCE(b.hash_id, o.hash_id) AS hash_id,
+       CASE WHEN o.hash_id IS NULL THEN b.scraped_at WHEN b.hash_id IS NULL THEN o.first_seen
+            ELSE least(b.scraped_at, o.first_seen) END AS scraped_at,
+       CASE WHEN o.hash_id IS NULL THEN b.updated_at WHEN b.hash_id IS NULL THEN o.last_seen
+            ELSE greatest(b.updated_at, o.last_seen) END AS updated_at,
+       CASE WHEN o.hash_id IS NULL THEN b.target
+            WHEN b.hash_id IS NOT NULL AND b.updated_at >= o.last_seen THEN b.target
+            ELSE o.last_target END AS target,
+       COALESCE(o.runs, 0) AS runs_seen
+FROM base b FULL OUTER JOIN obs o ON b.hash_id = o.hash_id
+)
+"""
+
+
 ATTACH_DETAILS = saved_summaries(SALE) + "UNION ALL" + saved_summaries(RENT)
 LISTING_LINKS = listing_links(SALE, LISTING_BASE_URL) + "UNION ALL" + listing_links(RENT, LISTING_BASE_URL)
 LISTING_UNIT_PRICES = listing_unit_prices(SALE) + "UNION ALL" + listing_unit_prices(RENT)
@@ -366,3 +396,4 @@ LISTING_LOCATIONS = listing_locations(SALE) + "UNION ALL" + listing_locations(RE
 QUARANTINE_LISTINGS = quarantined(SALE) + "UNION ALL" + quarantined(RENT)
 SALE_ATTRIBUTE_FIELDS = sale_attribute_fields()
 RENTAL_ATTRIBUTE_FIELDS = rental_attribute_fields()
+MERGED_LISTING_STATE = merged_state(SALE) + "UNION ALL" + merged_state(RENT)

@@ -44,6 +44,7 @@ CASES = {
     "quarantine_listings": (ingest.quarantined_summaries, ingest_sql.QUARANTINE_LISTINGS),
     "sale_attribute_fields": (ingest.sale_attribute_fields, ingest_sql.SALE_ATTRIBUTE_FIELDS),
     "rental_attribute_fields": (ingest.rental_attribute_fields, ingest_sql.RENTAL_ATTRIBUTE_FIELDS),
+    "merged_listing_state": (ingest.merged_listing_state, ingest_sql.MERGED_LISTING_STATE),
 }
 
 
@@ -57,7 +58,7 @@ def test_job_matches_reference_sql(spark, tables_dir, duck_sf, name):
     "name",
     ["flatten_list_pages", "decode_detail_pages", "ingest_sale_runs", "ingest_rental_runs", "ingest_sale_first_pages",
      "attach_details", "listing_links", "listing_unit_prices", "listing_locations", "quarantine_listings",
-     "sale_attribute_fields", "rental_attribute_fields"],
+     "sale_attribute_fields", "rental_attribute_fields", "merged_listing_state"],
 )
 def test_payload_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
