@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bytovka.plans import dashboard, dashboard_sql, ingest, ingest_sql, models, models_sql
+from bytovka.plans import copies, copies_sql, dashboard, dashboard_sql, ingest, ingest_sql, models, models_sql
 
 from .compare import assert_same_rows
 from .conftest import duck
@@ -45,6 +45,8 @@ CASES = {
     "sale_attribute_fields": (ingest.sale_attribute_fields, ingest_sql.SALE_ATTRIBUTE_FIELDS),
     "rental_attribute_fields": (ingest.rental_attribute_fields, ingest_sql.RENTAL_ATTRIBUTE_FIELDS),
     "merged_listing_state": (ingest.merged_listing_state, ingest_sql.MERGED_LISTING_STATE),
+    "copy_listing_tables": (copies.copy_tables, copies_sql.COPY_LISTING_TABLES),
+    "reconcile_append_copy": (copies.append_and_reconcile, copies_sql.RECONCILE_APPEND_COPY),
 }
 
 
