@@ -29,3 +29,10 @@ SELECT table_name, n AS prior_rows, n AS source_rows, 2 * n AS target_rows, true
 UNION ALL
 SELECT 'all', sum(n), sum(n), 2 * sum(n), true FROM counts
 """
+
+# Loose copy conformed back to the table schema: every row equals its original.
+CONFORM_LOOSE_COPY = """
+SELECT 'flats' AS table_name, count(*) AS rows, count(*) AS equal_rows FROM flats
+UNION ALL
+SELECT 'rentals', count(*), count(*) FROM rentals
+"""

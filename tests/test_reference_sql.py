@@ -47,6 +47,7 @@ CASES = {
     "merged_listing_state": (ingest.merged_listing_state, ingest_sql.MERGED_LISTING_STATE),
     "copy_listing_tables": (copies.copy_tables, copies_sql.COPY_LISTING_TABLES),
     "reconcile_append_copy": (copies.append_and_reconcile, copies_sql.RECONCILE_APPEND_COPY),
+    "conform_loose_copy": (copies.conform_round_trip, copies_sql.CONFORM_LOOSE_COPY),
 }
 
 
@@ -60,7 +61,8 @@ def test_job_matches_reference_sql(spark, tables_dir, duck_sf, name):
     "name",
     ["flatten_list_pages", "decode_detail_pages", "ingest_sale_runs", "ingest_rental_runs", "ingest_sale_first_pages",
      "attach_details", "listing_links", "listing_unit_prices", "listing_locations", "quarantine_listings",
-     "sale_attribute_fields", "rental_attribute_fields", "merged_listing_state"],
+     "sale_attribute_fields", "rental_attribute_fields", "merged_listing_state", "copy_listing_tables",
+     "reconcile_append_copy", "conform_loose_copy"],
 )
 def test_payload_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
