@@ -25,9 +25,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,23 +137,37 @@ def fit_baseline(train_vectors: DataFrame, pre: PipelineModel) -> SQLTransformer
 
     One-hot columns with every category kept are collinear with the intercept,
     and small markets have more columns than rows, so the normal equations are
-    singular. The Gram matrix of [1, x, label] is summed by Spark in one pass
-    (O(rows x columns^2), like any normal-equation solver); the minimum-norm
-    least-squares solution of the small system is solved on the driver. The
+    singular. The Gram matrix of a = [1, x, label] is summed by Spark in one
+    pass: each row contributes a_i * a_j for its nonzero entries only (one-hot
+    rows are mostly zero), keyed by (i, j) with i <= j and summed by a hash
+    aggregate that combines on the map side. The result has at most q(q+1)/2
+    entries for q model columns, whatever the row count; the minimum-norm
+    least-squares solution of that small system is solved on the driver. The
     fitted model is a ``SQLTransformer`` that adds ``prediction``.
     """
     arr = F.concat(F.array(F.lit(1.0)), vector_to_array(F.col(FEATURES)), F.array(F.col("label").cast("double")))
-    outer = F.flatten(F.transform(F.col("_a"), lambda x: F.transform(F.col("_a"), lambda y: x * y)))
-    gram = (
-        train_vectors.select(arr.alias("_a"))
-        .select(array_to_vector(outer).alias("_g"))
-        .agg(Summarizer.sum(F.col("_g")).alias("_s"))
-        .first()["_s"]
+    a = train_vectors.select(arr.alias("_a"))
+    q = F.size(F.col("_a"))
+    nonzero = F.filter(F.transform(F.col("_a"), lambda x, i: F.struct(i.alias("i"), x.alias("x"))), lambda e: e["x"] != 0)
+    products = F.flatten(F.transform(F.col("_nz"), lambda e: F.transform(
+        F.filter(F.col("_nz"), lambda f: f["i"] >= e["i"]),
+        lambda f: F.struct(e["i"].alias("i"), f["i"].alias("j"), (e["x"] * f["x"]).alias("v")),
+    )))
+    sums = (
+        a.select(q.alias("_q"), nonzero.alias("_nz"))
+        .select("_q", F.explode(products).alias("_p"))
+        .groupBy("_q", "_p.i", "_p.j")
+        .agg(F.sum("_p.v").alias("v"))
+        .collect()
     )
-    g = np.asarray(gram.toArray())
-    q = int(round(math.sqrt(g.size)))
-    g = g.reshape(q, q)
-    xtx, xty = g[: q - 1, : q - 1], g[: q - 1, q - 1]
+    size = int(sums[0]["_q"])
+    g = np.zeros((size, size))
+    ii = np.array([r["i"] for r in sums], dtype=int)
+    jj = np.array([r["j"] for r in sums], dtype=int)
+    vv = np.array([r["v"] for r in sums], dtype=float)
+    g[ii, jj] = vv
+    g[jj, ii] = vv
+    xtx, xty = g[: size - 1, : size - 1], g[: size - 1, size - 1]
     coef = np.linalg.lstsq(xtx, xty, rcond=None)[0]
     return linear_predictor(pre, float(coef[0]), [float(c) for c in coef[1:]])
 

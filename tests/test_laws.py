@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from bytovka.functions import features as fx
@@ -125,6 +126,23 @@ def test_baseline_residuals_sum_to_zero_and_reload_predicts_the_same(spark, tabl
     assert sorted(a) == sorted(b)
 
 
+def test_baseline_predictions_equal_numpy_least_squares(spark, tables_dir):
+    feats = models.market_features(spark, tables_dir, SALE)
+    train, _ = tr.split(feats)
+    pre = tr.fit_preprocessor(train, SALE)
+    vectors = pre.transform(train).cache()
+    model = tr.fit_baseline(vectors, pre)
+    rows = model.transform(vectors).select(
+        vector_to_array(tr.FEATURES).alias("x"), "label", "prediction"
+    ).collect()
+    vectors.unpersist()
+    x = np.array([[1.0, *r["x"]] for r in rows])
+    y = np.array([r["label"] for r in rows], dtype=float)
+    expected = x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    got = np.array([r["prediction"] for r in rows])
+    assert np.allclose(got, expected, rtol=1e-7, atol=1e-7)
+
+
 def test_unseen_categories_still_score(spark, tables_dir):
     feats = models.market_features(spark, tables_dir, SALE)
     train, _ = tr.split(feats)
