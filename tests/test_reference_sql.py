@@ -57,13 +57,7 @@ def test_job_matches_reference_sql(spark, tables_dir, duck_sf, name):
     assert_same_rows(job(spark, tables_dir), duck_sf, sql)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["flatten_list_pages", "decode_detail_pages", "ingest_sale_runs", "ingest_rental_runs", "ingest_sale_first_pages",
-     "attach_details", "listing_links", "listing_unit_prices", "listing_locations", "quarantine_listings",
-     "sale_attribute_fields", "rental_attribute_fields", "merged_listing_state", "copy_listing_tables",
-     "reconcile_append_copy", "conform_loose_copy"],
-)
-def test_payload_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
