@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.workspace import new_run_dir
 from ..sources.tables import read_table
 from .dialogues import rotate_perspectives
 from .line_quality import clean_lines
 from .sharding import shard_by_bytes, text_key
+from .warc import capture_histories, index_archives, seconds_after, write_captures
 
 SHARDS = 40
 #: Bytes that a record needs besides its text.
 RECORD_BYTES = 16
+#: The pages table has no capture times; its first page counts as fetched then.
+FIRST_CAPTURE = datetime(2026, 1, 1, tzinfo=UTC)
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +48,14 @@ def cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render every conversation from the view of each speaker."""
     return rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back and list every capture in its URL's history."""
+    pages, folder = read_table(spark, tables_dir, "pages"), new_run_dir(spark, "archives")
+    write_captures(pages, f"{folder}/warc", seconds_after(FIRST_CAPTURE, F.col("page_id")))
+    histories = capture_histories(index_archives(spark, f"{folder}/warc", f"{folder}/index"))
+    return histories.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive",
+        "offset",
+    )
