@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.workspace import new_run_dir
@@ -12,6 +12,7 @@ from ..sources.tables import read_table
 from .dialogues import rotate_perspectives
 from .line_quality import clean_lines
 from .sharding import shard_by_bytes, text_key
+from .toxicity import score_toxicity, train_toxicity
 from .warc import capture_histories, index_archives, seconds_after, write_captures
 
 SHARDS = 40
@@ -20,6 +21,20 @@ RECORD_BYTES = 16
 #: The pages table has no capture times; its first page counts as fetched then.
 FIRST_CAPTURE = datetime(2026, 1, 1, tzinfo=UTC)
 
+#: A text counts as toxic, or as good, from this probability on.
+LIKELY = 0.3
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """True for the fold of documents whose labels no model may learn."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def labelled_documents(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """Texts with one of their labels, as (doc_id, text, label)."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label"))
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Put every document into one of 40 shards of near-equal bytes, equal texts next to each other."""
@@ -59,3 +74,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive",
         "offset",
     )
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model learnt from three quarters of the labelled ones."""
+    labelled = labelled_documents(spark, tables_dir, "toxic")
+    model = train_toxicity(labelled.filter(~held_out(4, 2)))
+    scored = score_toxicity(read_table(spark, tables_dir, "documents"), model)
+    return scored.select(
+        "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted")
+    )
