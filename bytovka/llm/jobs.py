@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..plans.workspace import new_run_dir
 from ..sources.tables import read_table
+from .byte_network import score_quality, train_quality
 from .dialogues import rotate_perspectives
 from .line_quality import clean_lines
 from .sharding import shard_by_bytes, text_key
@@ -84,3 +85,13 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted")
     )
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality with a network learnt from four fifths of the labelled ones."""
+    labelled = labelled_documents(spark, tables_dir, "quality")
+    network = train_quality(labelled.filter(~held_out(5, 0)))
+    scored = score_quality(read_table(spark, tables_dir, "documents"), network)
+    return scored.select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted")
+    )
