@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from .byte_network import score_quality, train_quality
 from .dialogues import rotate_perspectives
 from .line_quality import clean_lines
 from .sharding import shard_by_bytes, text_key
+from .token_ids import decode_texts, encode_texts, read_ranks
 from .toxicity import score_toxicity, train_toxicity
 from .warc import capture_histories, index_archives, seconds_after, write_captures
 
@@ -24,6 +26,8 @@ FIRST_CAPTURE = datetime(2026, 1, 1, tzinfo=UTC)
 
 #: A text counts as toxic, or as good, from this probability on.
 LIKELY = 0.3
+#: Rank file of the vocabulary for many languages, in the folder that TOKENIZER_DIR names.
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -95,3 +99,15 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted")
     )
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn every document into token ids and back."""
+    tokens = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    encoded = encode_texts(read_table(spark, tables_dir, "documents"), tokens)
+    return decode_texts(encoded, tokens).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
