@@ -13,6 +13,7 @@ from ..sources.tables import read_table
 from .byte_network import score_quality, train_quality
 from .dialogues import rotate_perspectives
 from .line_quality import clean_lines
+from .near_copies import near_copy_groups
 from .sharding import shard_by_bytes, text_key
 from .token_ids import decode_texts, encode_texts, read_ranks
 from .toxicity import score_toxicity, train_toxicity
@@ -111,3 +112,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the group of near copies that every document belongs to."""
+    return near_copy_groups(read_table(spark, tables_dir, "documents"))
