@@ -18,10 +18,12 @@ from pyspark.sql.window import Window
 
 from ..plans.workspace import new_run_dir
 from .components import connect
+from .packing import pack, unpack
 from .shingles import mix, overlap, shingle_set
 
 #: Frequencies are counted in this many hashed cells, which travel in slices.
 CELLS, SLICES = 1 << 21, 64
+ODD, EVEN = np.uint64(1), ~np.uint64(1)
 #: A side of up to so many rows of two numbers may be sent to every executor.
 SMALL_ROWS = 1_000_000
 
@@ -34,10 +36,10 @@ def fingerprint(tokens: np.ndarray) -> int:
     return int(mix(mix(parts[:1]) + mix(parts[1:2] ^ parts[2:]))[0].astype(np.int64))
 
 
-def frequent_cells(texts: DataFrame, width: int) -> np.ndarray:
-    """Cells of shingles that are clearly commoner than chance, over all texts, as a table of booleans.
+def cell_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """How many shingles of all texts fall into each cell, as a measure of how frequent a shingle is at most.
 
-    A cell that only looks frequent costs time, never a link.
+    Counts stop at 65,535. A rare shingle in a full cell costs time, never a link.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,43 +48,54 @@ def frequent_cells(texts: DataFrame, width: int) -> np.ndarray:
             for text in batch["text"]:
                 np.add.at(cells, (shingle_set(text, width) % np.uint64(CELLS)).astype(np.int64), 1)
         for i, part in enumerate(np.split(cells, SLICES)):
-            yield pd.DataFrame({"slice": [i], "counts": [part.tobytes()]})
+            yield pd.DataFrame({"slice": [i], "counts": [pack(part)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, counts in zip(batch["slice"], batch["counts"], strict=True):
-                totals[i] = totals.get(i, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+                totals[i] = totals.get(i, 0) + unpack(counts).astype(np.int64)
         for i, total in totals.items():
-            usual = np.median(total)
-            yield pd.DataFrame({"slice": [i], "found": [np.packbits(total > usual + 8 * np.sqrt(usual) + 8).tobytes()]})
+            yield pd.DataFrame({"slice": [i], "counts": [pack(np.minimum(total, 65535))]})
 
     counted = texts.select("text").mapInPandas(count, "slice int, counts binary")
-    found = np.zeros((SLICES, CELLS // SLICES), bool)
-    for r in counted.repartition("slice").mapInPandas(add, "slice int, found binary").collect():
-        found[r["slice"]] = np.unpackbits(np.frombuffer(r["found"], np.uint8))
+    found = np.zeros((SLICES, CELLS // SLICES), np.uint16)
+    for r in counted.repartition("slice").mapInPandas(add, "slice int, counts binary").collect():
+        found[r["slice"]] = unpack(r["counts"])
     return found.ravel()
 
 
+def often_from(counts: np.ndarray) -> int:
+    """Cell count that chance alone hardly reaches; shingles from it on are indexed in pairs."""
+    usual = float(np.median(counts))
+    return int(usual + 8 * usual**0.5 + 8)
+
+
 def size_class(n: int, percent: int) -> int:
     """Sets that can be similar enough are in the same class or in neighbouring ones."""
     return int(np.floor(np.log(n) / np.log(100 / percent) + 1e-9))
 
 
-def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+def signatures(tokens: np.ndarray, counts: np.ndarray, often: int, percent: int) -> tuple[np.ndarray, int | None]:
     """What a set is indexed by, so that every two sets with enough overlap share an entry.
 
+    Entries of single tokens are even, those of pairs odd. The second value is
+    the number of single ones if they are all of the set's rare tokens.
+
     At most ``spare`` tokens of a set are missing from a partner. A rare token
     covers one of them; of a class of frequent tokens, all but one do, if pairs
-    are indexed. The prefix is extended until it covers ``spare`` + 1.
+    are indexed. The prefix, from the rarest token on, is extended until it
+    covers ``spare`` + 1.
     """
     n = len(tokens)
     spare = n - -(-percent * n // 100)
-    common = frequent[(tokens % np.uint64(len(frequent))).astype(np.int64)]
-    rare = tokens[~common]
-    if len(rare) > spare:
-        return rare[: spare + 1]
-    entries, often = [rare], tokens[common]
+    count = counts[(tokens % np.uint64(len(counts))).astype(np.int64)]
+    order = np.lexsort((tokens, count))
+    tokens, n_rare = tokens[order], int((count < often).sum())
+    rare = tokens[:n_rare]
+    if n_rare > spare:
+        return np.unique(rare[: spare + 1] & EVEN), None
+    entries, often = [np.unique(rare & EVEN)], tokens[n_rare:]
     size = size_class(n, percent)
     for tag in (size, size - 1):
         # The number of classes follows the size, so that a class has two or three tokens of a prefix.
@@ -101,8 +114,8 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
             same = group[step:] == group[:-step]
             if not same.any():
                 break
-            entries.append(mix(prefix[:-step][same] * np.uint64(3) + prefix[step:][same] + np.uint64((tag + 2) << 1)))
-    return np.unique(np.concatenate(entries))
+            entries.append(mix(prefix[:-step][same] * np.uint64(3) + prefix[step:][same] + np.uint64((tag + 2) << 1)) | ODD)
+    return np.unique(np.concatenate(entries)), len(entries[0])
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -144,10 +157,11 @@ def near_copy_groups(
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    frequent = spark.sparkContext.broadcast(np.packbits(frequent_cells(texts, width)))
+    counts = cell_counts(texts, width)
+    often, cells = often_from(counts), spark.sparkContext.broadcast(counts)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        often, seen = np.unpackbits(frequent.value).astype(bool), set()
+        seen: set[int] = set()
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"], strict=True):
@@ -156,14 +170,15 @@ def near_copy_groups(
                 # A set that this task has indexed needs no second entry.
                 new = len(tokens) > 0 and node not in seen
                 seen.add(node)
-                rows.append((key, node, len(tokens), signatures(tokens, often, percent).view(np.int64) if new else None))
-            yield pd.DataFrame(rows, columns=["id", "node", "n", "entries"])
+                found, rare = signatures(tokens, cells.value, often, percent) if new else (None, None)
+                rows.append((key, node, len(tokens), rare, found.view(np.int64) if new else None))
+            yield pd.DataFrame(rows, columns=["id", "node", "n", "rare", "entries"]).astype({"rare": "Int32"})
 
-    indexed = saved(texts.mapInPandas(index, f"id {id_type}, node long, n int, entries array<long>"), "indexed")
-    entries = indexed.select("node", "n", F.explode("entries").alias("entry"))
-    # The smallest node of an entry leads it. Most entries have one node only and go.
-    leads = entries.groupBy("entry").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead < last")
-    shared = saved(entries.join(leads.select("entry", "lead"), "entry").distinct(), "shared")
+    indexed = saved(texts.mapInPandas(index, f"id {id_type}, node long, n int, rare int, entries array<long>"), "indexed")
+    entries = indexed.select("node", "n", "rare", F.explode("entries").alias("entry"))
+    # Most entries have one node only and go.
+    several = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    shared = saved(entries.join(several.select("entry"), "entry").distinct(), "shared")
 
     involved = shared.select("node").distinct()
     first = indexed.join(involved, "node").groupBy("node").agg(F.min("id").alias("id"))
@@ -171,22 +186,33 @@ def near_copy_groups(
     few = F.broadcast(first) if first.count() <= SMALL_ROWS else first
     bodies = saved(texts.join(few, "id").dropDuplicates(["node"]).select("node", "text"), "texts")
 
+    # An entry is led by the node that shares most of its own entries: the text that the others are copies of.
+    # ``alone`` counts the rare tokens that no other text has, where all rare ones are indexed.
+    of_node = shared.groupBy("node").agg(
+        (F.count("*") / F.first("n")).alias("weight"),
+        (F.first("rare") - F.count_if(F.col("entry") % 2 == 0)).alias("alone"),
+    )
+    ranked = shared.join(of_node, "node").withColumn("rank", F.struct("weight", "node"))
+    leads = ranked.groupBy("entry").agg(F.max("rank")["node"].alias("lead"))
     # Each node first tries the leader with which it shares most.
-    tries = shared.filter("node > lead").groupBy("node", "lead").count()
+    tries = shared.join(leads, "entry").filter("node != lead").groupBy("node", "lead").count()
     tries = tries.groupBy("node").agg(F.max_by("lead", F.struct("count", -F.col("lead"))).alias("lead"))
     stars = saved(_verified(tries.select(F.col("node").alias("a"), F.col("lead").alias("b")), bodies, width, percent), "stars")
 
     # Nodes of an entry that follow one leader are linked. The others are compared with all that follow another.
-    led = shared.join(stars.select(F.col("a").alias("node"), F.col("b").alias("found")), "node", "left").select(
-        "entry", "node", "n", F.coalesce("found", "node").alias("head")
+    led = shared.join(of_node, "node").join(stars.select(F.col("a").alias("node"), F.col("b").alias("found")), "node", "left").select(
+        "entry", "node", "n", "alone", F.coalesce("found", "node").alias("head")
     )
     heads = led.groupBy("entry", "head").agg(F.count("*").alias("size"))
     main = heads.groupBy("entry").agg(F.max_by("head", F.struct("size", "head")).alias("main"), F.count("*").alias("heads"))
     mixed = saved(led.join(main.filter("heads > 1").drop("heads"), "entry"), "mixed")
-    others = mixed.filter("head != main").select("entry", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("head").alias("head_a"))
+    others = mixed.filter("head != main").selectExpr("entry", "node a", "n n_a", "alone alone_a", "head head_a")
+    # Tokens that only one of two texts has can't be in their intersection, but are in their union.
+    most = F.least(F.col("n") - F.coalesce("alone", F.lit(0)), F.col("n_a") - F.coalesce("alone_a", F.lit(0)))
+    most = F.when(F.col("alone").isNull() | F.col("alone_a").isNull(), F.least("n", "n_a")).otherwise(most)
     pairs = (
         others.join(mixed, "entry")
-        .filter((F.col("head") != F.col("head_a")) & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")))
+        .filter((F.col("head") != F.col("head_a")) & (100 * most >= percent * (F.col("n") + F.col("n_a") - most)))
         .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b"))
         .distinct()
     )

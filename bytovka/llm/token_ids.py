@@ -22,6 +22,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .packing import pack, unpack
+
 #: White space as Unicode defines it; the regex modules disagree about some control characters.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = regex.compile(
@@ -59,17 +61,6 @@ class Numbers(dict):
         return n
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compressed 32-bit numbers, byte by byte of significance."""
-    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
-
-
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for each batch of texts: its ids, sizes in words, word numbers, and words in order of number."""
     for batch in batches:
@@ -86,13 +77,13 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rank[order] = np.arange(len(order))
         spoken = [w.encode("utf-8", "surrogatepass") for w in numbers]
         body = b"".join(spoken[i] for i in order)
-        sizes, places = _pack(np.array([len(spoken[i]) for i in order], np.uint32)), _pack(rank[places])
+        sizes, places = pack(np.array([len(spoken[i]) for i in order], np.uint32)), pack(rank[places])
         # From what the block holds, so that a repeated task gives the same; equal blocks share their numbers.
         name = hashlib.blake2b(sizes + body + places, digest_size=8).digest()
         yield pd.DataFrame({
             "block": [int.from_bytes(name, "big", signed=True)],
             "ids": [batch["id"].tolist()],
-            "texts": [_pack(np.array([len(t) for t in texts], np.uint32))],
+            "texts": [pack(np.array([len(t) for t in texts], np.uint32))],
             "places": [places],
             "word_sizes": [sizes],
             "words": [zstandard.ZstdCompressor(level=1).compress(body)],
@@ -103,7 +94,7 @@ def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The words of each block in up to ``PARTS`` rows, dealt by the words' hashes."""
     for batch in batches:
         for block, sizes, body in zip(batch["block"], batch["word_sizes"], batch["words"], strict=True):
-            ends = np.cumsum(_unpack(sizes)).tolist()
+            ends = np.cumsum(unpack(sizes)).tolist()
             data = zstandard.ZstdDecompressor().decompress(body)
             parts: list[tuple[list, list]] = [([], []) for _ in range(PARTS)]
             start = 0
@@ -113,7 +104,7 @@ def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 numbers.append(number)
                 words.append(word)
                 start = end
-            rows = [(i, block, _pack(np.array(n)), _pack(np.array([len(w) for w in ws])), b"".join(ws))
+            rows = [(i, block, pack(np.array(n)), pack(np.array([len(w) for w in ws])), b"".join(ws))
                     for i, (n, ws) in enumerate(parts) if n]
             yield pd.DataFrame(rows, columns=["part", "block", "numbers", "word_sizes", "words"])
 
@@ -140,7 +131,7 @@ def encode_texts(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", t
                 batch["block"], batch["numbers"], batch["word_sizes"], batch["words"], strict=True
             ):
                 found, start = [], 0
-                for end in np.cumsum(_unpack(sizes)).tolist():
+                for end in np.cumsum(unpack(sizes)).tolist():
                     word = body[start:end]
                     if (ids := known.get(word)) is None:
                         ids = known[word] = encoder.encode_ordinary(word.decode("utf-8", "replace"))
@@ -148,26 +139,26 @@ def encode_texts(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", t
                     start = end
                 counts = np.array([len(x) for x in found])
                 flat = np.array([i for x in found for i in x])
-                yield pd.DataFrame({"block": [block], "numbers": [numbers], "counts": [_pack(counts)], "flat": [_pack(flat)]})
+                yield pd.DataFrame({"block": [block], "numbers": [numbers], "counts": [pack(counts)], "flat": [pack(flat)]})
 
     words = blocks.mapInPandas(_distinct_words, "part int, block long, numbers binary, word_sizes binary, words binary")
     encoded = words.repartition("part").mapInPandas(encode, "block long, numbers binary, counts binary, flat binary")
 
     def reassemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        numbers = [_unpack(x) for x in words["numbers"]]
-        counts = [_unpack(x) for x in words["counts"]]
+        numbers = [unpack(x) for x in words["numbers"]]
+        counts = [unpack(x) for x in words["counts"]]
         # ids of word n: flat[start[n]:][:count[n]]
         start, count = (np.zeros(sum(map(len, numbers)), np.int64) for _ in range(2))
         at, flat = 0, [np.zeros(0, "<u4")]
         for n, c, ids in zip(numbers, counts, words["flat"], strict=True):
             start[n], count[n] = at + np.cumsum(c, dtype=np.int64) - c, c
-            flat.append(_unpack(ids))
+            flat.append(unpack(ids))
             at += len(flat[-1])
         flat = np.concatenate(flat)
         rows = []
         for _, block in texts.iterrows():
-            places, first = _unpack(block["places"]), 0
-            for key, size in zip(block["ids"], _unpack(block["texts"]).tolist(), strict=True):
+            places, first = unpack(block["places"]), 0
+            for key, size in zip(block["ids"], unpack(block["texts"]).tolist(), strict=True):
                 said = places[first : first + size]
                 n = count[said]
                 before = np.cumsum(n) - n

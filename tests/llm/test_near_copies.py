@@ -77,7 +77,7 @@ def test_empty_table(spark):
 def test_similar_sets_share_a_signature_whatever_is_frequent():
     draw = np.random.default_rng(4)
     for frequent_share in (0.0, 0.5, 0.95, 1.0):
-        frequent = draw.random(1024) < frequent_share
+        counts = np.where(draw.random(1024) < frequent_share, 50, draw.integers(0, 9, 1024)).astype(np.uint16)
         for n in (6, 7, 13, 40, 150, 2000):
             for _ in range(20):
                 a = np.unique(draw.integers(0, 1 << 62, n, np.uint64))
@@ -86,7 +86,7 @@ def test_similar_sets_share_a_signature_whatever_is_frequent():
                 b = np.union1d(draw.permutation(a)[gone:], added)
                 both = len(np.intersect1d(a, b))
                 if 100 * both >= 85 * (len(a) + len(b) - both):
-                    assert np.intersect1d(signatures(a, frequent, 85), signatures(b, frequent, 85)).size
+                    assert np.intersect1d(*(signatures(x, counts, 20, 85)[0] for x in (a, b))).size
 
 
 def test_shingle_counts():
