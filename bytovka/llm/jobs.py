@@ -14,6 +14,7 @@ from .byte_network import score_quality, train_quality
 from .dialogues import rotate_perspectives
 from .line_quality import clean_lines
 from .near_copies import near_copy_groups
+from .repeated_strings import remove_repeated
 from .sharding import shard_by_bytes, text_key
 from .token_ids import decode_texts, encode_texts, read_ranks
 from .toxicity import score_toxicity, train_toxicity
@@ -117,3 +118,10 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the group of near copies that every document belongs to."""
     return near_copy_groups(read_table(spark, tables_dir, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut from every document the long strings that stand anywhere else."""
+    return remove_repeated(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
+    )

@@ -22,7 +22,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, ``n`` at least."""
     if len(_powers["up"]) < n:
         for name, base in (("up", BASE), ("down", INVERSE)):
             table = np.full(2 * n, base, np.uint64)
@@ -39,7 +40,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     word = np.concatenate([[False], ~GAP[data], [False]])
     edges = np.flatnonzero(word[1:] != word[:-1])
     start, end = edges[::2], edges[1::2]
-    up, down = _power(len(data) + 1)
+    up, down = powers(len(data) + 1)
     # Sums up to each byte; a word's own sum is a difference, moved back to the text's start.
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTES[data] * up[: len(data)], out=sums[1:])
