@@ -12,6 +12,7 @@ from ..plans.workspace import new_run_dir
 from ..sources.tables import read_table
 from .byte_network import score_quality, train_quality
 from .dialogues import rotate_perspectives
+from .leaks import find_leaks
 from .line_quality import clean_lines
 from .near_copies import near_copy_groups
 from .repeated_strings import remove_repeated
@@ -125,3 +126,9 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeated(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
     )
+
+
+def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the benchmark items that stand in documents, also reworded."""
+    items = read_table(spark, tables_dir, "benchmark").select("item_id", "text").collect()
+    return find_leaks(read_table(spark, tables_dir, "documents"), items)
