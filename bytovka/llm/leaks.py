@@ -15,34 +15,34 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ..plans.workspace import new_run_dir
 from .shingles import word_hashes
 
 #: Hashed terms and latent dimensions.
-TERMS, LATENT = 1 << 14, 48
+TERMS, LATENT = 1 << 14, 32
 #: Words in a passage that the space is fitted on.
 PASSAGE = 48
 #: Window sizes; an item is looked for with the largest one that it fills, or with the smallest.
-WINDOWS = (12, 18, 27, 40, 60)
+WINDOWS = (12, 20, 33, 50)
 #: Texts are read in stretches of so many words, which overlap by more than a window.
 STRETCH = 8192
 
 
-def terms_of(words: np.ndarray) -> np.ndarray:
-    return (words % np.uint64(TERMS)).astype(np.int64)
+def terms_of(text: str | None) -> np.ndarray:
+    return (word_hashes(text) % np.uint64(TERMS)).astype("<u2")
 
 
-def _sum_over(texts: DataFrame, part: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def _sum_over(read: DataFrame, part: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """Sum of ``part`` of the terms of every text; each task sends one array, in slices that are added apart."""
-    slices = 16
+    slices, block = 16, 2000 * PASSAGE
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(shape, np.float32)
         for batch in batches:
-            found = [terms_of(word_hashes(t)) for t in batch["text"]]
-            # Passages may run over the end of a short text; for the space that makes no difference.
-            joined = np.concatenate([np.zeros(0, np.int64), *found])
-            for at in range(0, len(joined), 200 * PASSAGE * 20):
-                total += part(joined[at : at + 200 * PASSAGE * 20])
+            # Passages may run from one text into the next; for the space that makes no difference.
+            terms = np.frombuffer(b"".join(batch["terms"]), "<u2").astype(np.int64)
+            for at in range(0, len(terms), block):
+                total += part(terms[at : at + block])
         for i, piece in enumerate(np.array_split(total.ravel(), slices)):
             yield pd.DataFrame({"slice": [i], "sums": [piece.tobytes()]})
 
@@ -55,36 +55,37 @@ def _sum_over(texts: DataFrame, part: Callable[[np.ndarray], np.ndarray], shape:
             yield pd.DataFrame({"slice": [i], "sums": [total.tobytes()]})
 
     schema = "slice int, sums binary"
-    parts = {r["slice"]: np.frombuffer(r["sums"]) for r in texts.mapInPandas(local, schema).repartition("slice").mapInPandas(add, schema).collect()}
+    summed = read.select("terms").mapInPandas(local, schema).repartition("slice").mapInPandas(add, schema)
+    parts = {r["slice"]: np.frombuffer(r["sums"]) for r in summed.collect()}
     return np.concatenate([parts[i] for i in range(slices)]).reshape(shape) if parts else np.zeros(shape)
 
 
-def latent_space(texts: DataFrame, seed: int = 11) -> np.ndarray:
-    """Vector of every term: its IDF weight times its right singular vectors of the TF-IDF passages of all texts."""
-    counts = _sum_over(texts, lambda t: np.bincount(t, minlength=TERMS), (TERMS,))
-    weight = np.log1p(counts.sum() / PASSAGE / (1 + counts))[:, None].astype(np.float32)
-
-    def passages(t: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        """TF-IDF passages times a basis; each passage has length one."""
-        starts = np.arange(0, len(t), PASSAGE)
-        length = np.sqrt(np.add.reduceat(weight[t, 0] ** 2, starts)) + 1e-6
-        return np.add.reduceat((weight * basis)[t], starts) / length[:, None]
+def latent_space(read: DataFrame, seed: int = 11) -> np.ndarray:
+    """Vector of every term, from the TF-IDF passages of all texts: its weight in each singular direction.
 
-    start = np.random.default_rng(seed).normal(size=(TERMS, LATENT)).astype(np.float32)
+    The decomposition needs one pass: with the passages' matrix A and random
+    directions R, the product of A's transpose with A R holds the leading
+    singular vectors and values. Every direction counts alike, or the common
+    words of a language would make all its passages look close.
+    """
+    counts = _sum_over(read, lambda t: np.bincount(t, minlength=TERMS), (TERMS,))
+    weight = np.log1p(counts.sum() / PASSAGE / (1 + counts))[:, None].astype(np.float32)
+    start = np.linalg.qr(np.random.default_rng(seed).normal(size=(TERMS, LATENT)))[0].astype(np.float32)
+    weighted, squares = weight * start, weight[:, 0] ** 2
 
     def spread(t: np.ndarray) -> np.ndarray:
-        """The passages' products go back to their terms: one step of subspace iteration."""
-        rows = np.repeat(passages(t, start), PASSAGE, axis=0)[: len(t)]
-        return np.stack([np.bincount(t, rows[:, d], TERMS) for d in range(LATENT)], 1) * weight
-
-    basis = np.linalg.qr(_sum_over(texts, spread, (TERMS, LATENT)) + 1e-9 * start)[0].astype(np.float32)
-
-    def inner(t: np.ndarray) -> np.ndarray:
-        p = passages(t, basis)
-        return p.T @ p
+        starts = np.arange(0, len(t), PASSAGE)
+        # Each passage has length one, in its row and again on the way back to its terms.
+        rows = np.add.reduceat(weighted[t], starts) / (np.add.reduceat(squares[t], starts) + 1e-6)[:, None]
+        rows = np.repeat(rows, PASSAGE, axis=0)[: len(t)]
+        return np.stack([np.bincount(t, rows[:, d], TERMS) for d in range(LATENT)], 1)
 
-    values, vectors = np.linalg.eigh(_sum_over(texts, inner, (LATENT, LATENT)))
-    return (weight * (basis @ vectors[:, values > 1e-9 * max(values.max(), 1e-9)])).astype(np.float32)
+    product = _sum_over(read, spread, (TERMS, LATENT)) * weight
+    inner = start.T @ product
+    values, vectors = np.linalg.eigh((inner + inner.T) / 2)
+    real = values > 1e-6 * max(values.max(), 1e-9)
+    directions, sizes, _ = np.linalg.svd(product @ (vectors[:, real] / np.sqrt(values[real])), full_matrices=False)
+    return (weight * (directions / np.maximum(sizes, 1e-9))).astype(np.float32)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -101,7 +102,7 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def find_leaks(
-    docs: DataFrame, items: list[Row], id_col: str = "doc_id", text_col: str = "text", near: float = 0.85, shared: float = 0.7
+    docs: DataFrame, items: list[Row], id_col: str = "doc_id", text_col: str = "text", near: float = 0.75, shared: float = 0.7
 ) -> DataFrame:
     """Benchmark ``items`` (item_id, text) found in ``docs``, as (``id_col``, item_id, share).
 
@@ -114,12 +115,21 @@ def find_leaks(
     not for a second corpus.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    wanted = [(r["item_id"], w) for r in items if len(w := word_hashes(r["text"])) >= 8]
+    wanted = [(r["item_id"], w) for r in items if len(w := terms_of(r["text"])) >= 8]
     schema = f"`{id_col}` {id_type}, item_id long, share double"
     if not wanted:
         return docs.sparkSession.createDataFrame([], schema)
-    space = latent_space(texts)
+
+    def reading(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "terms": [terms_of(t).tobytes() for t in batch["text"]]})
+
+    # Texts are split and hashed once.
+    path = new_run_dir(docs.sparkSession, "leaks")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts.mapInPandas(reading, f"id {id_type}, terms binary").write.parquet(path)
+    read = docs.sparkSession.read.parquet(path)
+    space = latent_space(read)
 
     def unit(x: np.ndarray) -> np.ndarray:
         return x / (np.linalg.norm(x, axis=1, keepdims=True) + 1e-9)
@@ -128,22 +138,26 @@ def find_leaks(
     for size in WINDOWS:
         own = [(i, w) for i, w in wanted if size == max([x for x in WINDOWS if x <= len(w)], default=WINDOWS[0])]
         if own:
-            by_size[size] = (own, unit(np.stack([space[terms_of(w)].sum(0) for _, w in own])).T)
+            holds = np.stack([np.isin(np.arange(TERMS), w) for _, w in own])
+            by_size[size] = (own, unit(np.stack([space[w[:size]].sum(0) for _, w in own])).T, holds)
     sent = docs.sparkSession.sparkContext.broadcast((space, by_size))
 
     def look(words: np.ndarray, found: dict) -> None:
         space, by_size = sent.value
         sums = np.zeros((len(words) + 1, space.shape[1]), np.float32)
-        np.cumsum(space[terms_of(words)], axis=0, out=sums[1:])
-        for size, (own, vectors) in by_size.items():
-            starts = np.append(np.arange(0, max(0, len(words) - size), max(1, size // 6)), max(0, len(words) - size))
-            close = unit(sums[np.minimum(starts + size, len(words))] - sums[starts]) @ vectors
-            for at, i in zip(*np.nonzero(close >= near), strict=True):
+        np.cumsum(space[words], axis=0, out=sums[1:])
+        for size, (own, vectors, holds) in by_size.items():
+            starts = np.append(np.arange(0, max(0, len(words) - size), size // 4), max(0, len(words) - size))
+            close = unit(sums[np.minimum(starts + size, len(words))] - sums[starts]) @ vectors >= near
+            at, i = np.nonzero(close)
+            # Close in meaning is common; few of these windows also hold the item's words.
+            places = np.minimum(starts[at][:, None] + np.arange(size), len(words) - 1)
+            enough = holds[i[:, None], words[places]].mean(1) >= 0.75 * shared
+            for start, i in zip(starts[at[enough]].tolist(), i[enough].tolist(), strict=True):
                 key, item = own[i]
-                around = words[max(0, starts[at] - len(item) // 2) : starts[at] + size + len(item) // 2 + 1]
-                # Few of the windows that are close in meaning share enough words.
-                if np.isin(item, around).mean() < shared:
+                if found.get(key) == 1:
                     continue
+                around = words[max(0, start - len(item) // 2) : start + len(item) + len(item) // 2 + 1]
                 share = common_subsequence(item, around) / len(item)
                 end = item[-max(2, len(item) // 4) :]
                 if share >= shared and common_subsequence(end, around) >= 0.5 * len(end):
@@ -152,11 +166,11 @@ def find_leaks(
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, text in zip(batch["id"], batch["text"], strict=True):
-                words, found = word_hashes(text), {}
+            for key, terms in zip(batch["id"], batch["terms"], strict=True):
+                words, found = np.frombuffer(terms, "<u2"), {}
                 for at in range(0, len(words), STRETCH - 4 * WINDOWS[-1]):
                     look(words[at : at + STRETCH], found)
                 rows.extend((key, item, share) for item, share in found.items())
             yield pd.DataFrame(rows, columns=[id_col, "item_id", "share"])
 
-    return texts.mapInPandas(search, schema)
+    return read.mapInPandas(search, schema)
