@@ -205,13 +205,15 @@ def near_copy_groups(
     )
     heads = led.groupBy("entry", "head").agg(F.count("*").alias("size"))
     main = heads.groupBy("entry").agg(F.max_by("head", F.struct("size", "head")).alias("main"), F.count("*").alias("heads"))
-    mixed = saved(led.join(main.filter("heads > 1").drop("heads"), "entry"), "mixed")
-    others = mixed.filter("head != main").selectExpr("entry", "node a", "n n_a", "alone alone_a", "head head_a")
+    # Texts that meet in several entries of one main leader are paired once.
+    mixed = led.join(main.filter("heads > 1").drop("heads"), "entry").drop("entry").distinct()
+    mixed = saved(mixed, "mixed")
+    others = mixed.filter("head != main").selectExpr("main", "node a", "n n_a", "alone alone_a", "head head_a")
     # Tokens that only one of two texts has can't be in their intersection, but are in their union.
     most = F.least(F.col("n") - F.coalesce("alone", F.lit(0)), F.col("n_a") - F.coalesce("alone_a", F.lit(0)))
     most = F.when(F.col("alone").isNull() | F.col("alone_a").isNull(), F.least("n", "n_a")).otherwise(most)
     pairs = (
-        others.join(mixed, "entry")
+        others.join(mixed, "main")
         .filter((F.col("head") != F.col("head_a")) & (100 * most >= percent * (F.col("n") + F.col("n_a") - most)))
         .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b"))
         .distinct()
