@@ -17,7 +17,7 @@ from ..operators.features import (
     serving_cohort,
     serving_features,
 )
-from ..sources.tables import read_listings, read_table
+from ..sources.tables import read_listings
 
 
 def _listings(spark: SparkSession, tables_dir: str, m: Market) -> DataFrame:
@@ -134,7 +134,3 @@ def serving_points(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         for m in MARKETS
     )
-
-
-def requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "valuation_requests")

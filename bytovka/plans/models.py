@@ -123,12 +123,12 @@ def approx_cohort_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     for m in MARKETS:
         f = market_features(spark, tables_dir, m, impute=False)
         cols = ("usable_area", "floor", "latitude", "longitude", "target")
-        pairs = F.array(*[F.struct(F.lit(m.target if c == "target" else c).alias("column_name"),
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                    F.col(c).cast("double").alias("value")) for c in cols])
         long = f.select(F.explode(pairs).alias("p")).select("p.*")
         q = approx_quantiles(long, "value", [0.5], by=["column_name"], names=["median"])
         names = f.sparkSession.createDataFrame(
-            [(m.target if c == "target" else c,) for c in cols], "column_name string"
+            [(c,) for c in cols], "column_name string"
         )
         # Columns with no value at all still get a row (count 0, median NULL).
         frames.append(names.join(q, "column_name", "left").select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType
 
 from ..markets import Market
 from ..schemas import table_schema
@@ -73,7 +73,3 @@ def conform(df: DataFrame, m: Market) -> DataFrame:
             c = F.coalesce(c, F.localtimestamp())
         cols.append(c.cast(f.dataType).alias(f.name))
     return df.select(*cols)
-
-
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
