@@ -70,15 +70,9 @@ def __getattr__(name: str) -> StructType:
 # Name of the field that receives a body that is not a JSON object.
 CORRUPT_FIELD = "_corrupt_body"
 
-# One list page: the search size and up to 60 listing summaries.
-LIST_PAGE_BODY_DDL = (
-    "result_size BIGINT, "
-    "_embedded STRUCT<estates: ARRAY<STRUCT<"
-    "hash_id: BIGINT, name: STRING, locality: STRING, category_sub_cb: VARIANT, "
-    "new_today: BOOLEAN, price: VARIANT, usable_area: VARIANT, floor: VARIANT, "
-    "gps: STRUCT<lat: DOUBLE, lon: DOUBLE>, labels: ARRAY<STRUCT<name: STRING>>>>>, "
-    f"{CORRUPT_FIELD} STRING"
-)
+# One list page: the search size and up to 60 listing summaries. Fields stay
+# variants, so that one value of an unexpected type costs only that value.
+LIST_PAGE_BODY_DDL = f"result_size VARIANT, _embedded VARIANT, {CORRUPT_FIELD} STRING"
 
 # The summaries' usable_area read as text: numbers keep their written form
 # (167.0 stays "167.0"), strings lose their quotes.
@@ -86,11 +80,7 @@ LIST_PAGE_AREA_TEXT_DDL = "_embedded STRUCT<estates: ARRAY<STRUCT<usable_area: S
 
 # One listing detail: texts, price, polymorphic attributes, seller and images.
 DETAIL_BODY_DDL = (
-    "name STRUCT<value: STRING>, text STRUCT<value: STRING>, locality VARIANT, "
-    "price_czk STRUCT<value_raw: BIGINT, name: STRING>, "
-    "items ARRAY<STRUCT<name: STRING, value: VARIANT>>, "
-    "_embedded STRUCT<seller: STRUCT<user_id: BIGINT, user_name: STRING, official_name: STRING, "
-    "is_agency: BOOLEAN>, images: ARRAY<STRUCT<_links: STRUCT<view: STRUCT<href: STRING>>>>>, "
+    "name VARIANT, text VARIANT, locality VARIANT, price_czk VARIANT, items VARIANT, _embedded VARIANT, "
     f"{CORRUPT_FIELD} STRING"
 )
 

@@ -20,6 +20,11 @@ def parse_body(body: str | Column, ddl: str) -> Column:
     return F.from_json(body if isinstance(body, Column) else F.col(body), ddl, _JSON_OPTIONS)
 
 
+def _at(value: str | Column, path: str, kind: str) -> Column:
+    """The value at a path of a variant, or NULL where it is absent or of another kind."""
+    return F.try_variant_get(value if isinstance(value, Column) else F.col(value), path, kind)
+
+
 def usable(doc: str) -> Column:
     """The body decoded as a JSON object."""
     return F.col(doc).isNotNull() & F.col(f"{doc}.{CORRUPT_FIELD}").isNull()
@@ -52,7 +57,7 @@ def page_outcomes(parsed: DataFrame) -> DataFrame:
     usable page.
     """
     first = F.min_by(
-        F.col("doc.result_size"),
+        _at("doc.result_size", "$", "bigint"),
         F.when(F.col("usable"), F.struct("fetched_at", "page")),
     )
     return parsed.groupBy("market", "run_id").agg(
@@ -65,38 +70,41 @@ def page_outcomes(parsed: DataFrame) -> DataFrame:
 def summaries(parsed: DataFrame) -> DataFrame:
     """One typed row per listing summary of every usable page.
 
-    Keeps the polymorphic ``price_v``, ``area_v`` and ``floor_v`` as variants for
-    the parsers, and adds the typed fields of a flattened summary.
+    Keeps the polymorphic ``area_v`` and ``floor_v`` as variants for the parsers,
+    and adds the typed fields of a flattened summary. A field of an unexpected
+    type counts as missing; the rest of its summary and page stays.
     """
     ex = parsed.where("usable").select(
         "market", "run_id", "page", "fetched_at",
         *(["area_texts"] if "area_texts" in parsed.columns else []),
-        F.posexplode(F.col("doc._embedded.estates")).alias("position", "s"),
-    )
-    price_v = F.col("s.price")
-    is_number = F.expr(pv.is_number("s.price"))
+        F.posexplode(_at("doc._embedded", "$.estates", "array<variant>")).alias("position", "s"),
+    ).withColumn("price_v", _at("s", "$.price", "variant"))
+    price_v = F.col("price_v")
+    is_number = F.expr(pv.is_number("price_v"))
+    price = _at(price_v, "$", "double")
     price_state = (
         F.when(price_v.isNull(), F.lit("absent"))
         .when(F.is_variant_null(price_v), F.lit("null"))
         .otherwise(F.lit("value"))
     )
-    labels = F.filter(F.transform(F.col("s.labels"), lambda x: x["name"]), lambda n: n.isNotNull() & (n != ""))
-    layout_code = F.try_variant_get(F.col("s.category_sub_cb"), "$", "int")
+    names = F.transform(_at("s", "$.labels", "array<variant>"), lambda x: _at(x, "$.name", "string"))
+    labels = F.filter(names, lambda n: n.isNotNull() & (n != ""))
     return ex.select(
         "market", "run_id", "page", "fetched_at", F.col("position").cast("int").alias("position"),
-        F.col("s.hash_id").alias("hash_id"),
-        F.col("s.name").alias("name"),
-        F.col("s.locality").alias("locality"),
-        layout_code.alias("layout_code"),
-        F.when(is_number, F.try_variant_get(price_v, "$", "double").try_cast("bigint")).alias("price"),
+        _at("s", "$.hash_id", "bigint").alias("hash_id"),
+        _at("s", "$.name", "string").alias("name"),
+        _at("s", "$.locality", "string").alias("locality"),
+        _at("s", "$.category_sub_cb", "int").alias("layout_code"),
+        F.when(is_number, price.try_cast("bigint")).alias("price"),
         price_state.alias("price_state"),
         is_number.alias("price_is_number"),
-        F.col("s.gps.lat").alias("latitude"),
-        F.col("s.gps.lon").alias("longitude"),
+        (is_number & (price <= 1)).alias("price_is_token"),
+        _at("s", "$.gps.lat", "double").alias("latitude"),
+        _at("s", "$.gps.lon", "double").alias("longitude"),
         F.coalesce(labels, F.array().cast("array<string>")).alias("labels"),
-        F.coalesce(F.col("s.new_today"), F.lit(False)).alias("is_new"),
-        F.col("s.usable_area").alias("area_v"),
-        F.col("s.floor").alias("floor_v"),
+        F.coalesce(_at("s", "$.new_today", "boolean"), F.lit(False)).alias("is_new"),
+        _at("s", "$.usable_area", "variant").alias("area_v"),
+        _at("s", "$.floor", "variant").alias("floor_v"),
         *(
             [F.element_at("area_texts", F.col("position") + 1).alias("usable_area_text")]
             if "area_texts" in parsed.columns
@@ -111,10 +119,9 @@ FLAT_SUMMARY_COLUMNS = (
 )
 
 
-def skipped(s: DataFrame | None = None) -> Column:
+def skipped() -> Column:
     """A summary without a usable price: absent, or a number of at most 1."""
-    price = F.col("price")
-    return (F.col("price_state") == "absent") | (F.col("price_is_number") & (price <= 1))
+    return (F.col("price_state") == "absent") | F.coalesce(F.col("price_is_token"), F.lit(False))
 
 
 def latest_details(details: DataFrame, text: bool = True) -> DataFrame:
@@ -130,24 +137,28 @@ def latest_details(details: DataFrame, text: bool = True) -> DataFrame:
     d = details.select("market", "run_id", "hash_id", "fetched_at", doc.alias("doc")).where(usable("doc"))
     loc = F.col("doc.locality")
     ltype = F.expr(pv.vtype("doc.locality"))
-    images = F.col("doc._embedded.images")
+    images = _at("doc._embedded", "$.images", "array<variant>")
+    items = F.transform(
+        _at("doc.items", "$", "array<variant>"),
+        lambda x: F.struct(_at(x, "$.name", "string").alias("name"), _at(x, "$.value", "variant").alias("value")),
+    )
     value = F.struct(
         F.col("fetched_at").alias("detail_fetched_at"),
-        F.col("doc.name.value").alias("title"),
-        *([F.col("doc.text.value").alias("description")] if text else []),
+        _at("doc.name", "$.value", "string").alias("title"),
+        *([_at("doc.text", "$.value", "string").alias("description")] if text else []),
         ltype.startswith("OBJECT").alias("locality_is_object"),
         F.when(ltype.startswith("OBJECT"), F.try_variant_get(loc, "$.value", "string")).alias("locality_value"),
         F.when(ltype == "STRING", F.expr(pv.vtext("doc.locality"))).alias("locality_text"),
-        F.col("doc.price_czk.value_raw").alias("price_raw"),
-        F.col("doc.price_czk.name").alias("price_name"),
-        F.coalesce(F.col("doc.items"), F.array().cast("array<struct<name:string,value:variant>>")).alias("items"),
-        F.coalesce(F.array_size("doc.items"), F.lit(0)).alias("item_count"),
-        F.col("doc._embedded.seller.user_id").alias("seller_id"),
-        F.col("doc._embedded.seller.user_name").alias("seller_user_name"),
-        F.col("doc._embedded.seller.official_name").alias("seller_official_name"),
-        F.col("doc._embedded.seller.is_agency").alias("seller_is_agency"),
+        _at("doc.price_czk", "$.value_raw", "bigint").alias("price_raw"),
+        _at("doc.price_czk", "$.name", "string").alias("price_name"),
+        F.coalesce(items, F.array().cast("array<struct<name:string,value:variant>>")).alias("items"),
+        F.coalesce(F.array_size(items), F.lit(0)).alias("item_count"),
+        _at("doc._embedded", "$.seller.user_id", "bigint").alias("seller_id"),
+        _at("doc._embedded", "$.seller.user_name", "string").alias("seller_user_name"),
+        _at("doc._embedded", "$.seller.official_name", "string").alias("seller_official_name"),
+        _at("doc._embedded", "$.seller.is_agency", "boolean").alias("seller_is_agency"),
         F.coalesce(F.array_size(images), F.lit(0)).alias("photo_count"),
-        F.get(images, 0)["_links"]["view"]["href"].alias("main_photo_url"),
+        _at("doc._embedded", "$.images[0]._links.view.href", "string").alias("main_photo_url"),
     )
     latest = d.groupBy("market", "run_id", "hash_id").agg(F.max_by(value, F.col("fetched_at")).alias("d"))
     return latest.select("market", "run_id", "hash_id", "d.*")

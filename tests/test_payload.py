@@ -171,3 +171,36 @@ def test_rent_balcony_takes_the_first_truthy_attribute(spark):
     cl = ig.classify(landing.summaries(parsed), landing.latest_details(details), RENT)
     got = {r["hash_id"]: r["balcony"] for r in ig.normalize(cl, RENT, "https://example.test").collect()}
     assert got == {1: False, 2: True, 3: None, 4: True}
+
+
+def test_a_field_of_an_odd_type_costs_only_itself(spark):
+    # Made-up page: each listing but the last has one field of a type that the portal doesn't send.
+    page = """{"result_size": 7, "_embedded": {"estates": [
+        {"hash_id": 1, "price": 100, "gps": "50.1, 14.4"},
+        {"hash_id": "abc", "price": 100},
+        {"hash_id": 3, "price": 100, "new_today": 1, "labels": "new"},
+        {"hash_id": 4, "price": 1.5, "labels": [{"name": "quiet"}, "odd", {"name": ""}]},
+        "not a listing",
+        {"hash_id": 6, "price": 1.0},
+        {"hash_id": 7, "price": 100, "gps": {"lat": 50.1, "lon": 14.4}}]}}"""
+    parsed = landing.parse_list_pages(_pages(spark, [(1, page)]))
+    outcome = landing.page_outcomes(parsed).first()
+    assert (outcome["pages_landed"], outcome["pages_failed"], outcome["expected_pages"]) == (1, 0, 1)
+    s = landing.summaries(parsed).withColumn("skipped", landing.skipped()).orderBy("position").collect()
+    assert [r["hash_id"] for r in s] == [1, None, 3, 4, None, 6, 7]
+    assert [r["latitude"] for r in s] == [None] * 6 + [50.1]
+    assert s[2]["is_new"] and s[2]["labels"] == [] and s[3]["labels"] == ["quiet"]
+    assert [r["skipped"] for r in s] == [False, False, False, False, True, True, False]
+
+
+def test_a_detail_with_an_odd_price_or_seller_is_kept(spark):
+    body = """{"name": {"value": "Flat"}, "text": "bare", "price_czk": {"value_raw": 20000.5, "name": "Rent"},
+        "items": [{"name": "Sklep", "value": true}, "odd"],
+        "_embedded": {"seller": {"user_id": "x7", "user_name": "Ann"}, "images": "none"}}"""
+    rows = [("sale", "r1", 5, dt.datetime(2026, 1, 1), body)]
+    details = spark.createDataFrame(
+        rows, "market string, run_id string, hash_id bigint, fetched_at timestamp_ntz, body string"
+    )
+    got = landing.decoded_details(landing.latest_details(details)).first()
+    assert (got["title"], got["description"], got["price_raw"], got["price_name"]) == ("Flat", None, 20000, "Rent")
+    assert (got["item_count"], got["seller_id"], got["seller_name"], got["photo_count"]) == (2, None, "Ann", 0)
