@@ -19,6 +19,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -230,70 +231,89 @@ def draw_settings(n: int = 10, seed: int = SEED, grid: dict = GRID) -> list[Boos
     return [BoostSettings(**dict(zip(keys, combos[i]))) for i in picks]
 
 
-def mae_log(predictions: DataFrame) -> float:
-    return predictions.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+def settled(df: DataFrame) -> DataFrame:
+    """The rows in an order and layout that depend on the listing ids alone.
 
+    Tree learners sample rows per partition, so a layout that followed the input
+    files would change the model.
+    """
+    return df.repartition("hash_id").sortWithinPartitions("hash_id")
 
-def sized(df: DataFrame, rows: int, rows_per_partition: int = 50_000) -> DataFrame:
-    """Repartition a training frame to a size-appropriate number of partitions.
 
-    Tree learners run one job per tree level, so tiny inputs train fastest in
-    one partition while large ones keep many.
-    """
-    return df.repartition(max(1, math.ceil(rows / rows_per_partition)))
+FIT_SCORES_DDL = (
+    "step_size double, max_depth int, subsample double, feature_fraction double, fold int, num_trees int, mae double"
+)
 
 
-def tune(train: DataFrame, m: Market, settings: list[BoostSettings], folds: int = 3, parallelism: int = 8):
+def tune(
+    train: DataFrame, m: Market, settings: list[BoostSettings], folds: int = 3, parallelism: int = 16,
+    known: list[tuple] = (), save: Callable[[list[tuple]], None] | None = None,
+) -> list[float]:
     """Cross-validated MAE (log space) of each setting; preprocessing refit per fold.
 
-    The fold preprocessings are computed once and cached; the settings x folds
-    fits run concurrently as independent Spark jobs.
+    Settings that differ only in their tree count share one fit per fold: a
+    boosted model's first n trees are the model of n trees. The fits run
+    concurrently, longest first. ``save`` receives each fit's scores (rows of
+    ``FIT_SCORES_DDL``) as it ends; fits whose scores are all in ``known`` are
+    not run again. Folds without rows are left out of the mean.
     """
+    counts: dict[tuple, set[int]] = {}
+    for s in settings:
+        counts.setdefault(_shape(s), set()).add(s.num_trees)
+    scores = {tuple(r[:6]): r[6] for r in known}
+    open_fits = [
+        (shape, k) for shape, trees in counts.items() for k in range(folds)
+        if any((*shape, k, n) not in scores for n in trees)
+    ]
     with_fold = train.withColumn("_fold", fold_of(folds=folds))
-    prepared = []
-    for k in range(folds):
+    prepared = {}
+    for k in {k for _, k in open_fits}:
         fit_part = with_fold.where(F.col("_fold") != k)
-        held = with_fold.where(F.col("_fold") == k)
         pre = fit_preprocessor(fit_part, m)
-        n_fit = fit_part.count()
-        a = sized(pre.transform(fit_part).select("label", FEATURES), n_fit).cache()
-        b = pre.transform(held).select("label", FEATURES).cache()
-        a.count()
-        b.count()
-        prepared.append((a, b))
+        parts = (settled(pre.transform(fit_part)), pre.transform(with_fold.where(F.col("_fold") == k)))
+        prepared[k] = [part.select("label", FEATURES).cache() for part in parts]
+        held_rows = prepared[k][1].count()
+        prepared[k].append(held_rows)
 
     def run(job):
-        i, k = job
-        a, b = prepared[k]
-        model = settings[i].estimator().fit(a)
-        return i, k, mae_log(model.transform(b))
-
-    jobs = [(i, k) for i in range(len(settings)) for k in range(folds)]
+        shape, k = job
+        fit_on, held, held_rows = prepared[k]
+        trees = sorted(counts[shape])
+        model = BoostSettings(trees[-1], *shape).estimator().fit(fit_on)
+        errors = model.evaluateEachIteration(held, "absolute") if held_rows else [math.nan] * trees[-1]
+        rows = [(*shape, k, n, float(errors[n - 1])) for n in trees]
+        if save:
+            save(rows)
+        return rows
+
+    open_fits.sort(key=lambda job: -max(counts[job[0]]))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, jobs))
-    for a, b in prepared:
-        a.unpersist()
-        b.unpersist()
-    scores = []
-    for i in range(len(settings)):
-        vals = [r[2] for r in results if r[0] == i and r[2] is not None]
-        scores.append(sum(vals) / len(vals) if vals else float("nan"))
-    return scores
+        for rows in pool.map(run, open_fits):
+            scores.update({r[:6]: r[6] for r in rows})
+    for fit_on, held, _ in prepared.values():
+        fit_on.unpersist()
+        held.unpersist()
+    return [_mean([scores[(*_shape(s), k, s.num_trees)] for k in range(folds)]) for s in settings]
+
+
+def _shape(s: BoostSettings) -> tuple:
+    return float(s.step_size), s.max_depth, float(s.subsample), float(s.feature_fraction)
+
+
+def _mean(values: list[float]) -> float:
+    there = [v for v in values if not math.isnan(v)]
+    return sum(there) / len(there) if there else math.nan
 
 
 def best_index(scores: list[float]) -> int:
-    best = 0
-    for i, s in enumerate(scores):
-        if s < scores[best]:
-            best = i
-    return best
+    """The lowest score's place, the first of equal ones; a missing score (NaN) never wins over a number."""
+    return min(range(len(scores)), key=lambda i: (math.isnan(scores[i]), scores[i], i))
 
 
 def fit_pipeline(train: DataFrame, m: Market, regressor) -> PipelineModel:
     """Preprocessor plus a fitted regressor, as one persistable pipeline."""
     pre = fit_preprocessor(train, m)
-    n = train.count()
-    vectors = sized(pre.transform(train), n).cache()
+    vectors = settled(pre.transform(train)).cache()
     try:
         model = regressor(vectors, pre) if callable(regressor) else regressor.fit(vectors)
     finally:

@@ -1,15 +1,17 @@
 """Model jobs: features, split, training, tuning, importances, scoring and valuation.
 
-Each market's trained models live in a model store under the shared workspace,
-keyed by the tables folder they were trained on. Training writes the feature
-table once (cutting lineage for the many fits that reuse it), then the
-baseline, the tuned model, the trials, the hold-out metrics, the feature
-importances and finally a completion marker. Scoring and valuation load the
-saved tuned model; they train it first when the store has none.
+Each market's trained models live in a store under the shared workspace, keyed
+by the tables folder and the version of the table they were trained on. Training
+saves the cross-validation score of each fit as it ends, so a stopped training
+goes on where it was; every training writes its own folder and marks it complete
+at the end. Scoring and valuation never train: they apply the newest complete
+model to the current table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +22,8 @@ from ..operators import analytics as an
 from ..operators import training as tr
 from ..operators.features import serving_cohort, serving_features, training_features
 from ..operators.valuation import locate_requests, request_confidence, request_features, score_listings
-from ..sources.tables import read_listings, read_table, table_exists
-from .workspace import dataset_key, work_dir
+from ..sources.tables import read_listings, read_table
+from .workspace import dataset_key, matching_files, new_run_dir, table_version, work_dir
 
 FEATURE_COLUMNS_OUT = ("hash_id", "label")
 
@@ -141,68 +143,73 @@ def approx_cohort_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_dir(spark: SparkSession, tables_dir: str, m: Market) -> str:
+    """The folder of all models trained on a market's table, with one folder per table version."""
     return f"{work_dir(spark)}/models/{dataset_key(tables_dir, m.table)}/{m.name}"
 
 
-def _complete(spark: SparkSession, store: str) -> bool:
-    return table_exists(spark, f"{store}/complete")
+def saved_run(spark: SparkSession, tables_dir: str, m: Market, version: str = "*") -> str | None:
+    """The newest complete training of a market, of one table version or of any; None without one."""
+    marks = matching_files(spark, f"{store_dir(spark, tables_dir, m)}/{version}/*/complete/_SUCCESS")
+    return marks[-1].removesuffix("/complete/_SUCCESS") if marks else None
 
 
-def load_model(spark: SparkSession, store: str, name: str = "tuned") -> PipelineModel | None:
-    """A saved model, or None when the store has none."""
-    path = f"{store}/{name}"
-    if not table_exists(spark, f"{path}/metadata"):
-        return None
-    return PipelineModel.load(path)
+def load_model(spark: SparkSession, tables_dir: str, m: Market) -> PipelineModel | None:
+    """The market's newest tuned model, or None when none was saved."""
+    run = saved_run(spark, tables_dir, m)
+    return PipelineModel.load(f"{run}/tuned") if run else None
 
 
-def train_market(spark: SparkSession, tables_dir: str, m: Market, parallelism: int = 8) -> str:
-    """Train, tune, evaluate and save a market's models; returns the store folder."""
-    store = store_dir(spark, tables_dir, m)
-    feats = market_features(spark, tables_dir, m)
-    feats.write.mode("overwrite").parquet(f"{store}/features")
-    feats = spark.read.parquet(f"{store}/features")
-    train, test = tr.split(feats)
+def train_market(
+    spark: SparkSession, tables_dir: str, m: Market, settings: list[tr.BoostSettings] | None = None
+) -> str:
+    """Train, tune, evaluate and save a market's models; returns the folder of this training."""
+    settings = settings or tr.draw_settings()
+    store = f"{store_dir(spark, tables_dir, m)}/{table_version(spark, tables_dir, m.table)}"
+    run, scores_dir = f"{store}/{uuid.uuid4().hex}", f"{store}/scores"
+    market_features(spark, tables_dir, m).write.parquet(f"{run}/features")
+    train, test = tr.split(spark.read.parquet(f"{run}/features"))
     train = train.cache()
     n_train = train.count()
     n_test = test.count()
 
-    baseline = tr.fit_pipeline(train, m, tr.fit_baseline)
-    settings = tr.draw_settings()
-    scores = tr.tune(train, m, settings, parallelism=parallelism)
+    def save(rows: list[tuple]) -> None:
+        scored = spark.createDataFrame(rows, tr.FIT_SCORES_DDL).coalesce(1)
+        scored.write.parquet(f"{scores_dir}/{uuid.uuid4().hex}")
+
+    done = [mark.removesuffix("/_SUCCESS") for mark in matching_files(spark, f"{scores_dir}/*/_SUCCESS")]
+    known = spark.read.schema(tr.FIT_SCORES_DDL).parquet(*done).collect() if done else []
+    scores = tr.tune(train, m, settings, known=known, save=save)
     best = tr.best_index(scores)
-    tuned = tr.fit_pipeline(train, m, settings[best].estimator())
+    fitted = {
+        "baseline": tr.fit_pipeline(train, m, tr.fit_baseline),
+        "tuned": tr.fit_pipeline(train, m, settings[best].estimator()),
+    }
     train.unpersist()
-
-    baseline.write().overwrite().save(f"{store}/baseline")
-    tuned.write().overwrite().save(f"{store}/tuned")
     trials = spark.createDataFrame(
         [(i + 1, s.num_trees, float(s.step_size), s.max_depth, float(s.subsample), float(s.feature_fraction),
           float(scores[i]), i == best) for i, s in enumerate(settings)],
         "trial int, num_trees int, step_size double, max_depth int, subsample double, "
         "feature_fraction double, cv_mae_log double, is_best boolean",
     )
-    trials.write.mode("overwrite").parquet(f"{store}/trials")
+    trials.write.parquet(f"{run}/trials")
 
     metrics = []
-    for name in ("baseline", "tuned"):
-        model = PipelineModel.load(f"{store}/{name}")
-        scored = model.transform(test).withColumn("_pred", fx.to_currency("prediction"))
+    for name, model in fitted.items():
+        model.save(f"{run}/{name}")
+        scored = PipelineModel.load(f"{run}/{name}").transform(test).withColumn("_pred", fx.to_currency("prediction"))
         metrics.append(tr.regression_metrics(scored, "target", "_pred").select(
             F.lit(name).alias("model"), "*", F.lit(n_train).cast("bigint").alias("n_train"),
             F.lit(n_test).cast("bigint").alias("n_test")))
-    metrics[0].unionByName(metrics[1]).write.mode("overwrite").parquet(f"{store}/metrics")
-    importance(spark, store).write.mode("overwrite").parquet(f"{store}/importance")
-    spark.createDataFrame([(m.name,)], "market string").write.mode("overwrite").parquet(f"{store}/complete")
-    return store
+    an.union_all(metrics).write.parquet(f"{run}/metrics")
+    importance(spark, run).write.parquet(f"{run}/importance")
+    spark.createDataFrame([(m.name,)], "market string").write.parquet(f"{run}/complete")
+    return run
 
 
 def ensure_trained(spark: SparkSession, tables_dir: str, m: Market) -> str:
-    """The market's model store, trained first if it is not complete."""
-    store = store_dir(spark, tables_dir, m)
-    if not _complete(spark, store):
-        train_market(spark, tables_dir, m)
-    return store
+    """The complete training of the market's current table, trained now if there is none."""
+    version = table_version(spark, tables_dir, m.table)
+    return saved_run(spark, tables_dir, m, version) or train_market(spark, tables_dir, m)
 
 
 def importance(spark: SparkSession, store: str, k: int = 20) -> DataFrame:
@@ -214,9 +221,7 @@ def importance(spark: SparkSession, store: str, k: int = 20) -> DataFrame:
     model = PipelineModel.load(f"{store}/tuned")
     names = tr.feature_names(PipelineModel(stages=model.stages[:-1]))
     gbt = model.stages[-1]
-    stage_dirs = [s for s in _list_dir(spark, f"{store}/tuned/stages")]
-    gbt_dir = [d for d in stage_dirs if "_GBTRegressor_" in d][0]
-    nodes = spark.read.parquet(f"{gbt_dir}/data")
+    nodes = spark.read.parquet(f"{store}/tuned/stages/*_GBTRegressor_*/data")
     splits = nodes.where(F.col("nodeData.split.featureIndex") >= 0).groupBy(
         F.col("nodeData.split.featureIndex").alias("index")
     ).agg(F.count(F.lit(1)).alias("splits"))
@@ -231,13 +236,6 @@ def importance(spark: SparkSession, store: str, k: int = 20) -> DataFrame:
                          F.col("splits").cast("bigint").alias("splits"), "gain")
 
 
-def _list_dir(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().toString() for s in fs.listStatus(hpath)]
-
-
 def train_sale_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out metrics of the sale baseline and tuned models (trained if needed)."""
     return spark.read.parquet(f"{ensure_trained(spark, tables_dir, SALE)}/metrics")
@@ -253,14 +251,21 @@ def tune_boosted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{ensure_trained(spark, tables_dir, SALE)}/trials")
 
 
+def _saved_importance(spark: SparkSession, tables_dir: str, m: Market) -> DataFrame:
+    run = saved_run(spark, tables_dir, m)
+    if run is None:
+        raise FileNotFoundError(f"no saved {m.name} model")
+    return spark.read.parquet(f"{run}/importance")
+
+
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 20 encoded features of the saved tuned sale model."""
-    return importance(spark, ensure_trained(spark, tables_dir, SALE))
+    """Top 20 encoded features of the saved tuned sale model; an error without one."""
+    return _saved_importance(spark, tables_dir, SALE)
 
 
 def rent_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 20 encoded features of the saved tuned rent model."""
-    return importance(spark, ensure_trained(spark, tables_dir, RENT))
+    """Top 20 encoded features of the saved tuned rent model; an error without one."""
+    return _saved_importance(spark, tables_dir, RENT)
 
 
 def preprocessor_description(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,18 +301,19 @@ def fit_boosted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scored_listings(spark: SparkSession, tables_dir: str, m: Market) -> DataFrame:
-    """Dashboard listings of a market scored by its saved model, kept in the store."""
-    store = ensure_trained(spark, tables_dir, m)
-    path = f"{store}/scored"
-    if not table_exists(spark, f"{path}/_SUCCESS"):
-        cohort = serving_cohort(_listings(spark, tables_dir, m), m)
-        feats = serving_features(cohort, m)
-        extra = cohort.select("hash_id", F.col("district").alias("district_raw"), "title",
-                              F.col("building_type").alias("building_type_raw"), F.col("floor").alias("floor_raw"),
-                              F.col("building_condition").alias("condition_raw"), "stored_lift",
-                              F.col("ownership_type" if m is SALE else "stored_furnished").alias("extra"))
-        scored = score_listings(feats, load_model(spark, store), m).join(extra, "hash_id")
-        scored.write.mode("overwrite").parquet(path)
+    """The market's current dashboard listings, scored by its newest saved model and written once.
+
+    Without a saved model the predictions are NULL.
+    """
+    path = new_run_dir(spark, "scored")
+    cohort = serving_cohort(_listings(spark, tables_dir, m), m)
+    feats = serving_features(cohort, m)
+    extra = cohort.select("hash_id", F.col("district").alias("district_raw"), "title",
+                          F.col("building_type").alias("building_type_raw"), F.col("floor").alias("floor_raw"),
+                          F.col("building_condition").alias("condition_raw"), "stored_lift",
+                          F.col("ownership_type" if m is SALE else "stored_furnished").alias("extra"))
+    scored = score_listings(feats, load_model(spark, tables_dir, m), m).join(extra, "hash_id")
+    scored.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -397,13 +403,13 @@ def valuation_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Value every hypothetical flat with its market's saved model."""
+    """Value every hypothetical flat with its market's saved model; a market without one is an error."""
     located = located_requests(spark, tables_dir)
     req = read_table(spark, tables_dir, "valuation_requests")
     base = req.join(located.select("request_id", "latitude", "longitude", "located_by"), "request_id")
     frames = []
     for m in MARKETS:
-        model = load_model(spark, ensure_trained(spark, tables_dir, m))
+        model = load_model(spark, tables_dir, m)
         if model is None:
             raise FileNotFoundError(f"no saved {m.name} model")
         feats = request_features(base.where(F.col("market") == m.name), m)

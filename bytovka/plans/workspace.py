@@ -38,3 +38,23 @@ def dataset_key(tables_dir: str, *names: str) -> str:
     """Stable short key of a tables folder, used to find models trained on it."""
     text = "|".join([tables_dir.rstrip("/"), *names])
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
+
+
+def _matches(spark: SparkSession, pattern: str) -> list:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return list(fs.globStatus(path) or [])
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, oldest first."""
+    found = [(f.getModificationTime(), f.getPath().toString()) for f in _matches(spark, pattern)]
+    return [path for _, path in sorted(found)]
+
+
+def table_version(spark: SparkSession, tables_dir: str, table: str) -> str:
+    """Short key of a table's present files: their names, sizes and times."""
+    root = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    files = [f for depth in ("", "/*", "/*/*") for f in _matches(spark, root + depth) if f.isFile()]
+    seen = sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files)
+    return hashlib.sha1(repr(seen).encode("utf-8")).hexdigest()[:16]
