@@ -98,7 +98,7 @@ def summaries(parsed: DataFrame) -> DataFrame:
         F.when(is_number, price.try_cast("bigint")).alias("price"),
         price_state.alias("price_state"),
         is_number.alias("price_is_number"),
-        (is_number & (price <= 1)).alias("price_is_token"),
+        (is_number & (price <= 1)).alias("price_is_placeholder"),
         _at("s", "$.gps.lat", "double").alias("latitude"),
         _at("s", "$.gps.lon", "double").alias("longitude"),
         F.coalesce(labels, F.array().cast("array<string>")).alias("labels"),
@@ -121,7 +121,7 @@ FLAT_SUMMARY_COLUMNS = (
 
 def skipped() -> Column:
     """A summary without a usable price: absent, or a number of at most 1."""
-    return (F.col("price_state") == "absent") | F.coalesce(F.col("price_is_token"), F.lit(False))
+    return (F.col("price_state") == "absent") | F.coalesce(F.col("price_is_placeholder"), F.lit(False))
 
 
 def latest_details(details: DataFrame, text: bool = True) -> DataFrame:
