@@ -146,17 +146,19 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _string_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every string around a hot anchor as a row."""
+    """Every string around a hot anchor as a row, with its place there."""
     for batch in batches:
         for at in range(0, len(batch), 500):
             rows = batch.iloc[at : at + 500]
             strings, whole = _strings(rows)
-            # A string that holds two anchors must not meet itself.
+            # A string that holds two anchors, or one anchor twice, must not meet itself.
             strings ^= mix(rows["anchor"].to_numpy().view(np.uint64))[:, None]
             for i, firsts in enumerate(rows["firsts"]):
                 place = np.flatnonzero(whole[i])
                 for first in firsts:
-                    yield pd.DataFrame({"string": strings[i, place].view(np.int64), "key": rows["key"].iat[i], "start": place + first})
+                    yield pd.DataFrame({
+                        "string": strings[i, place].view(np.int64), "place": place, "key": rows["key"].iat[i], "start": place + first,
+                    })
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -194,9 +196,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hot = shared.filter(F.col("n") > HOT).select("anchor")
     usual = around.join(hot, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     found = usual.mapInPandas(_compare, "key long, start long, end long")
-    rows = around.join(hot, "anchor").mapInPandas(_string_rows, "string long, key long, start long")
-    twice = rows.groupBy("string").count().filter("count > 1").select("string")
-    hot_found = rows.join(twice, "string").select("key", "start", (F.col("start") + LENGTH).alias("end"))
+    rows = around.join(hot, "anchor").mapInPandas(_string_rows, "string long, place int, key long, start long")
+    twice = rows.groupBy("string", "place").count().filter("count > 1").select("string", "place")
+    hot_found = rows.join(twice, ["string", "place"]).select("key", "start", (F.col("start") + LENGTH).alias("end"))
     spans_of = found.union(hot_found).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     keep_rest = F.pandas_udf(_keep_rest, "n_removed long, n_spans long, kept_bytes binary")
     cut = docs.withColumn("_key", key).join(sendable(saved(spans_of, "spans")).withColumnRenamed("key", "_key"), "_key", "left")

@@ -56,6 +56,16 @@ def test_hot_anchors_give_the_same(spark, monkeypatch):
     assert cut(spark, texts) == brute_force(texts)
 
 
+def test_unique_strings_between_close_copies_of_a_hot_line_stay(spark, monkeypatch):
+    monkeypatch.setattr(repeated_strings, "HOT", 3)
+    draw, texts = random.Random(5), []
+    for _ in range(5):
+        line = "".join(draw.choices("abcdef ", k=190))
+        own = ["".join(draw.choices("abcdef ", k=n)) for n in (160, 20, 160) * 12]
+        texts += [a + line + b + line + c for a, b, c in zip(own[::3], own[1::3], own[2::3], strict=True)]
+    assert cut(spark, texts) == brute_force(texts) == [(len(t), 0, 0, t.encode()) for t in texts]
+
+
 def test_empty_table(spark):
     assert cut(spark, []) == []
 
