@@ -117,8 +117,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the group of near copies that every document belongs to."""
-    return near_copy_groups(read_table(spark, tables_dir, "documents"))
+    """Find the group of near copies that every document belongs to, by 4-word shingles and a similarity of 85 percent."""
+    return near_copy_groups(read_table(spark, tables_dir, "documents"), width=4, percent=85)
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

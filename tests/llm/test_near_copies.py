@@ -13,13 +13,13 @@ from bytovka.llm.near_copies import near_copy_groups, signatures
 from bytovka.llm.shingles import shingle_set
 
 
-def shingles(text):
+def shingles(text, width=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def brute_force(rows):
-    sets, root = [shingles(t) for _, t in rows], list(range(len(rows)))
+def brute_force(rows, width, percent):
+    sets, root = [shingles(t, width) for _, t in rows], list(range(len(rows)))
 
     def find(i):
         while root[i] != i:
@@ -28,7 +28,7 @@ def brute_force(rows):
 
     for i, j in combinations(range(len(rows)), 2):
         both = len(sets[i] & sets[j])
-        if both and 100 * both >= 85 * len(sets[i] | sets[j]):
+        if both and 100 * both >= percent * len(sets[i] | sets[j]):
             root[find(i)] = find(j)
     least = {}
     for i, (key, _) in enumerate(rows):
@@ -62,12 +62,12 @@ def corpus(seed):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_groups_equal_all_pairs(spark, seed):
+@pytest.mark.parametrize(("seed", "width", "percent"), [(1, 4, 85), (2, 4, 85), (1, 5, 80)])
+def test_groups_equal_all_pairs(spark, seed, width, percent):
     rows = corpus(seed)
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, n int").repartition(5)
-    found = near_copy_groups(docs).collect()
-    assert sorted(map(tuple, found)) == brute_force(rows)
+    found = near_copy_groups(docs, width=width, percent=percent).collect()
+    assert sorted(map(tuple, found)) == brute_force(rows, width, percent)
 
 
 def test_empty_table(spark):

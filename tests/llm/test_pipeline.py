@@ -18,3 +18,9 @@ def test_stages_on_the_odd_tables_and_on_none(spark, odd_dir):
         if name != "token ids":
             assert docs.columns == columns
     assert seen == sorted(seen, reverse=True) and seen[-1] > seen[0] / 2
+
+
+def test_copies_with_a_fifth_of_their_words_added_are_one_document(spark):
+    words = [f"w{i}" for i in range(1200)]
+    docs = spark.createDataFrame([(1, " ".join(words[:1000])), (2, " ".join(words)), (3, "another text")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_copies(spark, docs, "").collect()) == [1, 3]
