@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ..plans.workspace import new_run_dir
-from .shingles import word_hashes
+from .shingles import FACTORS, word_hashes
 
 #: Hashed terms and latent dimensions.
 TERMS, LATENT = 1 << 14, 32
 #: Words in a passage that the space is fitted on.
 PASSAGE = 48
-#: Window sizes; an item is looked for with the largest one that it fills, or with the smallest.
+#: Window sizes; an item is looked for with the largest one that the least part of it fills, or with the smallest.
 WINDOWS = (12, 20, 33, 50)
 #: Texts are read in stretches of so many words, which overlap by more than a window.
 STRETCH = 8192
+#: Items of fewer words are only found unchanged; so many words of an item are compared first.
+SHORT = OPENING = 8
 
 
 def terms_of(text: str | None) -> np.ndarray:
@@ -101,33 +103,59 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def _exact(words: np.ndarray, items: list[tuple[int, np.ndarray]]) -> set[int]:
+    """Ids of the items whose words stand in a text without a change."""
+    found = set()
+    for width in {min(len(w), OPENING) for _, w in items}:
+        n = len(words) - width + 1
+        if n < 1:
+            continue
+        openings = sum(words[i : i + n].astype(np.uint64) * FACTORS[i] for i in range(width))
+        own = [(key, w) for key, w in items if min(len(w), OPENING) == width]
+        wanted = np.array([(w[:width].astype(np.uint64) * FACTORS[:width]).sum() for _, w in own])
+        for at in np.flatnonzero(np.isin(openings, wanted)).tolist():
+            for i in np.flatnonzero(wanted == openings[at]).tolist():
+                key, w = own[i]
+                if np.array_equal(words[at : at + len(w)], w):
+                    found.add(key)
+    return found
+
+
 def find_leaks(
     docs: DataFrame, items: list[Row], id_col: str = "doc_id", text_col: str = "text", near: float = 0.75, shared: float = 0.7
 ) -> DataFrame:
     """Benchmark ``items`` (item_id, text) found in ``docs``, as (``id_col``, item_id, share).
 
-    ``near`` is the least cosine between an item and a window of the text in the
-    latent space, ``shared`` the least part of the item's words that stand in
-    the text around that window in the same order; half of its last quarter has
-    to be among them. Items of under 8 words are too common to tell and are not
-    looked for. Null and empty texts hold nothing, and a text is listed once for
-    each item. The items are sent to every executor, so this is for benchmarks,
-    not for a second corpus.
+    An unchanged item is always found. For others, windows from all over the
+    item are looked for: ``near`` is the least cosine between one of them and a
+    window of the text in the latent space, ``shared`` the least part of the
+    item's words that stand in the text around that window in the same order;
+    half of its last quarter has to be among them. Items of under 8 words are
+    too common for that and only found unchanged. Null and empty texts hold
+    nothing, and a text is listed once for each item. The items are sent to
+    every executor, so this is for benchmarks, not for a second corpus.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    wanted = [(r["item_id"], w) for r in items if len(w := terms_of(r["text"])) >= 8]
+    short = [(r["item_id"], w) for r in items if 0 < len(w := word_hashes(r["text"])) < SHORT]
+    wanted = [(r["item_id"], w) for r in items if len(w := terms_of(r["text"])) >= SHORT]
     schema = f"`{id_col}` {id_type}, item_id long, share double"
-    if not wanted:
+    if not wanted and not short:
         return docs.sparkSession.createDataFrame([], schema)
 
     def reading(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "terms": [terms_of(t).tobytes() for t in batch["text"]]})
+            hashed = [word_hashes(t) for t in batch["text"]]
+            yield pd.DataFrame({
+                "id": batch["id"],
+                "terms": [(w % np.uint64(TERMS)).astype("<u2").tobytes() for w in hashed],
+                # Terms are too few to tell single words apart.
+                "short": [list(_exact(w, short)) for w in hashed],
+            })
 
     # Texts are split and hashed once.
     path = new_run_dir(docs.sparkSession, "leaks")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    texts.mapInPandas(reading, f"id {id_type}, terms binary").write.parquet(path)
+    texts.mapInPandas(reading, f"id {id_type}, terms binary, short array<long>").write.parquet(path)
     read = docs.sparkSession.read.parquet(path)
     space = latent_space(read)
 
@@ -136,28 +164,36 @@ def find_leaks(
 
     by_size = {}
     for size in WINDOWS:
-        own = [(i, w) for i, w in wanted if size == max([x for x in WINDOWS if x <= len(w)], default=WINDOWS[0])]
+        # A window that fits into the least part of an item also fits if the item's opening or end is missing.
+        own = [(i, w) for i, w in wanted if size == max([x for x in WINDOWS if x <= shared * len(w)], default=WINDOWS[0])]
         if own:
             holds = np.stack([np.isin(np.arange(TERMS), w) for _, w in own])
-            by_size[size] = (own, unit(np.stack([space[w[:size]].sum(0) for _, w in own])).T, holds)
+            parts = [(i, at) for i, (_, w) in enumerate(own) for at in (*range(0, len(w) - size, size // 2), max(0, len(w) - size))]
+            vectors = unit(np.stack([space[own[i][1][at : at + size]].sum(0) for i, at in parts])).T
+            by_size[size] = (own, np.array(parts), vectors, holds)
     sent = docs.sparkSession.sparkContext.broadcast((space, by_size))
 
-    def look(words: np.ndarray, found: dict) -> None:
+    def look(text: np.ndarray, begin: int, found: dict) -> None:
+        """Search one stretch; what is close is read in the whole text."""
         space, by_size = sent.value
+        words = text[begin : begin + STRETCH]
         sums = np.zeros((len(words) + 1, space.shape[1]), np.float32)
         np.cumsum(space[words], axis=0, out=sums[1:])
-        for size, (own, vectors, holds) in by_size.items():
+        for size, (own, parts, vectors, holds) in by_size.items():
             starts = np.append(np.arange(0, max(0, len(words) - size), size // 4), max(0, len(words) - size))
             close = unit(sums[np.minimum(starts + size, len(words))] - sums[starts]) @ vectors >= near
-            at, i = np.nonzero(close)
+            at, part = np.divmod(np.flatnonzero(close), close.shape[1])
+            i, offset = parts[part].T
             # Close in meaning is common; few of these windows also hold the item's words.
             places = np.minimum(starts[at][:, None] + np.arange(size), len(words) - 1)
             enough = holds[i[:, None], words[places]].mean(1) >= 0.75 * shared
-            for start, i in zip(starts[at[enough]].tolist(), i[enough].tolist(), strict=True):
+            # Where the item would begin in the text, if nothing before the window is changed.
+            firsts = begin + starts[at] - offset
+            for first, i in sorted(set(zip(firsts[enough].tolist(), i[enough].tolist(), strict=True))):
                 key, item = own[i]
                 if found.get(key) == 1:
                     continue
-                around = words[max(0, start - len(item) // 2) : start + len(item) + len(item) // 2 + 1]
+                around = text[max(0, first - len(item) // 2) : first + len(item) + len(item) // 2 + 1]
                 share = common_subsequence(item, around) / len(item)
                 end = item[-max(2, len(item) // 4) :]
                 if share >= shared and common_subsequence(end, around) >= 0.5 * len(end):
@@ -166,10 +202,11 @@ def find_leaks(
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, terms in zip(batch["id"], batch["terms"], strict=True):
-                words, found = np.frombuffer(terms, "<u2"), {}
+            for key, terms, exact in zip(batch["id"], batch["terms"], batch["short"], strict=True):
+                words = np.frombuffer(terms, "<u2")
+                found = dict.fromkeys([*exact, *_exact(words, wanted)], 1.0)
                 for at in range(0, len(words), STRETCH - 4 * WINDOWS[-1]):
-                    look(words[at : at + STRETCH], found)
+                    look(words, at, found)
                 rows.extend((key, item, share) for item, share in found.items())
             yield pd.DataFrame(rows, columns=[id_col, "item_id", "share"])
 

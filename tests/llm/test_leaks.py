@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import Row
 
-from bytovka.llm.leaks import common_subsequence, find_leaks
+from bytovka.llm.leaks import STRETCH, common_subsequence, find_leaks
 
 
 def test_copied_and_reworded_items_are_found_and_clean_texts_are_not(spark):
@@ -40,6 +40,23 @@ def test_copied_and_reworded_items_are_found_and_clean_texts_are_not(spark):
     assert find_leaks(docs.limit(0), bench).collect() == []
 
 
+def test_items_without_their_opening_across_stretches_and_short_ones(spark):
+    draw = random.Random(6)
+
+    def prose(n):
+        return [f"r{draw.randrange(4000)}" for _ in range(n)]
+
+    cut, long, short = prose(200), prose(900), ["Only", "three", "words"]
+    reworded = [w if i % 10 else "other" for i, w in enumerate(long)]
+    texts = [prose(300) + cut[50:] + prose(100), prose(STRETCH - 650) + reworded + prose(500), prose(40) + short, ["three", "only", "words"]]
+    texts += [prose(400) for _ in range(100)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    bench = [Row(item_id=i, text=" ".join(w)) for i, w in enumerate((cut, long, short, ["absent"]))]
+    found = {(r.doc_id, r.item_id): r.share for r in find_leaks(docs, bench).collect()}
+    assert found.keys() == {(0, 0), (1, 1), (2, 2)}
+    assert 0.75 <= found[0, 0] < 0.8 and 0.9 <= found[1, 1] < 0.95 and found[2, 2] == 1
+
+
 def test_common_subsequence():
     draw = np.random.default_rng(1)
     for _ in range(50):
