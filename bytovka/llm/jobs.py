@@ -130,5 +130,4 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the benchmark items that stand in documents, also reworded."""
-    items = read_table(spark, tables_dir, "benchmark").select("item_id", "text").collect()
-    return find_leaks(read_table(spark, tables_dir, "documents"), items)
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ WINDOWS = (12, 20, 33, 50)
 STRETCH = 8192
 #: Items of fewer words are only found unchanged; so many words of an item are compared first.
 SHORT = OPENING = 8
+#: Items searched for at a time.
+BLOCK = 1000
 
 
 def terms_of(text: str | None) -> np.ndarray:
@@ -121,8 +124,20 @@ def _exact(words: np.ndarray, items: list[tuple[int, np.ndarray]]) -> set[int]:
     return found
 
 
+def _blocks(items: DataFrame) -> Iterator[list[Row]]:
+    """The items in blocks of about ``BLOCK``; those of one id stay together."""
+    block: list[Row] = []
+    for row in items.select("item_id", "text").orderBy("item_id").toLocalIterator():
+        if len(block) >= BLOCK and row["item_id"] != block[-1]["item_id"]:
+            yield block
+            block = []
+        block.append(row)
+    if block:
+        yield block
+
+
 def find_leaks(
-    docs: DataFrame, items: list[Row], id_col: str = "doc_id", text_col: str = "text", near: float = 0.75, shared: float = 0.7
+    docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", near: float = 0.75, shared: float = 0.7
 ) -> DataFrame:
     """Benchmark ``items`` (item_id, text) found in ``docs``, as (``id_col``, item_id, share).
 
@@ -132,61 +147,78 @@ def find_leaks(
     item's words that stand in the text around that window in the same order;
     half of its last quarter has to be among them. Items of under 8 words are
     too common for that and only found unchanged. Null and empty texts hold
-    nothing, and a text is listed once for each item. The items are sent to
-    every executor, so this is for benchmarks, not for a second corpus.
+    nothing, and a text is listed once for each item. The items are searched in
+    blocks of fixed size, so memory doesn't grow with them; each block reads the
+    hashed texts once.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    short = [(r["item_id"], w) for r in items if 0 < len(w := word_hashes(r["text"])) < SHORT]
-    wanted = [(r["item_id"], w) for r in items if len(w := terms_of(r["text"])) >= SHORT]
     schema = f"`{id_col}` {id_type}, item_id long, share double"
-    if not wanted and not short:
-        return docs.sparkSession.createDataFrame([], schema)
+    folder = new_run_dir(docs.sparkSession, "leaks")
 
     def reading(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashed = [word_hashes(t) for t in batch["text"]]
-            yield pd.DataFrame({
-                "id": batch["id"],
-                "terms": [(w % np.uint64(TERMS)).astype("<u2").tobytes() for w in hashed],
-                # Terms are too few to tell single words apart.
-                "short": [list(_exact(w, short)) for w in hashed],
-            })
+            yield pd.DataFrame({"id": batch["id"], "terms": [terms_of(t).tobytes() for t in batch["text"]]})
 
     # Texts are split and hashed once.
-    path = new_run_dir(docs.sparkSession, "leaks")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    texts.mapInPandas(reading, f"id {id_type}, terms binary, short array<long>").write.parquet(path)
-    read = docs.sparkSession.read.parquet(path)
-    space = latent_space(read)
+    texts.mapInPandas(reading, f"id {id_type}, terms binary").write.parquet(f"{folder}/terms")
+    read = docs.sparkSession.read.parquet(f"{folder}/terms")
+    space = docs.sparkSession.sparkContext.broadcast(latent_space(read))
+    docs.sparkSession.createDataFrame([], schema).write.parquet(f"{folder}/found")
+    for block in _blocks(items):
+        # Terms are too few to tell single words apart, so short items are looked for in the texts.
+        short = [(r["item_id"], w) for r in block if 0 < len(w := word_hashes(r["text"])) < SHORT]
+        wanted = [(r["item_id"], w) for r in block if len(w := terms_of(r["text"])) >= SHORT]
+        if short:
+            texts.mapInPandas(_find_short(short, id_col), schema).write.mode("append").parquet(f"{folder}/found")
+        if wanted:
+            search = _find_block(wanted, space, id_col, near, shared)
+            read.mapInPandas(search, schema).write.mode("append").parquet(f"{folder}/found")
+    return docs.sparkSession.read.schema(schema).parquet(f"{folder}/found")
+
+
+def _find_short(items: list[tuple[int, np.ndarray]], id_col: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Search of texts for unchanged items."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(key, i, 1.0) for key, t in zip(batch["id"], batch["text"], strict=True) for i in _exact(word_hashes(t), items)]
+            yield pd.DataFrame(rows, columns=[id_col, "item_id", "share"])
+
+    return search
+
+
+def _find_block(
+    wanted: list[tuple[int, np.ndarray]], sent: Broadcast, id_col: str, near: float, shared: float
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Search of hashed texts for one block of items, in the latent space ``sent``."""
 
     def unit(x: np.ndarray) -> np.ndarray:
         return x / (np.linalg.norm(x, axis=1, keepdims=True) + 1e-9)
 
-    by_size = {}
+    space, by_size = sent.value, {}
     for size in WINDOWS:
         # A window that fits into the least part of an item also fits if the item's opening or end is missing.
         own = [(i, w) for i, w in wanted if size == max([x for x in WINDOWS if x <= shared * len(w)], default=WINDOWS[0])]
         if own:
-            holds = np.stack([np.isin(np.arange(TERMS), w) for _, w in own])
             parts = [(i, at) for i, (_, w) in enumerate(own) for at in (*range(0, len(w) - size, size // 2), max(0, len(w) - size))]
             vectors = unit(np.stack([space[own[i][1][at : at + size]].sum(0) for i, at in parts])).T
-            by_size[size] = (own, np.array(parts), vectors, holds)
-    sent = docs.sparkSession.sparkContext.broadcast((space, by_size))
+            by_size[size] = (own, np.array(parts), vectors)
 
-    def look(text: np.ndarray, begin: int, found: dict) -> None:
+    def look(text: np.ndarray, begin: int, found: dict, flags: dict[int, np.ndarray]) -> None:
         """Search one stretch; what is close is read in the whole text."""
-        space, by_size = sent.value
+        space = sent.value
         words = text[begin : begin + STRETCH]
         sums = np.zeros((len(words) + 1, space.shape[1]), np.float32)
         np.cumsum(space[words], axis=0, out=sums[1:])
-        for size, (own, parts, vectors, holds) in by_size.items():
+        for size, (own, parts, vectors) in by_size.items():
             starts = np.append(np.arange(0, max(0, len(words) - size), size // 4), max(0, len(words) - size))
             close = unit(sums[np.minimum(starts + size, len(words))] - sums[starts]) @ vectors >= near
             at, part = np.divmod(np.flatnonzero(close), close.shape[1])
             i, offset = parts[part].T
             # Close in meaning is common; few of these windows also hold the item's words.
             places = np.minimum(starts[at][:, None] + np.arange(size), len(words) - 1)
-            enough = holds[i[:, None], words[places]].mean(1) >= 0.75 * shared
+            enough = flags[size][i[:, None], words[places]].mean(1) >= 0.75 * shared
             # Where the item would begin in the text, if nothing before the window is changed.
             firsts = begin + starts[at] - offset
             for first, i in sorted(set(zip(firsts[enough].tolist(), i[enough].tolist(), strict=True))):
@@ -200,14 +232,19 @@ def find_leaks(
                     found[key] = max(share, found.get(key, 0.0))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Which terms each item holds; made here, since the items' own words are far smaller to send.
+        flags = {size: np.zeros((len(own), TERMS), bool) for size, (own, *_) in by_size.items()}
+        for size, (own, *_) in by_size.items():
+            for i, (_, w) in enumerate(own):
+                flags[size][i, w] = True
         for batch in batches:
             rows = []
-            for key, terms, exact in zip(batch["id"], batch["terms"], batch["short"], strict=True):
+            for key, terms in zip(batch["id"], batch["terms"], strict=True):
                 words = np.frombuffer(terms, "<u2")
-                found = dict.fromkeys([*exact, *_exact(words, wanted)], 1.0)
+                found = dict.fromkeys(_exact(words, wanted), 1.0)
                 for at in range(0, len(words), STRETCH - 4 * WINDOWS[-1]):
-                    look(words, at, found)
+                    look(words, at, found, flags)
                 rows.extend((key, item, share) for item, share in found.items())
             yield pd.DataFrame(rows, columns=[id_col, "item_id", "share"])
 
-    return read.mapInPandas(search, schema)
+    return search

@@ -5,8 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from pyspark.sql import Row
 
+from bytovka.llm import leaks
 from bytovka.llm.leaks import STRETCH, common_subsequence, find_leaks
 
 
@@ -33,14 +33,17 @@ def test_copied_and_reworded_items_are_found_and_clean_texts_are_not(spark):
     texts += [(900, None, 0), (901, "", 0), (902, "word " * 30_000 + " ".join(items[2]), 0), (903, "one", 0)]
     expected.add((902, 2))
     docs = spark.createDataFrame(texts, "doc_id long, text string, item_id int")
-    bench = [Row(item_id=i, text=" ".join(w)) for i, w in enumerate(items)] + [Row(item_id=8, text=None), Row(item_id=9, text="a b")]
+    bench = [(i, " ".join(w)) for i, w in enumerate(items)] + [(8, None), (9, "a b")]
+    bench = spark.createDataFrame(bench, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()}
     assert found <= expected and len(found) >= 0.95 * len(expected) and (902, 2) in found
-    assert find_leaks(docs, []).collect() == []
+    assert find_leaks(docs, bench.limit(0)).collect() == []
     assert find_leaks(docs.limit(0), bench).collect() == []
 
 
-def test_items_without_their_opening_across_stretches_and_short_ones(spark):
+def test_items_without_their_opening_across_stretches_and_short_ones(spark, monkeypatch):
+    # Two blocks of items.
+    monkeypatch.setattr(leaks, "BLOCK", 2)
     draw = random.Random(6)
 
     def prose(n):
@@ -51,7 +54,8 @@ def test_items_without_their_opening_across_stretches_and_short_ones(spark):
     texts = [prose(300) + cut[50:] + prose(100), prose(STRETCH - 650) + reworded + prose(500), prose(40) + short, ["three", "only", "words"]]
     texts += [prose(400) for _ in range(100)]
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
-    bench = [Row(item_id=i, text=" ".join(w)) for i, w in enumerate((cut, long, short, ["absent"]))]
+    bench = [(i, " ".join(w)) for i, w in enumerate((cut, long, short, ["absent"]))]
+    bench = spark.createDataFrame(bench, "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.share for r in find_leaks(docs, bench).collect()}
     assert found.keys() == {(0, 0), (1, 1), (2, 2)}
     assert 0.75 <= found[0, 0] < 0.8 and 0.9 <= found[1, 1] < 0.95 and found[2, 2] == 1
