@@ -38,7 +38,8 @@ def rotate_perspectives(
     different turns of one number follow each other by speaker and words. Turns
     without a number come first, a null text is an empty message, and turns
     without a speaker belong to one called ``unnamed``. A dialogue of system
-    turns only gives no row, as does an empty table. Other columns are left out.
+    turns only gives no row, as does an empty table. Turns without a dialogue id
+    form one dialogue of their own. Other columns are left out.
     """
     said = turns.select(
         F.col(dialogue).alias("_dialogue"),
@@ -50,8 +51,8 @@ def rotate_perspectives(
     # Dealt by dialogue and block of turns, so a dialogue with most of the rows is spread.
     in_block = Window.partitionBy("_dialogue", "block").orderBy("_order", "_speaker", "_text")
     placed = said.withColumn("block", block).withColumn("_row", F.row_number().over(in_block) - 1)
-    people = said.filter(F.col("_speaker") != NARRATOR).select("_dialogue", F.col("_speaker").alias("perspective"))
-    seen = placed.join(people.distinct(), "_dialogue")
+    people = said.filter(F.col("_speaker") != NARRATOR).select(F.col("_dialogue").alias("_of"), F.col("_speaker").alias("perspective"))
+    seen = placed.join(people.distinct(), F.col("_dialogue").eqNullSafe(F.col("_of")))
     own = F.col("_speaker") == F.col("perspective")
     parts = seen.groupBy("_dialogue", "perspective", "block", F.floor(F.col("_row") / PART_TURNS).alias("part")).agg(
         F.sort_array(

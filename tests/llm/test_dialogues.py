@@ -38,6 +38,11 @@ def test_long_dialogues_continue_in_parts(spark):
     assert all(r.n_turns <= PART_TURNS for r in parts)
 
 
+def test_turns_without_a_dialogue_id_form_one_dialogue(spark):
+    found = rotate(spark, [(None, 0, "ann", "Hi"), (None, 1, "bob", "Hello"), (1, 0, "ann", "Bye")])
+    assert [(r.conv_id, r.perspective, r.n_turns) for r in found] == [(None, "ann", 2), (None, "bob", 2), (1, "ann", 1)]
+
+
 def test_odd_turns(spark):
     rows = [(1, None, None, None), (1, 1, "a", "x"), (1, 1, "a", "x"), (2, 0, "system", "alone"), (3, 0, "a", "")]
     found = {(r.conv_id, r.perspective): r.n_turns for r in rotate(spark, rows)}
