@@ -151,7 +151,8 @@ def near_copy_groups(
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near_copies")
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Ids may be missing or shared by different texts, so a text is found again by both.
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("source"))
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
@@ -164,27 +165,28 @@ def near_copy_groups(
         seen: set[int] = set()
         for batch in batches:
             rows = []
-            for key, text in zip(batch["id"], batch["text"], strict=True):
+            for key, source, text in zip(batch["id"], batch["source"], batch["text"], strict=True):
                 tokens = shingle_set(text, width)
                 node = fingerprint(tokens)
                 # A set that this task has indexed needs no second entry.
                 new = len(tokens) > 0 and node not in seen
                 seen.add(node)
                 found, rare = signatures(tokens, cells.value, often, percent) if new else (None, None)
-                rows.append((key, node, len(tokens), rare, found.view(np.int64) if new else None))
-            yield pd.DataFrame(rows, columns=["id", "node", "n", "rare", "entries"]).astype({"rare": "Int32"})
+                rows.append((key, source, node, len(tokens), rare, found.view(np.int64) if new else None))
+            yield pd.DataFrame(rows, columns=["id", "source", "node", "n", "rare", "entries"]).astype({"rare": "Int32"})
 
-    indexed = saved(texts.mapInPandas(index, f"id {id_type}, node long, n int, rare int, entries array<long>"), "indexed")
+    schema = f"id {id_type}, source long, node long, n int, rare int, entries array<long>"
+    indexed = saved(texts.mapInPandas(index, schema), "indexed")
     entries = indexed.select("node", "n", "rare", F.explode("entries").alias("entry"))
     # Most entries have one node only and go.
     several = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     shared = saved(entries.join(several.select("entry"), "entry").distinct(), "shared")
 
     involved = shared.select("node").distinct()
-    first = indexed.join(involved, "node").groupBy("node").agg(F.min("id").alias("id"))
+    first = indexed.join(involved, "node").groupBy("node").agg(F.min("source").alias("source"))
     first = saved(first, "involved")
     few = F.broadcast(first) if first.count() <= SMALL_ROWS else first
-    bodies = saved(texts.join(few, "id").dropDuplicates(["node"]).select("node", "text"), "texts")
+    bodies = saved(texts.join(few, "source").dropDuplicates(["node"]).select("node", "text"), "texts")
 
     # An entry is led by the node that shares most of its own entries: the text that the others are copies of.
     # ``alone`` counts the rare tokens that no other text has, where all rare ones are indexed.
@@ -221,7 +223,7 @@ def near_copy_groups(
     links = stars.union(saved(_verified(pairs, bodies, width, percent), "links"))
 
     roots = connect(links, f"{folder}/components")
-    grouped = indexed.drop("entries").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = indexed.drop("entries", "source").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.filter("n > 0").groupBy("root").agg(F.min("id").alias("smallest"))
     return grouped.join(smallest, "root", "left").select(
         F.col("id").alias(id_col),

@@ -70,6 +70,14 @@ def test_groups_equal_all_pairs(spark, seed, width, percent):
     assert sorted(map(tuple, found)) == brute_force(rows, width, percent)
 
 
+def test_texts_that_share_an_id_or_have_none_keep_their_links(spark):
+    words = [[f"{i}w{j}" for j in range(100)] for i in range(21)]
+    rows = [(1, " ".join(w)) for w in words[:20]] + [(10 + i, " ".join([*w, "more"])) for i, w in enumerate(words)]
+    docs = spark.createDataFrame([*rows, (None, " ".join(words[20]))], "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in near_copy_groups(docs).collect()}
+    assert found == {(1, 1), *((10 + i, 1) for i in range(20)), (30, 30), (None, 30)}
+
+
 def test_empty_table(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
