@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bytovka.llm.jobs import LIKELY, VOCABULARY, labelled_documents
@@ -17,6 +17,12 @@ from bytovka.plans.workspace import new_run_dir
 from bytovka.sources.tables import read_table
 
 
+def identity() -> Column:
+    """A document's id; without one, a number from its text, larger than usual ids."""
+    of_text = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2) + F.lit(1 << 62)
+    return F.coalesce(F.col("doc_id").cast("long"), of_text)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learnt from all labelled ones, doesn't find toxic."""
     model = train_toxicity(labelled_documents(spark, sf_dir, "toxic"))
@@ -24,9 +30,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id; rows with one id are one document."""
-    first = near_copy_groups(docs, width=5, percent=80).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of each group of near copies, the document with the smallest id; rows with one id are one document.
+
+    Rows without an id are told apart by their texts, and stay if no copy has an id.
+    """
+    known = docs.withColumn("_id", identity())
+    first = near_copy_groups(known, "_id", width=5, percent=80).filter("_id = component_id").select("_id").distinct()
+    return known.join(first, "_id", "left_semi").dropDuplicates(["_id"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +48,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    items = read_table(spark, sf_dir, "benchmark")
-    return docs.join(find_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item; those without an id are told apart by their texts."""
+    known, items = docs.withColumn("_id", identity()), read_table(spark, sf_dir, "benchmark")
+    return known.join(find_leaks(known, items, "_id").select("_id").distinct(), "_id", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

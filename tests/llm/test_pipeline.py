@@ -24,3 +24,14 @@ def test_copies_with_a_fifth_of_their_words_added_are_one_document(spark):
     words = [f"w{i}" for i in range(1200)]
     docs = spark.createDataFrame([(1, " ".join(words[:1000])), (2, " ".join(words)), (3, "another text")], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_copies(spark, docs, "").collect()) == [1, 3]
+
+
+def test_documents_without_an_id_are_told_apart_by_their_texts(spark, tmp_path):
+    one, two, leak = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    docs = spark.createDataFrame([(None, one), (None, one), (None, two), (7, two), (None, leak), (8, "rest")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_copies(spark, docs, "").cache()
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, one), (7, two), (None, leak), (8, "rest")}
+    assert kept.count() == 4
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_leaked(spark, kept, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in clean} == {(None, one), (7, two), (8, "rest")}
