@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from ..plans.workspace import new_run_dir
 from ..sources.tables import read_table
+from .bitmap_search import rank_documents
 from .byte_network import score_quality, train_quality
 from .dialogues import rotate_perspectives
+from .fingerprints import fingerprint_groups
+from .hard_negatives import mine_negatives
 from .leaks import find_leaks
 from .line_quality import clean_lines
 from .near_copies import near_copy_groups
@@ -131,3 +134,23 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the benchmark items that stand in documents, also reworded."""
     return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the 20 documents that match the words of each benchmark item best."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def embedding_negatives(embeddings: DataFrame) -> DataFrame:
+    """Mine hard negatives for every fiftieth embedding (vec_id, embedding, label), with components in steps of 1/256.
+
+    Rows with a null or non-finite component take no part.
+    """
+    finite = embeddings.filter("forall(embedding, x -> x is not null and abs(x) < double('infinity'))")
+    scaled = finite.withColumn("embedding", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))))
+    return mine_negatives(scaled, "vec_id % 50 = 0", "vec_id", "embedding", "label")
+
+
+def fingerprint_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose fingerprints of 3-word shingles differ in up to three bits."""
+    return fingerprint_groups(read_table(spark, tables_dir, "documents"))
