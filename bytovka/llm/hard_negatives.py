@@ -9,7 +9,7 @@ that the first ones' scores set.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,18 +71,24 @@ class Residues:
         return score
 
 
-def _packed(rows: DataFrame, most: int = ROWS) -> DataFrame:
-    """Rows (id, label, vector) as matrices of ``most`` rows, in order of ids, with their largest squared length."""
+def _matrix(vectors: Collection, width: int) -> np.ndarray:
+    """Vectors as rows that end in zeros."""
+    full = np.zeros((len(vectors), width), "<i8")
+    for row, vector in zip(full, vectors, strict=True):
+        row[: len(vector)] = vector
+    return full
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """Rows (id, label, vector) as matrices of up to ``ROWS`` rows, in order of ids, with their largest squared length."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.sort_values("id", kind="stable")
-            for at in range(0, len(batch), most):
-                some = batch.iloc[at : at + most]
+            for at in range(0, len(batch), ROWS):
+                some = batch.iloc[at : at + ROWS]
                 width = max(map(len, some["vector"]))
-                vectors = np.zeros((len(some), width), "<i8")
-                for i, v in enumerate(some["vector"]):
-                    vectors[i, : len(v)] = v
+                vectors = _matrix(some["vector"], width)
                 yield pd.DataFrame({
                     "ids": [some["id"].to_numpy("<i8").tobytes()],
                     "labels": [some["label"].to_numpy("<i8").tobytes()],
@@ -218,10 +224,13 @@ def mine_negatives(
     if most["square"] >= 2.0**62:
         raise ValueError("scores need more than 62 bits")
     residues = Residues(int(most["square"]) + 1, max(1, most["width"]))
-    dealt = anchors.repartition(blocks, F.xxhash64("id")).sortWithinPartitions("id", "label", "vector")
-    _packed(dealt, ANCHORS).write.parquet(f"{folder}/anchors")
+    # One row for a block of anchors, so that one block at a time is on the driver.
+    dealt = anchors.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("part"))
+    dealt.agg(F.sort_array(F.collect_list(F.struct("id", "label", "vector"))).alias("rows")).write.parquet(f"{folder}/anchors")
     done = []
     for block in spark.read.parquet(f"{folder}/anchors").toLocalIterator():
+        ids, labels, own = zip(*block["rows"], strict=True)
+        some = (np.array(ids), np.array(labels), _matrix(own, residues.width))
         done.append(f"{folder}/found/{len(done)}")
-        _negatives_of(_unpacked(block, residues.width), packed, residues, (positives, negatives), (lowest, highest)).write.parquet(done[-1])
+        _negatives_of(some, packed, residues, (positives, negatives), (lowest, highest)).write.parquet(done[-1])
     return spark.read.schema(RESULT).parquet(*done)
