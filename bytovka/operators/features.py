@@ -69,11 +69,11 @@ def fill_coordinates(features: DataFrame) -> DataFrame:
     Falls back to the default point when no coordinate is known. The median is
     one row, joined back to every listing.
     """
-    med = [
-        exact_quantiles(features, c, [0.5], names=["median"]).select(F.col("median").alias(f"_med_{c}"))
-        for c in ("latitude", "longitude")
-    ]
-    fill = attach_row(med[0], med[1], how="full")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in ("latitude", "longitude")])
+    medians = exact_quantiles(features.select(F.explode(pairs).alias("p")).select("p.*"), "value", [0.5], ["column"], ["median"])
+    fill = medians.agg(*[
+        F.max(F.when(F.col("column") == c, F.col("median"))).alias(f"_med_{c}") for c in ("latitude", "longitude")
+    ])
     out = attach_row(features, fill)
     return out.select(
         *[c for c in features.columns if c not in ("latitude", "longitude")],

@@ -1,24 +1,26 @@
 """Exact and approximate quantiles per group, without gathering a group in one task.
 
-``exact_quantiles`` ranks values with a global range-partitioned sort instead of
-a per-group window or a per-group buffer of all values: the sort spreads even a
-group that holds a third of all rows over many tasks. Each task reports, per
-group, how many of its rows it holds and the id of its first one; a running sum
-over those small block counts gives every row its rank inside its group, and
-only the rows at the ranks a quantile needs are kept.
-
-For inputs where an approximation is acceptable ``approx_quantiles`` uses
-``percentile_approx``, whose sketch is bounded in size.
+``exact_quantiles`` selects by brackets. A sketch of bounded size gives two
+values around each quantile; the rows below them are counted, and only the
+distinct values between them, about a thousandth of the group, are put in order.
+``approx_quantiles`` returns the sketch's own answer.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .util import attach_row
+
+#: Ranks of the sketch are right to a share 1 / ACCURACY of the group; brackets leave MARGIN times that on each side.
+ACCURACY, MARGIN = 10_000, 5
+
 
 def _qname(p: float) -> str:
     return f"q_{round(p * 1e6)}"
@@ -42,52 +44,42 @@ def exact_quantiles(
     names = list(names) if names is not None else [_qname(p) for p in probs]
     v = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
-    # Global sort: range partitioning splits large groups across many tasks.
-    ordered = (
-        v.repartitionByRange(*by, "_v")
-        .sortWithinPartitions(*by, "_v")
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_id", F.monotonically_increasing_id())
-    )
-    # One small row per (task, group): rows held and the first row's id.
-    blocks = ordered.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
-    in_group = Window.partitionBy(*by) if by else Window.partitionBy()
-    running = in_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blocks = blocks.select(
-        "_pid",
-        *by,
-        "_first",
-        (F.sum("_c").over(running) - F.col("_c")).alias("_before"),
-        F.sum("_c").over(in_group).alias("n"),
+    edges = [min(1.0, max(0.0, p + side * MARGIN / ACCURACY)) for p in probs for side in (-1, 1)]
+    bounds = v.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", edges, ACCURACY).alias("_edges"))
+    if by:
+        keys = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in by]
+        bounded = v.join(bounds.withColumnsRenamed({c: f"_of_{c}" for c in by}), reduce(and_, keys))
+    else:
+        bounded = attach_row(v, bounds)
+    # A row counts for every quantile whose bracket it lies in (by its value) or below (without one).
+    # In a small group the margin can be less than one rank, so its brackets take in all values.
+    small, edge = F.col("n") <= ACCURACY, F.col("_edges")
+    places = F.array(*[
+        F.when(small | (F.col("_v") <= edge[2 * i + 1]),
+               F.struct(F.lit(i).alias("i"), F.when(small | (F.col("_v") >= edge[2 * i]), F.col("_v")).alias("v")))
+        for i in range(len(probs))
+    ])
+    counted = (
+        bounded.select(*by, "n", F.explode(places).alias("_p")).where(F.col("_p").isNotNull())
+        .groupBy(*by, "n", "_p.i", "_p.v").agg(F.count(F.lit(1)).alias("_c"))
     )
+    upwards = Window.partitionBy(*by, "i").orderBy(F.col("v").asc_nulls_first())
+    ranked = counted.withColumn("_upto", F.sum("_c").over(upwards)).where(F.col("v").isNotNull())
+
+    def at(i: int, rank: Column) -> Column:
+        return F.min(F.when((F.col("i") == i) & (F.col("_upto") > rank), F.col("v")))
 
-    # Positions each quantile needs, per group.
-    wanted = []
-    for p in probs:
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        wanted += [F.floor(pos), F.ceil(pos)]
-    b = blocks.select(*[F.col(c).alias(f"_b_{c}") for c in ["_pid", *by]], "_first", "_before", "n")
-    cond = [F.col("_pid") == F.col("_b__pid")] + [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in by]
-    ranked = ordered.join(b, on=cond).select(
-        *by, "n", "_v", (F.col("_before") + F.col("_id") - F.col("_first")).alias("_rank")
+    position = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    found = ranked.groupBy(*by, "n").agg(
+        *[at(i, F.floor(x)).alias(f"_low{i}") for i, x in enumerate(position)],
+        *[at(i, F.ceil(x)).alias(f"_high{i}") for i, x in enumerate(position)],
     )
-    needed = ranked.where(F.col("_rank").isin(*wanted) if wanted else F.lit(False))
-
-    aggs = [F.first("n").alias("n")]
-    for p, name in zip(probs, names):
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        lo = F.max(F.when(F.col("_rank") == F.floor(pos), F.col("_v")))
-        hi = F.max(F.when(F.col("_rank") == F.ceil(pos), F.col("_v")))
-        aggs += [lo.alias(f"{name}_lo"), hi.alias(f"{name}_hi")]
-    per_group = needed.groupBy(*by).agg(*aggs)
-    out = [*by, F.col("n").cast("bigint").alias("n")]
-    for p, name in zip(probs, names):
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        frac = pos - F.floor(pos)
-        out.append(
-            (F.col(f"{name}_lo") + frac * (F.col(f"{name}_hi") - F.col(f"{name}_lo"))).alias(name)
-        )
-    return per_group.select(*out).where(F.col("n").isNotNull())
+    between = [
+        F.when(F.col(f"_low{i}") == F.col(f"_high{i}"), F.col(f"_low{i}"))
+        .otherwise(F.col(f"_low{i}") + (x - F.floor(x)) * (F.col(f"_high{i}") - F.col(f"_low{i}")))
+        for i, x in enumerate(position)
+    ]
+    return found.select(*by, "n", *[x.alias(name) for x, name in zip(between, names, strict=True)])
 
 
 def approx_quantiles(

@@ -19,20 +19,19 @@ from __future__ import annotations
 import itertools
 import math
 import random
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..markets import FLAG_FEATURES, NUMERIC_FEATURES, Market
+from .boosting import BoostSettings, Encoding, fit_trees, predict, validation_errors
 from .quantiles import exact_quantiles
+from .util import attach_row
 
 SEED = 42
 HOLDOUT_FRACTION = 0.2
@@ -196,23 +195,6 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-@dataclass(frozen=True)
-class BoostSettings:
-    num_trees: int = 100
-    step_size: float = 0.1
-    max_depth: int = 5
-    subsample: float = 1.0
-    feature_fraction: float = 1.0
-
-    def estimator(self) -> GBTRegressor:
-        strategy = "all" if self.feature_fraction >= 1.0 else str(self.feature_fraction)
-        return GBTRegressor(
-            featuresCol=FEATURES, labelCol="label", lossType="absolute", seed=SEED,
-            maxIter=self.num_trees, stepSize=self.step_size, maxDepth=self.max_depth,
-            subsamplingRate=self.subsample, featureSubsetStrategy=strategy,
-        )
-
-
 # The search space: 4 x 4 x 4 x 2 x 2 = 256 settings.
 GRID = {
     "num_trees": (100, 200, 300, 500),
@@ -231,73 +213,27 @@ def draw_settings(n: int = 10, seed: int = SEED, grid: dict = GRID) -> list[Boos
     return [BoostSettings(**dict(zip(keys, combos[i]))) for i in picks]
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """The rows in an order and layout that depend on the listing ids alone.
+def tune(train: DataFrame, m: Market, settings: list[BoostSettings], folds: int = 3) -> list[float]:
+    """Cross-validated MAE (log space) of each setting; preprocessing refit per fold.
 
-    Tree learners sample rows per partition, so a layout that followed the input
-    files would change the model.
+    All fits run in one Spark job. Settings that differ only in their tree count
+    share one fit per fold: a boosted model's first n trees are the model of n
+    trees. Folds without rows are left out of the mean.
     """
-    return df.repartition("hash_id").sortWithinPartitions("hash_id")
-
+    shapes = sorted({replace(s, num_trees=0) for s in settings}, key=astuple)
+    longest = [max(s.num_trees for s in settings if replace(s, num_trees=0) == shape) for shape in shapes]
+    with_fold, encoded = train.withColumn("_fold", fold_of(folds=folds)), []
+    for k in range(folds):
+        pre = fit_preprocessor(with_fold.where(F.col("_fold") != k), m)
+        encoded.append((pre.transform(with_fold).withColumn("held", F.col("_fold") == k), encoding(pre)))
+    fits = [replace(shape, num_trees=n) for shape, n in zip(shapes, longest, strict=True)]
+    errors = validation_errors(encoded, fits, train.count(), SEED)
 
-FIT_SCORES_DDL = (
-    "step_size double, max_depth int, subsample double, feature_fraction double, fold int, num_trees int, mae double"
-)
+    def score(s: BoostSettings, k: int) -> float:
+        total, held = errors.get((shapes.index(replace(s, num_trees=0)), k), (None, 0))
+        return float(total[s.num_trees - 1]) / held if held else math.nan
 
-
-def tune(
-    train: DataFrame, m: Market, settings: list[BoostSettings], folds: int = 3, parallelism: int = 16,
-    known: list[tuple] = (), save: Callable[[list[tuple]], None] | None = None,
-) -> list[float]:
-    """Cross-validated MAE (log space) of each setting; preprocessing refit per fold.
-
-    Settings that differ only in their tree count share one fit per fold: a
-    boosted model's first n trees are the model of n trees. The fits run
-    concurrently, longest first. ``save`` receives each fit's scores (rows of
-    ``FIT_SCORES_DDL``) as it ends; fits whose scores are all in ``known`` are
-    not run again. Folds without rows are left out of the mean.
-    """
-    counts: dict[tuple, set[int]] = {}
-    for s in settings:
-        counts.setdefault(_shape(s), set()).add(s.num_trees)
-    scores = {tuple(r[:6]): r[6] for r in known}
-    open_fits = [
-        (shape, k) for shape, trees in counts.items() for k in range(folds)
-        if any((*shape, k, n) not in scores for n in trees)
-    ]
-    with_fold = train.withColumn("_fold", fold_of(folds=folds))
-    prepared = {}
-    for k in {k for _, k in open_fits}:
-        fit_part = with_fold.where(F.col("_fold") != k)
-        pre = fit_preprocessor(fit_part, m)
-        parts = (settled(pre.transform(fit_part)), pre.transform(with_fold.where(F.col("_fold") == k)))
-        prepared[k] = [part.select("label", FEATURES).cache() for part in parts]
-        held_rows = prepared[k][1].count()
-        prepared[k].append(held_rows)
-
-    def run(job):
-        shape, k = job
-        fit_on, held, held_rows = prepared[k]
-        trees = sorted(counts[shape])
-        model = BoostSettings(trees[-1], *shape).estimator().fit(fit_on)
-        errors = model.evaluateEachIteration(held, "absolute") if held_rows else [math.nan] * trees[-1]
-        rows = [(*shape, k, n, float(errors[n - 1])) for n in trees]
-        if save:
-            save(rows)
-        return rows
-
-    open_fits.sort(key=lambda job: -max(counts[job[0]]))
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for rows in pool.map(run, open_fits):
-            scores.update({r[:6]: r[6] for r in rows})
-    for fit_on, held, _ in prepared.values():
-        fit_on.unpersist()
-        held.unpersist()
-    return [_mean([scores[(*_shape(s), k, s.num_trees)] for k in range(folds)]) for s in settings]
-
-
-def _shape(s: BoostSettings) -> tuple:
-    return float(s.step_size), s.max_depth, float(s.subsample), float(s.feature_fraction)
+    return [_mean([score(s, k) for k in range(folds)]) for s in settings]
 
 
 def _mean(values: list[float]) -> float:
@@ -310,20 +246,50 @@ def best_index(scores: list[float]) -> int:
     return min(range(len(scores)), key=lambda i: (math.isnan(scores[i]), scores[i], i))
 
 
-def fit_pipeline(train: DataFrame, m: Market, regressor) -> PipelineModel:
-    """Preprocessor plus a fitted regressor, as one persistable pipeline."""
-    pre = fit_preprocessor(train, m)
-    vectors = settled(pre.transform(train)).cache()
-    try:
-        model = regressor(vectors, pre) if callable(regressor) else regressor.fit(vectors)
-    finally:
-        vectors.unpersist()
-    return PipelineModel(stages=[*pre.stages, model])
+def encoding(pre: PipelineModel) -> Encoding:
+    """The preprocessed columns that the boosted trees read, in the order of ``feature_names``."""
+    return Encoding(
+        tuple(map(_num, NUMERIC_FEATURES)), tuple((_idx(c), len(labels)) for c, labels in category_labels(pre)), FLAG_FEATURES
+    )
+
+
+@dataclass
+class BoostedModel:
+    """A fitted preprocessor and the trees grown on its output."""
+
+    pre: PipelineModel
+    trees: DataFrame
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Adds ``prediction`` (log space) to rows that carry the feature columns."""
+        return predict(self.pre.transform(df), self.trees, encoding(self.pre))
+
+    def save(self, path: str) -> None:
+        self.pre.save(f"{path}/preprocessor")
+        self.trees.write.parquet(f"{path}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostedModel:
+        return cls(PipelineModel.load(f"{path}/preprocessor"), spark.read.parquet(f"{path}/trees"))
+
+
+def fit_boosted(train: DataFrame, pre: PipelineModel, settings: BoostSettings) -> BoostedModel:
+    """Boosted trees on all training rows."""
+    return BoostedModel(pre, fit_trees(pre.transform(train), encoding(pre), settings, train.count(), SEED))
+
+
+def fit_linear(train: DataFrame, pre: PipelineModel) -> PipelineModel:
+    """The least-squares baseline and its preprocessor, as one persistable pipeline."""
+    return PipelineModel(stages=[*pre.stages, fit_baseline(pre.transform(train), pre)])
 
 
-def predict_log(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Adds ``prediction`` (log space) to rows that carry the feature columns."""
-    return model.transform(df)
+def split_counts(model: BoostedModel) -> DataFrame:
+    """How many nodes of all trees split on each encoded feature, and its share of the total gain."""
+    names = model.trees.sparkSession.createDataFrame(list(enumerate(feature_names(model.pre))), "index int, feature string")
+    nodes = model.trees.select(F.explode(F.arrays_zip("feature", "gain")).alias("n")).where("n.feature >= 0")
+    used = nodes.groupBy(F.col("n.feature").alias("index")).agg(F.count(F.lit(1)).alias("splits"), F.sum("n.gain").alias("_gain"))
+    total = used.agg(F.sum("_gain").alias("_total"))
+    return attach_row(names.join(used, "index"), total).select("feature", "splits", (F.col("_gain") / F.col("_total")).alias("gain"))
 
 
 def regression_metrics(scored: DataFrame, actual: str, predicted: str) -> DataFrame:

@@ -10,8 +10,7 @@ def attach_row(df: DataFrame, one_row: DataFrame, how: str = "left") -> DataFram
     """Attach the columns of a global aggregate (at most one row) to every row.
 
     The aggregate is broadcast: a global aggregate has one row whatever the
-    input size, so the broadcast is bounded. The join is an equi-join on a
-    constant key, so each row meets that single row and nothing else.
+    input size, so the broadcast is bounded, and each row meets that single row.
     """
     left = df.withColumn("_one", F.lit(1))
     right = one_row.withColumn("_one", F.lit(1))

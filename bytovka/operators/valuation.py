@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import features as fx
 from ..markets import DEFAULT_POINT, Market
+from .training import BoostedModel
 
 
-def score_listings(features: DataFrame, model: PipelineModel | None, m: Market) -> DataFrame:
+def score_listings(features: DataFrame, model: BoostedModel | None, m: Market) -> DataFrame:
     """Adds ``predicted``, ``market_delta_raw`` and the ``market_delta`` label.
 
     Without a model the three columns are NULL.

@@ -1,16 +1,15 @@
 """Model jobs: features, split, training, tuning, importances, scoring and valuation.
 
 Each market's trained models live in a store under the shared workspace, keyed
-by the tables folder and the version of the table they were trained on. Training
-saves the cross-validation score of each fit as it ends, so a stopped training
-goes on where it was; every training writes its own folder and marks it complete
-at the end. Scoring and valuation never train: they apply the newest complete
-model to the current table.
+by the tables folder and the version of the table they were trained on. Every
+training writes its own folder and marks it complete at the end. Scoring and
+valuation never train: they apply the newest complete model to the current table.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,7 +53,7 @@ def rent_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training or hold-out assignment of each training-cohort listing."""
     return an.union_all(
-        market_features(spark, tables_dir, m).select(
+        market_features(spark, tables_dir, m, impute=False).select(
             F.lit(m.name).alias("market"), "hash_id", tr.holdout_flag().alias("is_test")
         )
         for m in MARKETS
@@ -153,10 +152,10 @@ def saved_run(spark: SparkSession, tables_dir: str, m: Market, version: str = "*
     return marks[-1].removesuffix("/complete/_SUCCESS") if marks else None
 
 
-def load_model(spark: SparkSession, tables_dir: str, m: Market) -> PipelineModel | None:
+def load_model(spark: SparkSession, tables_dir: str, m: Market) -> tr.BoostedModel | None:
     """The market's newest tuned model, or None when none was saved."""
     run = saved_run(spark, tables_dir, m)
-    return PipelineModel.load(f"{run}/tuned") if run else None
+    return tr.BoostedModel.load(spark, f"{run}/tuned") if run else None
 
 
 def train_market(
@@ -164,27 +163,15 @@ def train_market(
 ) -> str:
     """Train, tune, evaluate and save a market's models; returns the folder of this training."""
     settings = settings or tr.draw_settings()
-    store = f"{store_dir(spark, tables_dir, m)}/{table_version(spark, tables_dir, m.table)}"
-    run, scores_dir = f"{store}/{uuid.uuid4().hex}", f"{store}/scores"
+    run = f"{store_dir(spark, tables_dir, m)}/{table_version(spark, tables_dir, m.table)}/{uuid.uuid4().hex}"
     market_features(spark, tables_dir, m).write.parquet(f"{run}/features")
     train, test = tr.split(spark.read.parquet(f"{run}/features"))
-    train = train.cache()
-    n_train = train.count()
-    n_test = test.count()
-
-    def save(rows: list[tuple]) -> None:
-        scored = spark.createDataFrame(rows, tr.FIT_SCORES_DDL).coalesce(1)
-        scored.write.parquet(f"{scores_dir}/{uuid.uuid4().hex}")
-
-    done = [mark.removesuffix("/_SUCCESS") for mark in matching_files(spark, f"{scores_dir}/*/_SUCCESS")]
-    known = spark.read.schema(tr.FIT_SCORES_DDL).parquet(*done).collect() if done else []
-    scores = tr.tune(train, m, settings, known=known, save=save)
+    n_train, n_test = train.count(), test.count()
+    scores = tr.tune(train, m, settings)
     best = tr.best_index(scores)
-    fitted = {
-        "baseline": tr.fit_pipeline(train, m, tr.fit_baseline),
-        "tuned": tr.fit_pipeline(train, m, settings[best].estimator()),
-    }
-    train.unpersist()
+    pre = tr.fit_preprocessor(train, m)
+    tr.fit_linear(train, pre).save(f"{run}/baseline")
+    tr.fit_boosted(train, pre, settings[best]).save(f"{run}/tuned")
     trials = spark.createDataFrame(
         [(i + 1, s.num_trees, float(s.step_size), s.max_depth, float(s.subsample), float(s.feature_fraction),
           float(scores[i]), i == best) for i, s in enumerate(settings)],
@@ -194,9 +181,8 @@ def train_market(
     trials.write.parquet(f"{run}/trials")
 
     metrics = []
-    for name, model in fitted.items():
-        model.save(f"{run}/{name}")
-        scored = PipelineModel.load(f"{run}/{name}").transform(test).withColumn("_pred", fx.to_currency("prediction"))
+    for name, model in (("baseline", PipelineModel.load(f"{run}/baseline")), ("tuned", tr.BoostedModel.load(spark, f"{run}/tuned"))):
+        scored = model.transform(test).withColumn("_pred", fx.to_currency("prediction"))
         metrics.append(tr.regression_metrics(scored, "target", "_pred").select(
             F.lit(name).alias("model"), "*", F.lit(n_train).cast("bigint").alias("n_train"),
             F.lit(n_test).cast("bigint").alias("n_test")))
@@ -212,28 +198,11 @@ def ensure_trained(spark: SparkSession, tables_dir: str, m: Market) -> str:
     return saved_run(spark, tables_dir, m, version) or train_market(spark, tables_dir, m)
 
 
-def importance(spark: SparkSession, store: str, k: int = 20) -> DataFrame:
-    """Top-k encoded features of the saved tuned model by split count, with gain share.
-
-    Split counts come from the saved model's node table (one row per tree node),
-    aggregated by Spark; gains are the model's normalised importances.
-    """
-    model = PipelineModel.load(f"{store}/tuned")
-    names = tr.feature_names(PipelineModel(stages=model.stages[:-1]))
-    gbt = model.stages[-1]
-    nodes = spark.read.parquet(f"{store}/tuned/stages/*_GBTRegressor_*/data")
-    splits = nodes.where(F.col("nodeData.split.featureIndex") >= 0).groupBy(
-        F.col("nodeData.split.featureIndex").alias("index")
-    ).agg(F.count(F.lit(1)).alias("splits"))
-    gains = gbt.featureImportances.toArray().tolist()
-    catalog = spark.createDataFrame(
-        [(i, n, float(gains[i]) if i < len(gains) else 0.0) for i, n in enumerate(names)],
-        "index int, feature string, gain double",
-    )
-    ranked = catalog.join(splits, "index").orderBy(F.col("splits").desc(), F.col("feature").asc()).limit(k)
-    w = Window.orderBy(F.col("splits").desc(), F.col("feature").asc())
-    return ranked.select(F.row_number().over(w).alias("rank"), "feature",
-                         F.col("splits").cast("bigint").alias("splits"), "gain")
+def importance(spark: SparkSession, run: str, k: int = 20) -> DataFrame:
+    """Top-k encoded features of a saved tuned model by split count, with their share of the total gain."""
+    order = [F.col("splits").desc(), F.col("feature").asc()]
+    top = tr.split_counts(tr.BoostedModel.load(spark, f"{run}/tuned")).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "feature", "splits", "gain")
 
 
 def train_sale_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,23 +247,23 @@ def preprocessor_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "market string, kind string, column_name string, value string")
 
 
-def _holdout_predictions(spark: SparkSession, tables_dir: str, regressor) -> DataFrame:
-    feats = market_features(spark, tables_dir, SALE)
-    train, test = tr.split(feats)
-    model = tr.fit_pipeline(train, SALE, regressor)
-    return model.transform(test).select(
+def _holdout_predictions(spark: SparkSession, tables_dir: str, fit) -> DataFrame:
+    features = new_run_dir(spark, "features")
+    market_features(spark, tables_dir, SALE).write.parquet(features)
+    train, test = tr.split(spark.read.parquet(features))
+    return fit(train, tr.fit_preprocessor(train, SALE)).transform(test).select(
         "hash_id", F.col("target").alias("price"), fx.to_currency("prediction").alias("predicted_price")
     )
 
 
 def baseline_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares predictions of the sale hold-out listings."""
-    return _holdout_predictions(spark, tables_dir, tr.fit_baseline)
+    return _holdout_predictions(spark, tables_dir, tr.fit_linear)
 
 
 def fit_boosted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted-tree predictions (100 trees, step 0.1, depth 5) of the sale hold-out listings."""
-    return _holdout_predictions(spark, tables_dir, tr.BoostSettings().estimator())
+    return _holdout_predictions(spark, tables_dir, partial(tr.fit_boosted, settings=tr.BoostSettings()))
 
 
 # ---------------------------------------------------------------- scoring

@@ -50,6 +50,11 @@ def parse_list_pages(pages: DataFrame, area_text: bool = False) -> DataFrame:
     ).withColumn("usable", usable("doc"))
 
 
+def result_size() -> Column:
+    """Number of listings that a parsed page says its search has."""
+    return _at("doc.result_size", "$", "bigint")
+
+
 def page_outcomes(parsed: DataFrame) -> DataFrame:
     """Per run: usable and failed pages, and the expected page count.
 
@@ -57,7 +62,7 @@ def page_outcomes(parsed: DataFrame) -> DataFrame:
     usable page.
     """
     first = F.min_by(
-        _at("doc.result_size", "$", "bigint"),
+        result_size(),
         F.when(F.col("usable"), F.struct("fetched_at", "page")),
     )
     return parsed.groupBy("market", "run_id").agg(

@@ -116,7 +116,7 @@ def test_confidence_examples(spark):
 def test_baseline_residuals_sum_to_zero_and_reload_predicts_the_same(spark, tables_dir, tmp_path):
     feats = models.market_features(spark, tables_dir, SALE)
     train, test = tr.split(feats)
-    model = tr.fit_pipeline(train, SALE, tr.fit_baseline)
+    model = tr.fit_linear(train, tr.fit_preprocessor(train, SALE))
     mean_resid = model.transform(train).agg(F.avg(F.col("label") - F.col("prediction"))).first()[0]
     assert abs(mean_resid) < 1e-6
     path = str(tmp_path / "baseline")
@@ -146,7 +146,7 @@ def test_baseline_predictions_equal_numpy_least_squares(spark, tables_dir):
 def test_unseen_categories_still_score(spark, tables_dir):
     feats = models.market_features(spark, tables_dir, SALE)
     train, _ = tr.split(feats)
-    model = tr.fit_pipeline(train, SALE, tr.fit_baseline)
+    model = tr.fit_linear(train, tr.fit_preprocessor(train, SALE))
     odd = train.limit(1).withColumn("neighborhood", F.lit("Nowhere at all")).withColumn("district", F.lit("Praha 99"))
     assert model.transform(odd).select("prediction").first()[0] is not None
 

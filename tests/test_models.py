@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from bytovka.markets import SALE
@@ -42,13 +41,13 @@ def test_training_scoring_and_a_changed_table(spark, tables_dir, tmp_path, monke
     assert [r["splits"] for r in ranked] == sorted((r["splits"] for r in ranked), reverse=True)
     assert 0 < len(ranked) <= 20 and all(0 <= r["gain"] <= 1 for r in ranked)
 
-    # A second training of the same table takes up the saved fit scores and runs no fit of the search again.
+    # A second training of the same table gives the same models in a folder of its own.
     first = models.saved_run(spark, folder, SALE)
-    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", None)
     second = models.train_market(spark, folder, SALE)
     assert second != first and models.saved_run(spark, folder, SALE) == second
-    assert spark.read.parquet(f"{second}/trials").orderBy("trial").collect() == trials
-    monkeypatch.undo()
+    for table in ("trials", "metrics", "importance", "tuned/trees"):
+        one, other = (spark.read.parquet(f"{run}/{table}").collect() for run in (first, second))
+        assert sorted(map(str, one)) == sorted(map(str, other))
 
     # The table is replaced: its own listings are scored by the saved model, and training sees a new version.
     renamed = flats.limit(40).withColumn("hash_id", F.col("hash_id") + 10**12)
