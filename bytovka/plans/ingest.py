@@ -76,6 +76,21 @@ def decode_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.decoded_details(landing.latest_details(_details(spark, tables_dir, None)))
 
 
+def payloads_of_changed_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and details of fetches in which the portal changed some fields' types; only such a field is lost."""
+    pages = landing.parse_list_pages(read_table(spark, tables_dir, "drift_list_pages"))
+    listed = landing.summaries(pages).select(
+        F.lit("list").alias("source"), "market", "run_id", "fetched_at", "page", "position", "hash_id",
+        F.col("name").alias("title"), "price", "latitude", "longitude", "labels", "is_new",
+    )
+    details = landing.decoded_details(landing.latest_details(read_table(spark, tables_dir, "drift_detail_pages"), text=False))
+    decoded = details.select(
+        F.lit("detail").alias("source"), "market", "run_id", "fetched_at", "hash_id", "title",
+        F.col("price_raw").alias("price"), "seller_id", "item_count", "photo_count",
+    )
+    return listed.unionByName(decoded, allowMissingColumns=True)
+
+
 def _saved(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all(
         classify_market(spark, tables_dir, m, detail_text=False).classified.where(F.col("status") == "saved")

@@ -16,15 +16,44 @@ from ..schemas import CORRUPT_FIELD, DETAIL_BODY_DDL, LIST_PAGE_AREA_TEXT_DDL, L
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
 
 
+#: Types that a variant gives to JSON numbers, and text that holds just a decimal number.
+NUMBER_TYPES, NUMBER_TEXT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$", r"^[-+]?[0-9]+(\.[0-9]+)?$"
+
+
 def parse_body(body: str | Column, ddl: str) -> Column:
     return F.from_json(body if isinstance(body, Column) else F.col(body), ddl, _JSON_OPTIONS)
 
 
 def _at(value: str | Column, path: str, kind: str) -> Column:
-    """The value at a path of a variant, or NULL where it is absent or of another kind."""
+    """The value at a path of a variant as ``kind``, or NULL where it is absent or can't be that kind."""
     return F.try_variant_get(value if isinstance(value, Column) else F.col(value), path, kind)
 
 
+def _text(value: str | Column, path: str) -> Column:
+    """The text at a path; NULL for values of other JSON types."""
+    v = _at(value, path, "variant")
+    return F.when(F.schema_of_variant(v) == "STRING", _at(v, "$", "string"))
+
+
+def _number(value: str | Column, path: str, kind: str = "double", text: bool = True) -> Column:
+    """The number at a path, or with ``text`` also one written as text; NULL for values of other JSON types."""
+    v = _at(value, path, "variant")
+    json_type, written = F.schema_of_variant(v), _at(v, "$", "string")
+    found = F.when(json_type.rlike(NUMBER_TYPES), _at(v, "$", kind))
+    return found.when((json_type == "STRING") & written.rlike(NUMBER_TEXT), written.try_cast(kind)) if text else found
+
+
+def _whole(value: str | Column, path: str, text: bool = True) -> Column:
+    """As ``_number``, rounded to a whole number, halves away from zero."""
+    return F.round(_number(value, path, "decimal(38,9)", text)).try_cast("bigint")
+
+
+def _is_true(value: str | Column, path: str) -> Column:
+    """True only for the JSON value true."""
+    v = _at(value, path, "variant")
+    return F.coalesce(F.schema_of_variant(v) == "BOOLEAN", F.lit(False)) & F.coalesce(_at(v, "$", "boolean"), F.lit(False))
+
+
 def usable(doc: str) -> Column:
     """The body decoded as a JSON object."""
     return F.col(doc).isNotNull() & F.col(f"{doc}.{CORRUPT_FIELD}").isNull()
@@ -52,7 +81,7 @@ def parse_list_pages(pages: DataFrame, area_text: bool = False) -> DataFrame:
 
 def result_size() -> Column:
     """Number of listings that a parsed page says its search has."""
-    return _at("doc.result_size", "$", "bigint")
+    return _whole("doc.result_size", "$")
 
 
 def page_outcomes(parsed: DataFrame) -> DataFrame:
@@ -92,22 +121,22 @@ def summaries(parsed: DataFrame) -> DataFrame:
         .when(F.is_variant_null(price_v), F.lit("null"))
         .otherwise(F.lit("value"))
     )
-    names = F.transform(_at("s", "$.labels", "array<variant>"), lambda x: _at(x, "$.name", "string"))
+    names = F.transform(_at("s", "$.labels", "array<variant>"), lambda x: _text(x, "$.name"))
     labels = F.filter(names, lambda n: n.isNotNull() & (n != ""))
     return ex.select(
         "market", "run_id", "page", "fetched_at", F.col("position").cast("int").alias("position"),
-        _at("s", "$.hash_id", "bigint").alias("hash_id"),
-        _at("s", "$.name", "string").alias("name"),
-        _at("s", "$.locality", "string").alias("locality"),
-        _at("s", "$.category_sub_cb", "int").alias("layout_code"),
-        F.when(is_number, price.try_cast("bigint")).alias("price"),
+        _whole("s", "$.hash_id").alias("hash_id"),
+        _text("s", "$.name").alias("name"),
+        _text("s", "$.locality").alias("locality"),
+        _whole("s", "$.category_sub_cb").try_cast("int").alias("layout_code"),
+        _whole(price_v, "$", text=False).alias("price"),
         price_state.alias("price_state"),
         is_number.alias("price_is_number"),
         (is_number & (price <= 1)).alias("price_is_placeholder"),
-        _at("s", "$.gps.lat", "double").alias("latitude"),
-        _at("s", "$.gps.lon", "double").alias("longitude"),
+        _number("s", "$.gps.lat").alias("latitude"),
+        _number("s", "$.gps.lon").alias("longitude"),
         F.coalesce(labels, F.array().cast("array<string>")).alias("labels"),
-        F.coalesce(_at("s", "$.new_today", "boolean"), F.lit(False)).alias("is_new"),
+        _is_true("s", "$.new_today").alias("is_new"),
         _at("s", "$.usable_area", "variant").alias("area_v"),
         _at("s", "$.floor", "variant").alias("floor_v"),
         *(
@@ -149,21 +178,21 @@ def latest_details(details: DataFrame, text: bool = True) -> DataFrame:
     )
     value = F.struct(
         F.col("fetched_at").alias("detail_fetched_at"),
-        _at("doc.name", "$.value", "string").alias("title"),
-        *([_at("doc.text", "$.value", "string").alias("description")] if text else []),
+        _text("doc.name", "$.value").alias("title"),
+        *([_text("doc.text", "$.value").alias("description")] if text else []),
         ltype.startswith("OBJECT").alias("locality_is_object"),
         F.when(ltype.startswith("OBJECT"), F.try_variant_get(loc, "$.value", "string")).alias("locality_value"),
         F.when(ltype == "STRING", F.expr(pv.vtext("doc.locality"))).alias("locality_text"),
-        _at("doc.price_czk", "$.value_raw", "bigint").alias("price_raw"),
-        _at("doc.price_czk", "$.name", "string").alias("price_name"),
+        _whole("doc.price_czk", "$.value_raw", text=False).alias("price_raw"),
+        _text("doc.price_czk", "$.name").alias("price_name"),
         F.coalesce(items, F.array().cast("array<struct<name:string,value:variant>>")).alias("items"),
         F.coalesce(F.array_size(items), F.lit(0)).alias("item_count"),
-        _at("doc._embedded", "$.seller.user_id", "bigint").alias("seller_id"),
-        _at("doc._embedded", "$.seller.user_name", "string").alias("seller_user_name"),
-        _at("doc._embedded", "$.seller.official_name", "string").alias("seller_official_name"),
-        _at("doc._embedded", "$.seller.is_agency", "boolean").alias("seller_is_agency"),
+        _whole("doc._embedded", "$.seller.user_id").alias("seller_id"),
+        _text("doc._embedded", "$.seller.user_name").alias("seller_user_name"),
+        _text("doc._embedded", "$.seller.official_name").alias("seller_official_name"),
+        _is_true("doc._embedded", "$.seller.is_agency").alias("seller_is_agency"),
         F.coalesce(F.array_size(images), F.lit(0)).alias("photo_count"),
-        _at("doc._embedded", "$.images[0]._links.view.href", "string").alias("main_photo_url"),
+        _text("doc._embedded", "$.images[0]._links.view.href").alias("main_photo_url"),
     )
     latest = d.groupBy("market", "run_id", "hash_id").agg(F.max_by(value, F.col("fetched_at")).alias("d"))
     return latest.select("market", "run_id", "hash_id", "d.*")
@@ -178,7 +207,7 @@ def decoded_details(latest: DataFrame) -> DataFrame:
     return latest.select(
         "market", "run_id", "hash_id",
         F.col("detail_fetched_at").alias("fetched_at"),
-        "title", "description",
+        "title", *(["description"] if "description" in latest.columns else []),
         locality.alias("locality"),
         "price_raw", "price_name",
         F.col("item_count").cast("int").alias("item_count"),

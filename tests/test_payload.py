@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from bytovka import schemas
 from bytovka.functions import payload as pv
 from bytovka.markets import CONDITION_CODES, RENT, SALE
 from bytovka.operators import ingest as ig
+from bytovka.plans import ingest
 from bytovka.sources import landing
 
 
@@ -189,7 +191,7 @@ def test_a_field_of_an_odd_type_costs_only_itself(spark):
     s = landing.summaries(parsed).withColumn("skipped", landing.skipped()).orderBy("position").collect()
     assert [r["hash_id"] for r in s] == [1, None, 3, 4, None, 6, 7]
     assert [r["latitude"] for r in s] == [None] * 6 + [50.1]
-    assert s[2]["is_new"] and s[2]["labels"] == [] and s[3]["labels"] == ["quiet"]
+    assert not s[2]["is_new"] and s[2]["labels"] == [] and s[3]["labels"] == ["quiet"]
     assert [r["skipped"] for r in s] == [False, False, False, False, True, True, False]
 
 
@@ -202,5 +204,30 @@ def test_a_detail_with_an_odd_price_or_seller_is_kept(spark):
         rows, "market string, run_id string, hash_id bigint, fetched_at timestamp_ntz, body string"
     )
     got = landing.decoded_details(landing.latest_details(details)).first()
-    assert (got["title"], got["description"], got["price_raw"], got["price_name"]) == ("Flat", None, 20000, "Rent")
+    assert (got["title"], got["description"], got["price_raw"], got["price_name"]) == ("Flat", None, 20001, "Rent")
     assert (got["item_count"], got["seller_id"], got["seller_name"], got["photo_count"]) == (2, None, "Ann", 0)
+
+
+def test_decoded_payloads_after_fields_changed_their_type(spark, tmp_path):
+    # Made-up fetches: each listing or detail has fields of types that the portal didn't send before.
+    estates = """{"_embedded": {"estates": [
+        {"hash_id": "12", "name": {"value": "x"}, "price": "100", "gps": {"lat": "50.1", "lon": "14,4"}, "new_today": 1},
+        {"hash_id": 13.5, "name": "\\u017ei\\u017ekov", "price": 100.5, "gps": [50.1, 14.4], "labels": ["a", null, {"name": "b"}, {"name": 1}]},
+        {"hash_id": [14], "name": 7, "price": true, "gps": {"lon": -14}, "new_today": true, "labels": {"name": "c"}}]}}"""
+    pages = [("sale", "r1", T0, 1, body, T0) for body in (estates, estates)]
+    pages += [("sale", "r1", T0, 2 + i, body, T0) for i, body in enumerate(("[1]", "0", '"text"', "null", '{"_embedded": null}', None, '{"a'))]
+    spark.createDataFrame(pages, schemas.LANDED_LIST_PAGES_SCHEMA).write.parquet(f"{tmp_path}/drift_list_pages.parquet")
+    later = dt.timedelta(hours=1)
+    bodies = [(5, 0, '{"name": {"value": "old"}}'), (5, 1, """{"name": {"value": "new"}, "price_czk": {"value_raw": -2.5}, "items": [1, null],
+        "_embedded": {"seller": {"user_id": "77"}, "images": {"a": 1}}}"""), (5, 2, "[]"), (6, 0, '{"name": "bare", "price_czk": {"value_raw": "9"}}')]
+    details = [("rent", "r2", T0 + later * n, key, body, T0) for key, n, body in bodies]
+    spark.createDataFrame(details, schemas.LANDED_DETAILS_SCHEMA).write.parquet(f"{tmp_path}/drift_detail_pages.parquet")
+    found = ingest.payloads_of_changed_types(spark, str(tmp_path))
+    none = (None,) * 3
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("list", "sale", "r1", T0, 1, 0, 12, None, None, 50.1, None, [], False, *none),
+        ("list", "sale", "r1", T0, 1, 1, 14, "žižkov", 101, None, None, ["b"], False, *none),
+        ("list", "sale", "r1", T0, 1, 2, None, None, None, None, -14.0, [], True, *none),
+        ("detail", "rent", "r2", T0 + later, None, None, 5, "new", -3, None, None, None, None, 77, 2, 0),
+        ("detail", "rent", "r2", T0, None, None, 6, None, None, None, None, None, None, None, 0, 0),
+    ], key=str)
