@@ -100,14 +100,14 @@ def neighborhood(address: str, training: bool = False) -> Column:
 
 def haversine_sql(lat: str, lon: str, lat0: float = CITY_CENTRE[0], lon0: float = CITY_CENTRE[1]) -> str:
     a = (
-        f"pow(sin(radians({lat0!r} - {lat}) / 2), 2) + "
-        f"cos(radians({lat})) * cos(radians({lat0!r})) * pow(sin(radians({lon0!r} - {lon}) / 2), 2)"
+        f"pow(sin(radians({lat0} - {lat}) / 2), 2) + "
+        f"cos(radians({lat})) * cos(radians({lat0})) * pow(sin(radians({lon0} - {lon}) / 2), 2)"
     )
     return f"({2 * EARTH_RADIUS_KM!r} * atan2(sqrt({a}), sqrt(1 - ({a}))))"
 
 
-def haversine_km(lat: str, lon: str, lat0: float = CITY_CENTRE[0], lon0: float = CITY_CENTRE[1]) -> Column:
-    """Great-circle distance in km to a fixed point (atan2 form)."""
+def haversine_km(lat: str, lon: str, lat0: float | str = CITY_CENTRE[0], lon0: float | str = CITY_CENTRE[1]) -> Column:
+    """Great-circle distance in km to a fixed point or to that of two columns (atan2 form)."""
     return F.expr(haversine_sql(lat, lon, lat0, lon0))
 
 

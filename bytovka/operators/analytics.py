@@ -7,9 +7,10 @@ the shuffle, so a busy district ships at most k rows per task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..markets import Market
@@ -141,6 +142,63 @@ def filter_listings(cohort: DataFrame, bounds: DataFrame, facets: dict | None =
     return df.where(cond).drop(*[c for c in df.columns if c.startswith("_b_")])
 
 
+@dataclass(frozen=True)
+class Selection:
+    """One user's filters of a market's listings; what is None doesn't filter.
+
+    Ranges are inclusive. An empty district, condition or energy list doesn't
+    filter either; an empty furnishing list matches nothing where the market
+    offers furnishing options.
+    """
+
+    name: str
+    market: str
+    target: tuple[int, int] | None = None
+    area: tuple[float, float] | None = None
+    districts: tuple[str, ...] | None = None
+    conditions: tuple[str, ...] | None = None
+    energy: tuple[str, ...] | None = None
+    furnished: tuple[str, ...] | None = None
+    lift: bool = False
+    garage: bool = False
+
+
+SELECTION_SCHEMA = (
+    "selection string, _of string, _target array<bigint>, _area array<double>, _districts array<string>, "
+    "_conditions array<string>, _energy array<string>, _furnished array<string>, _lift boolean, _garage boolean"
+)
+
+
+def select_listings(cohort: DataFrame, selections: Sequence[Selection]) -> DataFrame:
+    """The cohort's listings under each selection, in one pass: a row for each ``selection`` and matching listing."""
+    rows = [
+        (s.name, s.market, *[None if x is None else [kind(v) for v in x] for x, kind in (
+            (s.target, int), (s.area, float), (s.districts, str), (s.conditions, str), (s.energy, str), (s.furnished, str)
+        )], s.lift, s.garage)
+        for s in selections
+    ]
+    wanted = cohort.sparkSession.createDataFrame(rows, SELECTION_SCHEMA)
+    offered = ~F.col("furnished").isin("Unknown", "")
+    options = cohort.groupBy(F.col("market").alias("_of")).agg(F.coalesce(F.bool_or(offered), F.lit(False)).alias("_options"))
+
+    def within(value: str, bounds: str) -> Column:
+        return F.col(bounds).isNull() | F.col(value).between(F.col(bounds)[0], F.col(bounds)[1])
+
+    def among(value: str, names: str) -> Column:
+        return F.coalesce(F.size(names) <= 0, F.lit(True)) | F.array_contains(names, F.col(value))
+
+    furnished = F.col("_furnished").isNull() | F.when(F.size("_furnished") > 0, F.array_contains("_furnished", F.col("furnished"))).otherwise(
+        ~F.col("_options")
+    )
+    # The selections come from the caller and the options are one row per market, so both are small.
+    filters = F.broadcast(wanted.join(F.broadcast(options), "_of"))
+    return cohort.join(filters, F.col("market") == F.col("_of")).where(
+        within("target", "_target") & within("usable_area", "_area") & among("district", "_districts")
+        & among("building_condition", "_conditions") & among("energy_letter", "_energy") & furnished
+        & (~F.col("_lift") | (F.col("lift") == 1)) & (~F.col("_garage") | (F.col("garage") == 1))
+    ).select("selection", *cohort.columns)
+
+
 def category_breakdown(cohort: DataFrame, m: Market) -> DataFrame:
     """Listings and share per non-NULL category of the market's breakdown column."""
     cat = F.col("building_condition") if m.name == "sale" else F.col("furnished")

@@ -83,8 +83,8 @@ def failure_reason() -> str:
     return (
         "CASE WHEN hash_id IS NULL THEN 'null_id' "
         "WHEN price_state = 'null' THEN 'null_price' "
-        "WHEN NOT price_is_number THEN 'bad_price' "
-        f"WHEN {bad_area} THEN 'bad_area' END"
+        f"WHEN {bad_area} THEN 'bad_area' "
+        "WHEN NOT price_is_number THEN 'bad_price' END"
     )
 
 

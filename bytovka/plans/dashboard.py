@@ -6,6 +6,8 @@ returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,49 @@ from ..operators.features import (
     serving_cohort,
     serving_features,
 )
-from ..sources.tables import read_listings
+from ..operators.util import attach_row
+from ..sources.tables import catalog_listings, read_listings
 
 
 def _listings(spark: SparkSession, tables_dir: str, m: Market) -> DataFrame:
     return read_listings(spark, tables_dir, m, missing_ok=(m is RENT))
 
 
+# Searches that the dashboard offers ready-made.
+SEARCHES = (
+    an.Selection("family", "sale", target=(4_000_000, 12_000_000), area=(40, 90),
+                 districts=("Praha 4", "Praha 5", "Praha 10"), energy=("B", "C", "D", "Unknown")),
+    an.Selection("renovated", "sale", conditions=("Novostavba", "Po rekonstrukci"), lift=True),
+    an.Selection("garage", "sale", garage=True),
+    an.Selection("furnished", "rent", target=(10_000, 30_000), furnished=("Vybavený", "Částečně vybavený")),
+    an.Selection("none", "rent", furnished=()),
+)
+
+
+def selected_listings(spark: SparkSession, tables_dir: str, selections: Sequence[an.Selection] = SEARCHES) -> DataFrame:
+    """Dashboard listings that match each of the users' selections."""
+    return an.select_listings(both_cohorts(spark, tables_dir), selections).select(
+        "selection", "market", "hash_id", "target", "usable_area"
+    )
+
+
+def catalog_overview(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:
+    """Size and age of each market's listing table, read by the catalog names that ``names`` gives per market.
+
+    A missing rentals table counts as an empty one; a missing flats table is an error.
+    """
+    frames = []
+    for m in MARKETS:
+        listings = catalog_listings(spark, names[m.name], m, missing_ok=(m is RENT))
+        shown = serving_cohort(listings, m).agg(F.count(F.lit(1)).alias("shown"))
+        total = listings.agg(F.count(F.lit(1)).alias("listings"), F.max("updated_at").alias("latest_update"))
+        frames.append(attach_row(total, shown).select(
+            F.lit(m.name).alias("market"), F.lit(spark.catalog.tableExists(names[m.name])).alias("available"),
+            "listings", "shown", "latest_update",
+        ))
+    return an.union_all(frames)
+
+
 def market_cohort(spark: SparkSession, tables_dir: str, m: Market) -> DataFrame:
     """Serving cohort of one market with the carried columns."""
     return serving_cohort(_listings(spark, tables_dir, m), m)

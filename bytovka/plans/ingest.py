@@ -1,18 +1,18 @@
 """Ingest jobs: landed crawl runs -> listing tables, quarantine and run reports.
 
-A full run writes, under a fresh folder of the shared workspace:
-``observations`` (every summary with its status, as full table rows),
-``quarantine`` (failed summaries and why), the new table snapshot and the
-per-run ``report``. Writing observations once cuts the lineage: the quarantine,
-snapshot and report read it back instead of re-parsing JSON, and a lost
-executor only repeats the stage it was running.
+A full run writes ``observations`` (every summary with its status, as full table
+rows), ``quarantine`` (failed summaries and why) and the per-run ``report``, and
+publishes the new table, from which the next run starts. Writing observations
+once cuts the lineage: the quarantine, snapshot and report read it back instead
+of re-parsing JSON, and a lost executor only repeats the stage it was running.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import payload as pv
@@ -20,7 +20,9 @@ from ..markets import MARKETS, RENT, SALE, Market
 from ..operators import ingest as ig
 from ..operators.analytics import union_all
 from ..operators.upsert import merged_state, upsert_listings
+from ..operators.util import attach_row
 from ..sources import landing
+from ..sources.published import publish, published_versions
 from ..sources.tables import read_listings, read_table
 from .workspace import new_run_dir
 
@@ -213,22 +215,99 @@ def ingest_runs(
 ) -> DataFrame:
     """Fold every landed run of a market into its table and report each run.
 
-    Writes observations, quarantine, the new table snapshot and the report under
-    ``out_dir`` (a fresh workspace folder by default) and returns the report.
+    The new table is published under ``out_dir`` (a fresh workspace folder by
+    default), where every job that reads listing tables finds it. If a version
+    was published there before, the fold starts from it, else from the table in
+    ``tables_dir``. Observations, quarantine and the report are written beside
+    it; the report is returned.
     """
-    run = out_dir or new_run_dir(spark, f"ingest-{m.name}")
+    out_dir = out_dir or new_run_dir(spark, f"ingest-{m.name}")
+    run = f"{out_dir}/runs/{uuid.uuid4().hex}"
     inputs = classify_market(spark, tables_dir, m, max_pages)
-    ig.normalize(inputs.classified, m, LISTING_BASE_URL).write.mode("errorifexists").parquet(f"{run}/observations")
+    ig.normalize(inputs.classified, m, LISTING_BASE_URL).write.parquet(f"{run}/observations")
     obs = spark.read.parquet(f"{run}/observations")
-    ig.quarantine_rows(obs).write.mode("errorifexists").parquet(f"{run}/quarantine")
-    current = read_listings(spark, tables_dir, m, missing_ok=(m is RENT))
-    snapshot = upsert_listings(current, obs.where(F.col("status") == "saved"), m)
-    snapshot.write.mode("errorifexists").parquet(f"{run}/{m.table}")
+    ig.quarantine_rows(obs).write.parquet(f"{run}/quarantine")
+    publish(upsert_listings(_current(spark, tables_dir, out_dir, m), obs.where(F.col("status") == "saved"), m), out_dir, m.table)
     report = ig.run_report(landing.page_outcomes(inputs.pages), obs)
-    report.write.mode("errorifexists").parquet(f"{run}/report")
+    report.write.parquet(f"{run}/report")
     return spark.read.parquet(f"{run}/report").select(*ig.REPORT_COLUMNS)
 
 
+def _current(spark: SparkSession, tables_dir: str, out_dir: str, m: Market) -> DataFrame:
+    """A market's table as last published under ``out_dir``, or as it stands in ``tables_dir``."""
+    return read_listings(spark, out_dir if published_versions(spark, out_dir, m.table) else tables_dir, m, missing_ok=(m is RENT))
+
+
+def updated_tables(spark: SparkSession, tables_dir: str) -> str:
+    """Fold all landed runs into both listing tables and return the folder where they are published."""
+    out_dir = new_run_dir(spark, "updated")
+    for m in MARKETS:
+        ingest_runs(spark, tables_dir, m, out_dir=out_dir)
+    return out_dir
+
+
+def listing_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main columns of both listing tables after all landed runs, read from where the ingest published them."""
+    out_dir = updated_tables(spark, tables_dir)
+    return union_all(
+        read_listings(spark, out_dir, m).select(
+            F.lit(m.name).alias("market"), "hash_id", "scraped_at", "updated_at", F.col(m.target).alias("target"),
+            F.col(m.unit_price).alias("unit_price"), "title", "usable_area", "address_full", "district", "latitude",
+            "longitude", "floor", "photo_count", "tags", "furnished", "listing_url", "disposition", "prague_district_num",
+            "building_type", "lift", "seller_id",
+        )
+        for m in MARKETS
+    )
+
+
+def scheduled_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the landed runs one after another, in landing order, and report how each changed its market's table.
+
+    Every run starts from the table published last under ``out_dir`` and
+    publishes the next one; a failed run leaves the last one in place. A listing
+    is ``inserted`` if the table lacked it, ``refreshed`` if the run saw it later
+    than any source before, else ``stale``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "scheduled")
+    work, reports = f"{out_dir}/runs/{uuid.uuid4().hex}", []
+    in_order = Window.partitionBy("market").orderBy("landed_at", "run_id")
+    runs = read_table(spark, tables_dir, "list_pages").groupBy("market", "run_id").agg(F.min("landed_at").alias("landed_at"))
+    runs = runs.select("market", "run_id", F.row_number().over(in_order).alias("sequence"))
+    for m in MARKETS:
+        saved = classify_market(spark, tables_dir, m).classified.where(F.col("status") == "saved")
+        rows = ig.normalize(saved, m, LISTING_BASE_URL)
+        # One folder for each run, so that a run reads its own rows only.
+        rows = rows.withColumn("of_run", F.col("run_id"))
+        rows.write.partitionBy("of_run").parquet(f"{work}/{m.name}")
+        obs = spark.read.schema(rows.schema).parquet(f"{work}/{m.name}")
+        start = _current(spark, tables_dir, out_dir, m).select("hash_id", F.col("updated_at").alias("before"))
+        start.write.parquet(f"{work}/{m.name}-before")
+        own = [r["run_id"] for r in runs.where(F.col("market") == m.name).orderBy("sequence").toLocalIterator()]
+        for run in own:
+            new = obs.where(F.col("of_run") == run)
+            publish(upsert_listings(_current(spark, tables_dir, out_dir, m), new, m), out_dir, m.table)
+        reports.append(_changes(obs, spark.read.parquet(f"{work}/{m.name}-before"), runs.where(F.col("market") == m.name)))
+    return union_all(reports)
+
+
+def _changes(observations: DataFrame, start: DataFrame, runs: DataFrame) -> DataFrame:
+    """What each of a market's ``runs`` (market, run_id, sequence) did to the table ``start`` (hash_id, before)."""
+    seen = observations.groupBy("run_id", "hash_id").agg(F.max("fetched_at").alias("at")).join(runs.drop("market"), "run_id")
+    earlier = Window.partitionBy("hash_id").orderBy("sequence").rowsBetween(Window.unboundedPreceding, -1)
+    known = seen.join(start, "hash_id", "left").withColumn("last", F.greatest("before", F.max("at").over(earlier)))
+    counts = known.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(F.col("last").isNull()).alias("inserted"),
+        F.count_if(F.col("at") > F.col("last")).alias("refreshed"),
+        F.count_if(F.col("at") <= F.col("last")).alias("stale"),
+    )
+    zero, so_far = F.lit(0).cast("bigint"), Window.partitionBy("market").orderBy("sequence")
+    names = ("listings", "inserted", "refreshed", "stale")
+    report = runs.join(counts, "run_id", "left").select("market", "run_id", "sequence", *[F.coalesce(c, zero).alias(c) for c in names])
+    rows = attach_row(report, start.agg(F.count(F.lit(1)).alias("_start")))
+    return rows.select(*report.columns, (F.col("_start") + F.sum("inserted").over(so_far)).alias("table_rows"))
+
+
 def ingest_sale_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold all landed sale runs into flats; one report row per run."""
     return ingest_runs(spark, tables_dir, SALE)

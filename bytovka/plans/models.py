@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import features as fx
-from ..markets import MARKETS, RENT, SALE, Market
+from ..markets import EARTH_RADIUS_KM, MARKETS, RENT, SALE, Market
 from ..operators import analytics as an
 from ..operators import training as tr
-from ..operators.features import serving_cohort, serving_features, training_features
+from ..operators.features import TooFewRowsError, serving_cohort, serving_features, training_features
 from ..operators.valuation import locate_requests, request_confidence, request_features, score_listings
 from ..sources.tables import read_listings, read_table
+from .ingest import updated_tables
 from .workspace import dataset_key, matching_files, new_run_dir, table_version, work_dir
 
 FEATURE_COLUMNS_OUT = ("hash_id", "label")
@@ -354,6 +355,71 @@ def market_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refreshed_valuations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring both listing tables up to date, train both models on them and value every dashboard listing.
+
+    With too few rentals to train on, rents have no predictions; sale goes on.
+    """
+    updated, frames = updated_tables(spark, tables_dir), []
+    for m in MARKETS:
+        try:
+            train_market(spark, updated, m)
+        except TooFewRowsError:
+            if m is not RENT:
+                raise
+        frames.append(scored_listings(spark, updated, m).select(
+            "market", "hash_id", "target", "usable_area", "predicted", "market_delta_raw", "market_delta"))
+    return an.union_all(frames)
+
+
+def later_listings_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the models of the stored tables value listings that came on the market later, by the date they appeared."""
+    updated, frames = updated_tables(spark, tables_dir), []
+    for m in MARKETS:
+        try:
+            model = tr.BoostedModel.load(spark, f"{ensure_trained(spark, tables_dir, m)}/tuned")
+        except TooFewRowsError:
+            if m is not RENT:
+                raise
+            continue
+        listings = _listings(spark, updated, m).join(_listings(spark, tables_dir, m), "hash_id", "left_anti")
+        (low, high), (least, most) = m.train_target_range, m.train_area_range
+        later = serving_features(serving_cohort(listings, m), m).where(
+            (F.col("target") > low) & (F.col("target") <= high) & (F.col("usable_area") > least) & (F.col("usable_area") <= most))
+        dates = listings.select("hash_id", F.to_date("scraped_at").alias("first_seen"))
+        error, target = F.col("predicted") - F.col("target"), F.col("target")
+        frames.append(score_listings(later, model, m).join(dates, "hash_id").groupBy("market", "first_seen").agg(
+            F.count(F.lit(1)).alias("listings"), F.avg(F.abs(error)).alias("mae"), F.avg(F.abs(error) / target).alias("mape"),
+            F.avg(error / target).alias("bias")))
+    return an.union_all(frames)
+
+
+def _cell(c: str) -> str:
+    """Cube of 1 km that holds a point's place in space, as SQL for its three numbers."""
+    lat, lon = f"radians({c}.latitude)", f"radians({c}.longitude)"
+    axes = (f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})")
+    return ", ".join(f"floor({EARTH_RADIUS_KM} * {axis})" for axis in axes)
+
+
+def rental_yields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each flat for sale would earn, from the rents asked within 1 km for the same layout."""
+    sale, rent = (serving_features(serving_cohort(_listings(spark, tables_dir, m), m), m) for m in MARKETS)
+    place = F.struct("latitude", "longitude").alias("at")
+    flats = sale.select("hash_id", "disposition", place).selectExpr("*", f"array({_cell('at')}) AS cell")
+    rents = rent.where(F.col("disposition") != "Unknown").select("disposition", place, (F.col("target") / F.col("usable_area")).alias("rent"))
+    # Places up to 1 km apart lie in one cube or in neighbouring ones.
+    steps = "sequence(-1, 1)"
+    around = f"explode(flatten(transform({steps}, i -> flatten(transform({steps}, j -> transform({steps}, k -> array(c[0] + i, c[1] + j, c[2] + k)))))))"
+    near = rents.selectExpr("*", f"array({_cell('at')}) AS c").selectExpr("disposition", "at AS rent_at", "rent", f"{around} AS cell")
+    distance = fx.haversine_km("at.latitude", "at.longitude", "rent_at.latitude", "rent_at.longitude")
+    pairs = flats.join(near, ["disposition", "cell"]).where(distance <= 1)
+    rented = pairs.groupBy("hash_id").agg(F.count(F.lit(1)).alias("n"), F.percentile("rent", 0.5).alias("rent_per_sqm"))
+    expected = F.col("rent_per_sqm") * F.col("usable_area")
+    return sale.join(rented, "hash_id", "left").select(
+        "hash_id", F.col("target").alias("price"), F.coalesce("n", F.lit(0)).cast("bigint").alias("comparables"), "rent_per_sqm",
+        expected.alias("expected_rent"), F.try_divide(12 * expected, F.col("target")).alias("gross_yield"))
+
+
 # ---------------------------------------------------------------- valuation
 
 

@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from ..sources.published import published_versions
+from ..sources.tables import table_path
+
 
 class NoWorkspaceError(RuntimeError):
     """Raised when the session names no shared checkpoint folder."""
@@ -54,7 +57,8 @@ def matching_files(spark: SparkSession, pattern: str) -> list[str]:
 
 def table_version(spark: SparkSession, tables_dir: str, table: str) -> str:
     """Short key of a table's present files: their names, sizes and times."""
-    root = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    versions = published_versions(spark, tables_dir, table)
+    root = versions[-1] if versions else table_path(tables_dir, table)
     files = [f for depth in ("", "/*", "/*/*") for f in _matches(spark, root + depth) if f.isFile()]
     seen = sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files)
     return hashlib.sha1(repr(seen).encode("utf-8")).hexdigest()[:16]

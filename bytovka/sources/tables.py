@@ -1,4 +1,4 @@
-"""Reading the listing and landing tables, and conforming loosely typed copies."""
+"""Reading the listing and landing tables from folders, catalogs and databases, and conforming loosely typed copies."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from ..markets import Market
 from ..schemas import table_schema
+from .published import published_versions
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -15,9 +16,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+class MissingTableError(LookupError):
+    """Raised when a table that a job can't do without doesn't exist."""
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one Parquet table of a tables folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Scan one table of a tables folder: its newest published version, or the plain Parquet table."""
+    versions = published_versions(spark, tables_dir, name)
+    return spark.read.parquet(versions[-1] if versions else table_path(tables_dir, name))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -32,10 +38,32 @@ def read_listings(
     spark: SparkSession, tables_dir: str, m: Market, missing_ok: bool = False
 ) -> DataFrame:
     """Scan a market's listing table; with ``missing_ok`` an absent table reads as empty."""
-    path = table_path(tables_dir, m.table)
-    if missing_ok and not table_exists(spark, path):
+    there = published_versions(spark, tables_dir, m.table) or table_exists(spark, table_path(tables_dir, m.table))
+    if missing_ok and not there:
+        return spark.createDataFrame([], table_schema(m))
+    return read_table(spark, tables_dir, m.table)
+
+
+def catalog_listings(spark: SparkSession, name: str, m: Market, missing_ok: bool = False) -> DataFrame:
+    """A market's listing table by its name in the session's catalog; with ``missing_ok`` an absent one reads as empty."""
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    if missing_ok:
         return spark.createDataFrame([], table_schema(m))
-    return spark.read.parquet(path)
+    raise MissingTableError(f"the catalog has no table {name!r} for the {m.name} market")
+
+
+def database_table(
+    spark: SparkSession, url: str, table: str, lowest: int, highest: int, parts: int = 32, column: str = "hash_id",
+    **options: str,
+) -> DataFrame:
+    """A table read over JDBC in ``parts`` ranges of a number column at once.
+
+    ``lowest`` and ``highest`` say how the ranges are cut; rows beyond them are
+    read too. ``options`` go to the connection: user, password, driver.
+    """
+    cut = {"partitionColumn": column, "lowerBound": lowest, "upperBound": highest, "numPartitions": parts}
+    return spark.read.format("jdbc").options(url=url, dbtable=table, **cut, **options).load()
 
 
 def _conform_column(c: Column, src: DataType, dst: DataType) -> Column:
