@@ -86,10 +86,14 @@ class ByteNetwork:
 
     def gradient(self, rows: np.ndarray, starts: np.ndarray, label: np.ndarray, weight: np.ndarray) -> dict:
         """Gradient of the weighted cross-entropy; only each filter's strongest place in a chunk takes part."""
-        p, seen = self.parts, self.windows(rows)
-        strength = (np.ascontiguousarray(seen).reshape(-1, WIDTH * DEPTH) @ p["filters"]).reshape(len(rows), -1, FILTERS)
-        place = strength.argmax(1)
-        best = np.take_along_axis(strength, place[:, None], 1)[:, 0] + p["floor"]
+        p, found = self.parts, []
+        for at in range(0, len(rows), BLOCK):
+            seen = self.windows(rows[at : at + BLOCK])
+            strength = (np.ascontiguousarray(seen).reshape(-1, WIDTH * DEPTH) @ p["filters"]).reshape(len(seen), -1, FILTERS)
+            place = strength.argmax(1)
+            best = np.take_along_axis(strength, place[:, None], 1)[:, 0] + p["floor"]
+            found.append((place, best, seen[np.arange(len(seen))[:, None], place]))
+        place, best, inputs = (np.concatenate(x) for x in zip(*found, strict=True))
         responses = np.maximum(best, 0)
         pooled = self.combine(responses, starts)
         error = weight * (self.probability(pooled) - label)
@@ -99,7 +103,6 @@ class ByteNetwork:
         top = responses == pooled[text, FILTERS:]
         pull = back[text, :FILTERS] / sizes[text, None] + back[text, FILTERS:] * top
         pull = (pull * (best > 0)).astype(np.float32)
-        inputs = seen[np.arange(len(rows))[:, None], place]
         to_bytes = (pull[:, :, None] * p["filters"].T).reshape(-1, DEPTH)
         at = (place * STRIDE)[:, :, None] + np.arange(WIDTH)
         which = np.take_along_axis(rows, at.reshape(len(rows), -1), 1).ravel()
@@ -113,13 +116,12 @@ class ByteNetwork:
 
 
 def train_quality(
-    labelled: DataFrame, per_label: int = 1500, text_chunks: int = 12, passes: int = 10, seed: int = 7
+    labelled: DataFrame, per_label: int = 1500, passes: int = 10, seed: int = 7
 ) -> ByteNetwork:
     """Fit the network on ``labelled`` (text, label 0 or 1).
 
     At most ``per_label`` rows of each label are used, chosen by a hash of the
-    text, and of a longer text ``text_chunks`` chunks evenly spread over all of
-    it. Both labels weigh the same. Rows without a text or label are not used;
+    text, each with its whole text. Both labels weigh the same. Rows without a text or label are not used;
     with none left, every text scores 0.5.
     """
     usable = labelled.select("text", F.col("label").cast("int").alias("label")).filter("text is not null and label in (0, 1)")
@@ -127,11 +129,7 @@ def train_quality(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = []
-            for text in batch["text"]:
-                rows = chunks(text)
-                kept.append(rows[np.unique(np.linspace(0, len(rows) - 1, text_chunks).astype(int))].tobytes())
-            yield pd.DataFrame({"chunks": kept, "label": batch["label"]})
+            yield pd.DataFrame({"chunks": [chunks(text).tobytes() for text in batch["text"]], "label": batch["label"]})
 
     sample = parts[0].union(parts[1]).repartition(12).mapInPandas(cut, "chunks binary, label int").toPandas()
     # The order in which rows arrive must not matter.

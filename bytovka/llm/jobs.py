@@ -32,6 +32,8 @@ FIRST_CAPTURE = datetime(2026, 1, 1, tzinfo=UTC)
 
 #: A text counts as toxic, or as good, from this probability on.
 LIKELY = 0.3
+#: Labelled texts that the toxicity and the quality model learn from, for each label.
+TOXIC_ROWS, QUALITY_ROWS = 3000, 1500
 #: Rank file of the vocabulary for many languages, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -41,10 +43,19 @@ def held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def labelled_documents(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """Texts with one of their labels, as (doc_id, text, label)."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def labelled_documents(
+    spark: SparkSession, tables_dir: str, label: str, per_label: int, allowed: Column | None = None
+) -> DataFrame:
+    """Texts with one of their labels, as (doc_id, text, label): up to ``per_label`` rows of each label.
+
+    They are chosen by a hash of their ids among the ``allowed`` ones, before any
+    text is read, so only these texts are ever moved.
+    """
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label")).filter("doc_id is not null")
+    if allowed is not None:
+        labels = labels.filter(allowed)
+    no, yes = (labels.filter(F.col("label") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for x in (0, 1))
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(no.union(yes)), "doc_id")
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,8 +100,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document for toxicity with a model learnt from three quarters of the labelled ones."""
-    labelled = labelled_documents(spark, tables_dir, "toxic")
-    model = train_toxicity(labelled.filter(~held_out(4, 2)))
+    model = train_toxicity(labelled_documents(spark, tables_dir, "toxic", TOXIC_ROWS, ~held_out(4, 2)))
     scored = score_toxicity(read_table(spark, tables_dir, "documents"), model)
     return scored.select(
         "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted")
@@ -99,8 +109,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality with a network learnt from four fifths of the labelled ones."""
-    labelled = labelled_documents(spark, tables_dir, "quality")
-    network = train_quality(labelled.filter(~held_out(5, 0)))
+    network = train_quality(labelled_documents(spark, tables_dir, "quality", QUALITY_ROWS, ~held_out(5, 0)))
     scored = score_quality(read_table(spark, tables_dir, "documents"), network)
     return scored.select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted")

@@ -32,8 +32,10 @@ WORDS = regex.compile(
 #: The same split for texts of Latin letters, ASCII digits and common punctuation, by the faster module.
 PLAIN_WORDS = re.compile(r" ?[^\W\d_]+|'(?:s|t|re|ve|m|ll|d)| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 NOT_PLAIN = re.compile(r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027]")
-#: Parts into which a block's distinct words are dealt.
-PARTS = 64
+#: Characters of a block's texts, so that what a task holds doesn't follow the number of rows that arrive together.
+BLOCK_CHARS = 1 << 22
+#: Encoded words that a task remembers.
+KNOWN_WORDS = 200_000
 
 
 def split_words(text: str) -> list[str]:
@@ -61,15 +63,23 @@ class Numbers(dict):
         return n
 
 
+def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows in runs of about ``BLOCK_CHARS`` characters; a longer text is a run of its own."""
+    for batch in batches:
+        if len(batch):
+            size = batch["text"].str.len().fillna(0).astype(int).cumsum().to_numpy()
+            starts = np.flatnonzero(np.diff(size // BLOCK_CHARS, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
+                yield batch.iloc[start:end]
+
+
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for each batch of texts: its ids, sizes in words, word numbers, and words in order of number."""
-    for batch in batches:
+    for some in _cut(batches):
         numbers, texts = Numbers(), []
-        for text in batch["text"]:
+        for text in some["text"]:
             words = split_words(text or "")
             texts.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
-        if not texts:
-            continue
         places = np.concatenate(texts)
         # The commonest words get the lowest numbers, which pack best.
         order = np.argsort(-np.bincount(places, minlength=len(numbers)), kind="stable")
@@ -82,7 +92,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name = hashlib.blake2b(sizes + body + places, digest_size=8).digest()
         yield pd.DataFrame({
             "block": [int.from_bytes(name, "big", signed=True)],
-            "ids": [batch["id"].tolist()],
+            "ids": [some["id"].tolist()],
             "texts": [pack(np.array([len(t) for t in texts], np.uint32))],
             "places": [places],
             "word_sizes": [sizes],
@@ -90,22 +100,21 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The words of each block in up to ``PARTS`` rows, dealt by the words' hashes."""
+def _distinct_words(batches: Iterator[pd.DataFrame], n_parts: int) -> Iterator[pd.DataFrame]:
+    """The words of each block in up to ``n_parts`` rows, dealt by the words' hashes."""
     for batch in batches:
         for block, sizes, body in zip(batch["block"], batch["word_sizes"], batch["words"], strict=True):
             ends = np.cumsum(unpack(sizes)).tolist()
             data = zstandard.ZstdDecompressor().decompress(body)
-            parts: list[tuple[list, list]] = [([], []) for _ in range(PARTS)]
+            parts: dict[int, tuple[list, list]] = {}
             start = 0
             for number, end in enumerate(ends):
                 word = data[start:end]
-                numbers, words = parts[crc32(word) % PARTS]
+                numbers, words = parts.setdefault(crc32(word) % n_parts, ([], []))
                 numbers.append(number)
                 words.append(word)
                 start = end
-            rows = [(i, block, pack(np.array(n)), pack(np.array([len(w) for w in ws])), b"".join(ws))
-                    for i, (n, ws) in enumerate(parts) if n]
+            rows = [(i, block, pack(np.array(n)), pack(np.array([len(w) for w in ws])), b"".join(ws)) for i, (n, ws) in parts.items()]
             yield pd.DataFrame(rows, columns=["part", "block", "numbers", "word_sizes", "words"])
 
 
@@ -131,6 +140,8 @@ def encode_texts(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", t
                 batch["block"], batch["numbers"], batch["word_sizes"], batch["words"], strict=True
             ):
                 found, start = [], 0
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
                 for end in np.cumsum(unpack(sizes)).tolist():
                     word = body[start:end]
                     if (ids := known.get(word)) is None:
@@ -141,7 +152,9 @@ def encode_texts(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", t
                 flat = np.array([i for x in found for i in x])
                 yield pd.DataFrame({"block": [block], "numbers": [numbers], "counts": [pack(counts)], "flat": [pack(flat)]})
 
-    words = blocks.mapInPandas(_distinct_words, "part int, block long, numbers binary, word_sizes binary, words binary")
+    # As many parts as the session deals a shuffle into, which is set by the size of the data.
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = blocks.mapInPandas(lambda rows: _distinct_words(rows, n_parts), "part int, block long, numbers binary, word_sizes binary, words binary")
     encoded = words.repartition("part").mapInPandas(encode, "block long, numbers binary, counts binary, flat binary")
 
     def reassemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
