@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytovka.llm.jobs import LIKELY, VOCABULARY, labelled_documents
+from bytovka.llm.jobs import LIKELY, TOXIC_ROWS, VOCABULARY, labelled_documents
 from bytovka.llm.leaks import find_leaks
 from bytovka.llm.near_copies import near_copy_groups
 from bytovka.llm.repeated_strings import remove_repeated
@@ -25,7 +25,7 @@ def identity() -> Column:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learnt from all labelled ones, doesn't find toxic."""
-    model = train_toxicity(labelled_documents(spark, sf_dir, "toxic"))
+    model = train_toxicity(labelled_documents(spark, sf_dir, "toxic", TOXIC_ROWS))
     return score_toxicity(docs, model, score="_toxic").filter(F.col("_toxic") < LIKELY).select(docs.columns)
 
 
