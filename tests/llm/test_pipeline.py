@@ -35,3 +35,10 @@ def test_documents_without_an_id_are_told_apart_by_their_texts(spark, tmp_path):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = corpus_pipeline.drop_leaked(spark, kept, str(tmp_path)).collect()
     assert {(r.doc_id, r.text) for r in clean} == {(None, one), (7, two), (8, "rest")}
+
+
+def test_texts_that_share_an_id_and_tables_with_few_columns(spark):
+    docs = spark.createDataFrame([(1, "one text", "x"), (1, "quite another text", "x"), (1, "one text", "x")], "doc_id long, text string, key string")
+    kept = corpus_pipeline.keep_one_of_copies(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == ["one text", "quite another text"]
+    assert corpus_pipeline.cut_repeats(spark, docs, "").columns == docs.columns
