@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bytovka.llm.jobs import LIKELY, TOXIC_ROWS, VOCABULARY, labelled_documents
@@ -17,10 +17,13 @@ from bytovka.plans.workspace import new_run_dir
 from bytovka.sources.tables import read_table
 
 
-def identity() -> Column:
-    """A document's id; without one, a number from its text, larger than usual ids."""
-    of_text = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2) + F.lit(1 << 62)
-    return F.coalesce(F.col("doc_id").cast("long"), of_text)
+def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a text that names each by id and text, and that column's name; those without an id come last."""
+    name = "key"
+    while name in docs.columns:
+        name += "_"
+    number = F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("none"))
+    return docs.withColumn(name, F.concat_ws("-", number, F.hex(F.xxhash64(F.coalesce("text", F.lit("")))))), name
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,27 +33,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id; rows with one id are one document.
+    """Of each group of near copies, the document with the smallest id; equal rows are one document.
 
-    Rows without an id are told apart by their texts, and stay if no copy has an id.
+    A document without an id stays only if no copy has one.
     """
-    known = docs.withColumn("_id", identity())
-    first = near_copy_groups(known, "_id", width=5, percent=80).filter("_id = component_id").select("_id").distinct()
-    return known.join(first, "_id", "left_semi").dropDuplicates(["_id"]).select(docs.columns)
+    known, key = with_key(docs)
+    first = near_copy_groups(known, key, width=5, percent=80).filter(F.col(key) == F.col("component_id")).select(key).distinct()
+    return known.join(first, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long strings that stand in several places; characters cut in two go too."""
+    """Documents without the long strings that stand in several places; characters cut in two go too.
+
+    Such a string is cut wherever it stands, so none of its copies is left.
+    """
     rest = F.pandas_udf(lambda kept: kept.map(lambda b: b.decode("utf-8", "ignore")), "string")
     cut = remove_repeated(docs)
-    text = F.when(cut["n_removed"] > 0, rest("kept_bytes")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = cut.withColumn("text", F.when(cut["n_removed"] > 0, rest("kept_bytes")).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item; those without an id are told apart by their texts."""
-    known, items = docs.withColumn("_id", identity()), read_table(spark, sf_dir, "benchmark")
-    return known.join(find_leaks(known, items, "_id").select("_id").distinct(), "_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item."""
+    known, key = with_key(docs)
+    leaks = find_leaks(known, read_table(spark, sf_dir, "benchmark"), key)
+    return known.join(leaks.select(key).distinct(), key, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
