@@ -9,6 +9,7 @@ the item, and its closing words, where the answer stands, have to be there too.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -188,6 +189,21 @@ def _find_short(items: list[tuple[int, np.ndarray]], id_col: str) -> Callable[[I
     return search
 
 
+@dataclass
+class Flags:
+    """Which terms each item holds, and which ones any of them does."""
+
+    item: np.ndarray
+    any_item: np.ndarray
+
+    @classmethod
+    def of(cls, items: list[np.ndarray]) -> Flags:
+        item = np.zeros((len(items), TERMS), bool)
+        for row, terms in zip(item, items, strict=True):
+            row[terms] = True
+        return cls(item, item.any(0))
+
+
 def _find_block(
     wanted: list[tuple[int, np.ndarray]], sent: Broadcast, id_col: str, near: float, shared: float
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -196,7 +212,8 @@ def _find_block(
     def unit(x: np.ndarray) -> np.ndarray:
         return x / (np.linalg.norm(x, axis=1, keepdims=True) + 1e-9)
 
-    space, by_size = sent.value, {}
+    # The least part of a window's words that come from the item.
+    space, by_size, least = sent.value, {}, 0.75 * shared
     for size in WINDOWS:
         # A window that fits into the least part of an item also fits if the item's opening or end is missing.
         own = [(i, w) for i, w in wanted if size == max([x for x in WINDOWS if x <= shared * len(w)], default=WINDOWS[0])]
@@ -205,7 +222,7 @@ def _find_block(
             vectors = unit(np.stack([space[own[i][1][at : at + size]].sum(0) for i, at in parts])).T
             by_size[size] = (own, np.array(parts), vectors)
 
-    def look(text: np.ndarray, begin: int, found: dict, flags: dict[int, np.ndarray]) -> None:
+    def look(text: np.ndarray, begin: int, found: dict, flags: dict[int, Flags]) -> None:
         """Search one stretch; what is close is read in the whole text."""
         space = sent.value
         words = text[begin : begin + STRETCH]
@@ -213,12 +230,18 @@ def _find_block(
         np.cumsum(space[words], axis=0, out=sums[1:])
         for size, (own, parts, vectors) in by_size.items():
             starts = np.append(np.arange(0, max(0, len(words) - size), size // 4), max(0, len(words) - size))
+            # Whole windows with too few words from all items together can't have enough from one.
+            known = np.concatenate([[0], np.cumsum(flags[size].any_item[words])])
+            ends = np.minimum(starts + size, len(words))
+            starts = starts[(starts + size > len(words)) | (known[ends] - known[starts] >= least * size)]
+            if not len(starts):
+                continue
             close = unit(sums[np.minimum(starts + size, len(words))] - sums[starts]) @ vectors >= near
             at, part = np.divmod(np.flatnonzero(close), close.shape[1])
             i, offset = parts[part].T
             # Close in meaning is common; few of these windows also hold the item's words.
             places = np.minimum(starts[at][:, None] + np.arange(size), len(words) - 1)
-            enough = flags[size][i[:, None], words[places]].mean(1) >= 0.75 * shared
+            enough = flags[size].item[i[:, None], words[places]].mean(1) >= least
             # Where the item would begin in the text, if nothing before the window is changed.
             firsts = begin + starts[at] - offset
             for first, i in sorted(set(zip(firsts[enough].tolist(), i[enough].tolist(), strict=True))):
@@ -233,10 +256,7 @@ def _find_block(
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Which terms each item holds; made here, since the items' own words are far smaller to send.
-        flags = {size: np.zeros((len(own), TERMS), bool) for size, (own, *_) in by_size.items()}
-        for size, (own, *_) in by_size.items():
-            for i, (_, w) in enumerate(own):
-                flags[size][i, w] = True
+        flags = {size: Flags.of([w for _, w in own]) for size, (own, *_) in by_size.items()}
         for batch in batches:
             rows = []
             for key, terms in zip(batch["id"], batch["terms"], strict=True):

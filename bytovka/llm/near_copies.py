@@ -9,10 +9,11 @@ the texts. Links within a group that are already implied are not looked for.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,6 +27,8 @@ CELLS, SLICES = 1 << 21, 64
 ODD, EVEN = np.uint64(1), ~np.uint64(1)
 #: A side of up to so many rows of two numbers may be sent to every executor.
 SMALL_ROWS = 1_000_000
+#: Bytes of text pairs that are compared in one go.
+BATCH_BYTES = 16 << 20
 
 
 def fingerprint(tokens: np.ndarray) -> int:
@@ -137,6 +140,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return pairs.join(a, "a").join(b, "b").filter(similar("text_a", "text_b")).select("a", "b")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Limit the bytes of rows that Python workers get at a time, for rows that hold several texts."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def near_copy_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -199,7 +214,8 @@ def near_copy_groups(
     # Each node first tries the leader with which it shares most.
     tries = shared.join(leads, "entry").filter("node != lead").groupBy("node", "lead").count()
     tries = tries.groupBy("node").agg(F.max_by("lead", F.struct("count", -F.col("lead"))).alias("lead"))
-    stars = saved(_verified(tries.select(F.col("node").alias("a"), F.col("lead").alias("b")), bodies, width, percent), "stars")
+    with small_batches(spark):
+        stars = saved(_verified(tries.select(F.col("node").alias("a"), F.col("lead").alias("b")), bodies, width, percent), "stars")
 
     # Nodes of an entry that follow one leader are linked. The others are compared with all that follow another.
     led = shared.join(of_node, "node").join(stars.select(F.col("a").alias("node"), F.col("b").alias("found")), "node", "left").select(
@@ -220,7 +236,8 @@ def near_copy_groups(
         .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b"))
         .distinct()
     )
-    links = stars.union(saved(_verified(pairs, bodies, width, percent), "links"))
+    with small_batches(spark):
+        links = stars.union(saved(_verified(pairs, bodies, width, percent), "links"))
 
     roots = connect(links, f"{folder}/components")
     grouped = indexed.drop("entries", "source").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
