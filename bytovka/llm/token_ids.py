@@ -35,7 +35,7 @@ NOT_PLAIN = re.compile(r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-
 #: Characters of a block's texts, so that what a task holds doesn't follow the number of rows that arrive together.
 BLOCK_CHARS = 1 << 22
 #: Encoded words that a task remembers.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 
 
 def split_words(text: str) -> list[str]:

@@ -31,6 +31,8 @@ SENTENCES = re.compile(r"[.!?\n]+")
 PLACES = 1 << 20
 #: Lengths of the word beginnings that count besides the word, for inflected and compound forms.
 BEGINNINGS = (3, 4, 5)
+#: Words whose places a task remembers.
+KNOWN_WORDS = 100_000
 
 
 def places(word: str) -> list[int]:
@@ -153,7 +155,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, tuple] = {}
         for texts in batches:
-            if len(known) > 500_000:
+            if len(known) > KNOWN_WORDS:
                 known.clear()
             yield pd.Series([shared.value.score(t, known) for t in texts], dtype="float64")
 
