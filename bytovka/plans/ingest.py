@@ -22,6 +22,7 @@ from ..operators.analytics import union_all
 from ..operators.upsert import merged_state, upsert_listings
 from ..operators.util import attach_row
 from ..sources import landing
+from ..sources.payload_types import field_types
 from ..sources.published import publish, published_versions
 from ..sources.tables import read_listings, read_table
 from .workspace import new_run_dir
@@ -93,6 +94,16 @@ def payloads_of_changed_types(spark: SparkSession, tables_dir: str) -> DataFrame
     return listed.unionByName(decoded, allowMissingColumns=True)
 
 
+def payload_type_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON types of all fields in the landed list pages and details, with how often and how long each was seen."""
+    frames = []
+    for source, key, names in (("list", "page", ("list_pages", "drift_list_pages")), ("detail", "hash_id", ("detail_pages", "drift_detail_pages"))):
+        landed = union_all(read_table(spark, tables_dir, n).select("run_id", key, "fetched_at", "body") for n in names)
+        types = field_types(landed.dropDuplicates(["run_id", key, "fetched_at"]))
+        frames.append(types.select(F.lit(source).alias("source"), "*"))
+    return union_all(frames)
+
+
 def _saved(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all(
         classify_market(spark, tables_dir, m, detail_text=False).classified.where(F.col("status") == "saved")

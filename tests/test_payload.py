@@ -12,6 +12,7 @@ from bytovka.markets import CONDITION_CODES, RENT, SALE
 from bytovka.operators import ingest as ig
 from bytovka.plans import ingest
 from bytovka.sources import landing
+from bytovka.sources.payload_types import field_types
 
 
 def _values(spark, json_values: list[str]):
@@ -231,3 +232,16 @@ def test_decoded_payloads_after_fields_changed_their_type(spark, tmp_path):
         ("detail", "rent", "r2", T0 + later, None, None, 5, "new", -3, None, None, None, None, 77, 2, 0),
         ("detail", "rent", "r2", T0, None, None, 6, None, None, None, None, None, None, None, 0, 0),
     ], key=str)
+
+
+def test_types_of_all_fields(spark):
+    later = T0 + dt.timedelta(days=1)
+    # Made-up bodies: one with every JSON type, one in which a field changed, and some that are no objects.
+    bodies = [('{"a": {"b\\u00e9.c": [1, 50.0, 0.5, null, [true], {"d": "x"}]}, "e": {}, "f": []}', T0), ('{"a": "text"}', later), ("[1]", T0), ("{", T0), (None, T0), ("7", T0)]
+    found = field_types(spark.createDataFrame(bodies, "body string, fetched_at timestamp_ntz").repartition(3))
+    inner = "a.b\u00e9.c"
+    assert sorted(map(tuple, found.collect())) == sorted([
+        ("a", "object", 1, T0, T0), ("a", "text", 1, later, later), (inner, "list", 1, T0, T0), (f"{inner}[]", "whole", 2, T0, T0),
+        (f"{inner}[]", "fraction", 1, T0, T0), (f"{inner}[]", "null", 1, T0, T0), (f"{inner}[]", "list", 1, T0, T0),
+        (f"{inner}[][]", "boolean", 1, T0, T0), (f"{inner}[]", "object", 1, T0, T0), (f"{inner}[].d", "text", 1, T0, T0),
+        ("e", "object", 1, T0, T0), ("f", "list", 1, T0, T0)])
