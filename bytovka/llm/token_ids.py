@@ -33,7 +33,7 @@ WORDS = regex.compile(
 PLAIN_WORDS = re.compile(r" ?[^\W\d_]+|'(?:s|t|re|ve|m|ll|d)| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 NOT_PLAIN = re.compile(r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027]")
 #: Characters of a block's texts, so that what a task holds doesn't follow the number of rows that arrive together.
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 23
 #: Encoded words that a task remembers.
 KNOWN_WORDS = 100_000
 
