@@ -121,8 +121,35 @@ def signatures(tokens: np.ndarray, counts: np.ndarray, often: int, percent: int)
     return np.unique(np.concatenate(entries)), len(entries[0])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose texts are similar enough."""
+def bitmap(tokens: np.ndarray) -> bytes:
+    """A bit for every member of a set, among two to four times as many."""
+    size = max(64, 1 << (2 * len(tokens) - 1).bit_length())
+    bits = np.zeros(size, bool)
+    bits[(tokens % np.uint64(size)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def most_shared(a: bytes, b: bytes, n_a: int, n_b: int) -> int:
+    """How many members two sets can share at most: every bit of one alone is a member that the other lacks."""
+    size = min(len(a), len(b))
+    x, y = (np.bitwise_or.reduce(np.frombuffer(bits, np.uint8).reshape(-1, size)) for bits in (a, b))
+    return min(n_a - int(np.bitwise_count(x & ~y).sum()), n_b - int(np.bitwise_count(y & ~x).sum()))
+
+
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without those whose bitmaps rule out that they are similar enough."""
+
+    @F.pandas_udf("boolean")
+    def possible(bits_a: pd.Series, bits_b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
+        most = np.array([most_shared(*pair) for pair in zip(bits_a, bits_b, n_a, n_b, strict=True)], np.int64)
+        return pd.Series(100 * most >= percent * (n_a.to_numpy() + n_b.to_numpy() - most), dtype=bool)
+
+    a, b = (nodes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab")
+    return pairs.join(a, "a").join(b, "b").filter(possible("bits_a", "bits_b", "n_a", "n_b")).select("a", "b")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose ``texts`` (node, text) are similar enough."""
 
     @F.pandas_udf("boolean")
     def similar(one: pd.Series, other: pd.Series) -> pd.Series:
@@ -187,21 +214,29 @@ def near_copy_groups(
                 new = len(tokens) > 0 and node not in seen
                 seen.add(node)
                 found, rare = signatures(tokens, cells.value, often, percent) if new else (None, None)
-                rows.append((key, source, node, len(tokens), rare, found.view(np.int64) if new else None))
-            yield pd.DataFrame(rows, columns=["id", "source", "node", "n", "rare", "entries"]).astype({"rare": "Int32"})
+                entries, bits = (found.view(np.int64), bitmap(tokens)) if new else (None, None)
+                rows.append((key, source, node, len(tokens), rare, entries, bits))
+            yield pd.DataFrame(rows, columns=["id", "source", "node", "n", "rare", "entries", "bits"]).astype({"rare": "Int32"})
 
-    schema = f"id {id_type}, source long, node long, n int, rare int, entries array<long>"
+    schema = f"id {id_type}, source long, node long, n int, rare int, entries array<long>, bits binary"
     indexed = saved(texts.mapInPandas(index, schema), "indexed")
     entries = indexed.select("node", "n", "rare", F.explode("entries").alias("entry"))
     # Most entries have one node only and go.
     several = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     shared = saved(entries.join(several.select("entry"), "entry").distinct(), "shared")
 
-    involved = shared.select("node").distinct()
-    first = indexed.join(involved, "node").groupBy("node").agg(F.min("source").alias("source"))
-    first = saved(first, "involved")
-    few = F.broadcast(first) if first.count() <= SMALL_ROWS else first
-    bodies = saved(texts.join(few, "source").dropDuplicates(["node"]).select("node", "text"), "texts")
+    described = indexed.filter("bits IS NOT NULL").select("node", "source", "n", "bits")
+    nodes = saved(described.join(shared.select("node"), "node", "left_semi").dropDuplicates(["node"]), "nodes")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        """Similar ``pairs``; only the texts of those that their bitmaps don't rule out are read again."""
+        likely = saved(_possible(pairs, nodes, percent), f"{name}_likely")
+        of_pairs = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sources = saved(nodes.select("node", "source").join(of_pairs, "node"), f"{name}_sources")
+        few = F.broadcast(sources) if sources.count() <= SMALL_ROWS else sources
+        bodies = saved(texts.join(few, "source").dropDuplicates(["node"]).select("node", "text"), f"{name}_texts")
+        with small_batches(spark):
+            return saved(_similar(likely, bodies, width, percent), name)
 
     # An entry is led by the node that shares most of its own entries: the text that the others are copies of.
     # ``alone`` counts the rare tokens that no other text has, where all rare ones are indexed.
@@ -214,8 +249,7 @@ def near_copy_groups(
     # Each node first tries the leader with which it shares most.
     tries = shared.join(leads, "entry").filter("node != lead").groupBy("node", "lead").count()
     tries = tries.groupBy("node").agg(F.max_by("lead", F.struct("count", -F.col("lead"))).alias("lead"))
-    with small_batches(spark):
-        stars = saved(_verified(tries.select(F.col("node").alias("a"), F.col("lead").alias("b")), bodies, width, percent), "stars")
+    stars = verified(tries.select(F.col("node").alias("a"), F.col("lead").alias("b")), "stars")
 
     # Nodes of an entry that follow one leader are linked. The others are compared with all that follow another.
     led = shared.join(of_node, "node").join(stars.select(F.col("a").alias("node"), F.col("b").alias("found")), "node", "left").select(
@@ -236,11 +270,10 @@ def near_copy_groups(
         .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b"))
         .distinct()
     )
-    with small_batches(spark):
-        links = stars.union(saved(_verified(pairs, bodies, width, percent), "links"))
+    links = stars.union(verified(pairs, "links"))
 
     roots = connect(links, f"{folder}/components")
-    grouped = indexed.drop("entries", "source").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = indexed.drop("entries", "source", "bits").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.filter("n > 0").groupBy("root").agg(F.min("id").alias("smallest"))
     return grouped.join(smallest, "root", "left").select(
         F.col("id").alias(id_col),

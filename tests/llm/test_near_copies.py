@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from bytovka.llm.near_copies import near_copy_groups, signatures
+from bytovka.llm.near_copies import bitmap, most_shared, near_copy_groups, signatures
 from bytovka.llm.shingles import shingle_set
 
 
@@ -100,3 +100,12 @@ def test_similar_sets_share_a_signature_whatever_is_frequent():
 def test_shingle_counts():
     for text in ("a b c d e", "a a a a a a", "a b", "", None, "x\ty\x0bz\rq  w"):
         assert len(shingle_set(text, 4)) == len(shingles(text))
+
+
+def test_bitmaps_never_understate_what_two_sets_share():
+    draw = np.random.default_rng(4)
+    for _ in range(300):
+        pool = draw.integers(0, 1 << 63, draw.integers(1, 900), np.uint64)
+        a, b = (np.unique(draw.choice(pool, draw.integers(1, len(pool) + 1), replace=False)) for _ in range(2))
+        shared = len(np.intersect1d(a, b))
+        assert shared <= most_shared(bitmap(a), bitmap(b), len(a), len(b)) <= min(len(a), len(b))
