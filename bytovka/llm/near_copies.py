@@ -79,11 +79,12 @@ def size_class(n: int, percent: int) -> int:
     return int(np.floor(np.log(n) / np.log(100 / percent) + 1e-9))
 
 
-def signatures(tokens: np.ndarray, counts: np.ndarray, often: int, percent: int) -> tuple[np.ndarray, int | None]:
+def signatures(tokens: np.ndarray, counts: np.ndarray, often: int, percent: int) -> tuple[np.ndarray, int, int | None]:
     """What a set is indexed by, so that every two sets with enough overlap share an entry.
 
     Entries of single tokens are even, those of pairs odd. The second value is
-    the number of single ones if they are all of the set's rare tokens.
+    the number of single ones. The third tells how far they reach in the order
+    of all tokens, or is None if they are all of the set's rare tokens.
 
     At most ``spare`` tokens of a set are missing from a partner. A rare token
     covers one of them; of a class of frequent tokens, all but one do, if pairs
@@ -97,7 +98,8 @@ def signatures(tokens: np.ndarray, counts: np.ndarray, often: int, percent: int)
     tokens, n_rare = tokens[order], int((count < often).sum())
     rare = tokens[:n_rare]
     if n_rare > spare:
-        return np.unique(rare[: spare + 1] & EVEN), None
+        single = np.unique(rare[: spare + 1] & EVEN)
+        return single, len(single), int(np.sort(count)[spare]) << 47 | int(rare[spare]) >> 17
     entries, often = [np.unique(rare & EVEN)], tokens[n_rare:]
     size = size_class(n, percent)
     for tag in (size, size - 1):
@@ -118,7 +120,7 @@ def signatures(tokens: np.ndarray, counts: np.ndarray, often: int, percent: int)
             if not same.any():
                 break
             entries.append(mix(prefix[:-step][same] * np.uint64(3) + prefix[step:][same] + np.uint64((tag + 2) << 1)) | ODD)
-    return np.unique(np.concatenate(entries)), len(entries[0])
+    return np.unique(np.concatenate(entries)), len(entries[0]), None
 
 
 def bitmap(tokens: np.ndarray) -> bytes:
@@ -213,14 +215,15 @@ def near_copy_groups(
                 # A set that this task has indexed needs no second entry.
                 new = len(tokens) > 0 and node not in seen
                 seen.add(node)
-                found, rare = signatures(tokens, cells.value, often, percent) if new else (None, None)
+                found, single, reach = signatures(tokens, cells.value, often, percent) if new else (None, None, None)
                 entries, bits = (found.view(np.int64), bitmap(tokens)) if new else (None, None)
-                rows.append((key, source, node, len(tokens), rare, entries, bits))
-            yield pd.DataFrame(rows, columns=["id", "source", "node", "n", "rare", "entries", "bits"]).astype({"rare": "Int32"})
+                rows.append((key, source, node, len(tokens), single, reach, entries, bits))
+            columns = ["id", "source", "node", "n", "single", "reach", "entries", "bits"]
+            yield pd.DataFrame(rows, columns=columns, dtype=object).astype({"single": "Int32", "reach": "Int64"})
 
-    schema = f"id {id_type}, source long, node long, n int, rare int, entries array<long>, bits binary"
+    schema = f"id {id_type}, source long, node long, n int, single int, reach long, entries array<long>, bits binary"
     indexed = saved(texts.mapInPandas(index, schema), "indexed")
-    entries = indexed.select("node", "n", "rare", F.explode("entries").alias("entry"))
+    entries = indexed.select("node", "n", "single", "reach", F.explode("entries").alias("entry"))
     # Most entries have one node only and go.
     several = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     shared = saved(entries.join(several.select("entry"), "entry").distinct(), "shared")
@@ -239,10 +242,10 @@ def near_copy_groups(
             return saved(_similar(likely, bodies, width, percent), name)
 
     # An entry is led by the node that shares most of its own entries: the text that the others are copies of.
-    # ``alone`` counts the rare tokens that no other text has, where all rare ones are indexed.
+    # ``alone`` counts its indexed single tokens that no other text has among its own indexed ones.
     of_node = shared.groupBy("node").agg(
         (F.count("*") / F.first("n")).alias("weight"),
-        (F.first("rare") - F.count_if(F.col("entry") % 2 == 0)).alias("alone"),
+        (F.first("single") - F.count_if(F.col("entry") % 2 == 0)).alias("alone"),
     )
     ranked = shared.join(of_node, "node").withColumn("rank", F.struct("weight", "node"))
     leads = ranked.groupBy("entry").agg(F.max("rank")["node"].alias("lead"))
@@ -253,17 +256,26 @@ def near_copy_groups(
 
     # Nodes of an entry that follow one leader are linked. The others are compared with all that follow another.
     led = shared.join(of_node, "node").join(stars.select(F.col("a").alias("node"), F.col("b").alias("found")), "node", "left").select(
-        "entry", "node", "n", "alone", F.coalesce("found", "node").alias("head")
+        "entry", "node", "n", "alone", "reach", F.coalesce("found", "node").alias("head")
     )
     heads = led.groupBy("entry", "head").agg(F.count("*").alias("size"))
     main = heads.groupBy("entry").agg(F.max_by("head", F.struct("size", "head")).alias("main"), F.count("*").alias("heads"))
     # Texts that meet in several entries of one main leader are paired once.
     mixed = led.join(main.filter("heads > 1").drop("heads"), "entry").drop("entry").distinct()
     mixed = saved(mixed, "mixed")
-    others = mixed.filter("head != main").selectExpr("main", "node a", "n n_a", "alone alone_a", "head head_a")
-    # Tokens that only one of two texts has can't be in their intersection, but are in their union.
-    most = F.least(F.col("n") - F.coalesce("alone", F.lit(0)), F.col("n_a") - F.coalesce("alone_a", F.lit(0)))
-    most = F.when(F.col("alone").isNull() | F.col("alone_a").isNull(), F.least("n", "n_a")).otherwise(most)
+    others = mixed.filter("head != main").selectExpr("main", "node a", "n n_a", "alone alone_a", "reach reach_a", "head head_a")
+    # Tokens that only one of two texts has can't be in their intersection, but are in their union. A text's ``alone``
+    # says so about another one that is indexed at least as far; without ``reach``, a text is indexed to the end.
+    most, most_a = F.col("n") - F.col("alone"), F.col("n_a") - F.col("alone_a")
+    end = F.lit((1 << 63) - 1)
+    reach, reach_a = F.coalesce("reach", end), F.coalesce("reach_a", end)
+    most = (
+        F.when(reach < reach_a, most)
+        .when(reach > reach_a, most_a)
+        .when(F.col("reach").isNull(), F.least(most, most_a))
+        .otherwise(F.greatest(most, most_a))
+    )
+    most = F.least(most, "n", "n_a")
     pairs = (
         others.join(mixed, "main")
         .filter((F.col("head") != F.col("head_a")) & (100 * most >= percent * (F.col("n") + F.col("n_a") - most)))
@@ -273,7 +285,7 @@ def near_copy_groups(
     links = stars.union(verified(pairs, "links"))
 
     roots = connect(links, f"{folder}/components")
-    grouped = indexed.drop("entries", "source", "bits").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = indexed.select("id", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.filter("n > 0").groupBy("root").agg(F.min("id").alias("smallest"))
     return grouped.join(smallest, "root", "left").select(
         F.col("id").alias(id_col),
