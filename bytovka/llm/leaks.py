@@ -107,21 +107,30 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _exact(words: np.ndarray, items: list[tuple[int, np.ndarray]]) -> set[int]:
+#: Items by the width of their opening: the sorted hashes of these first words, and the items of each.
+Openings = dict[int, tuple[np.ndarray, dict[int, list[tuple[int, np.ndarray]]]]]
+
+
+def _by_opening(items: list[tuple[int, np.ndarray]]) -> Openings:
+    known: dict[int, dict[int, list[tuple[int, np.ndarray]]]] = {}
+    for key, w in items:
+        width = min(len(w), OPENING)
+        opening = int((w[:width].astype(np.uint64) * FACTORS[:width]).sum())
+        known.setdefault(width, {}).setdefault(opening, []).append((key, w))
+    return {width: (np.array(sorted(own), np.uint64), own) for width, own in known.items()}
+
+
+def _exact(words: np.ndarray, known: Openings) -> set[int]:
     """Ids of the items whose words stand in a text without a change."""
-    found = set()
-    for width in {min(len(w), OPENING) for _, w in items}:
+    found, numbers = set(), words.astype(np.uint64)
+    for width, (wanted, items) in known.items():
         n = len(words) - width + 1
         if n < 1:
             continue
-        openings = sum(words[i : i + n].astype(np.uint64) * FACTORS[i] for i in range(width))
-        own = [(key, w) for key, w in items if min(len(w), OPENING) == width]
-        wanted = np.array([(w[:width].astype(np.uint64) * FACTORS[:width]).sum() for _, w in own])
-        for at in np.flatnonzero(np.isin(openings, wanted)).tolist():
-            for i in np.flatnonzero(wanted == openings[at]).tolist():
-                key, w = own[i]
-                if np.array_equal(words[at : at + len(w)], w):
-                    found.add(key)
+        openings = sum(numbers[i : i + n] * FACTORS[i] for i in range(width))
+        nearest = wanted[np.minimum(np.searchsorted(wanted, openings), len(wanted) - 1)]
+        for at in np.flatnonzero(nearest == openings).tolist():
+            found.update(key for key, w in items[int(openings[at])] if np.array_equal(words[at : at + len(w)], w))
     return found
 
 
@@ -182,8 +191,9 @@ def _find_short(items: list[tuple[int, np.ndarray]], id_col: str) -> Callable[[I
     """Search of texts for unchanged items."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = _by_opening(items)
         for batch in batches:
-            rows = [(key, i, 1.0) for key, t in zip(batch["id"], batch["text"], strict=True) for i in _exact(word_hashes(t), items)]
+            rows = [(key, i, 1.0) for key, t in zip(batch["id"], batch["text"], strict=True) for i in _exact(word_hashes(t), known)]
             yield pd.DataFrame(rows, columns=[id_col, "item_id", "share"])
 
     return search
@@ -257,11 +267,12 @@ def _find_block(
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Which terms each item holds; made here, since the items' own words are far smaller to send.
         flags = {size: Flags.of([w for _, w in own]) for size, (own, *_) in by_size.items()}
+        known = _by_opening(wanted)
         for batch in batches:
             rows = []
             for key, terms in zip(batch["id"], batch["terms"], strict=True):
                 words = np.frombuffer(terms, "<u2")
-                found = dict.fromkeys(_exact(words, wanted), 1.0)
+                found = dict.fromkeys(_exact(words, known), 1.0)
                 for at in range(0, len(words), STRETCH - 4 * WINDOWS[-1]):
                     look(words, at, found, flags)
                 rows.extend((key, item, share) for item, share in found.items())
