@@ -254,20 +254,35 @@ def fit_trees(rows: DataFrame, encoding: Encoding, settings: BoostSettings, n_ro
     return dealt.repartition(8 * n, "part").groupBy("part").applyInPandas(fit, f"part int, tree int, {TREE_COLUMNS}")
 
 
-def predict(rows: DataFrame, trees: DataFrame, encoding: Encoding, output: str = "prediction") -> DataFrame:
-    """Add the trees' output to encoded ``rows``. All trees are sent to every executor; their number follows the settings."""
+@dataclass
+class Forest:
+    """All trees of a model as one, with their roots; the model's output is the mean over its ``parts``."""
+
+    trees: Trees
+    roots: np.ndarray
+    is_category: np.ndarray
+    parts: int
+
+
+def gather_trees(trees: DataFrame, encoding: Encoding) -> Forest:
+    """A model's trees on the driver; their number follows the settings."""
     found = trees.orderBy("part", "tree").collect()
-    parts = len({r["part"] for r in found})
     joined, roots = Trees.join([Trees(**{f.name: np.array(r[f.name]) for f in fields(Trees)}) for r in found])
     is_category = np.array([False] * len(encoding.numbers) + [True] * len(encoding.categories) + [False] * len(encoding.flags))
-    shared = rows.sparkSession.sparkContext.broadcast((joined, roots, is_category))
+    return Forest(joined, roots, is_category, len({r["part"] for r in found}))
+
+
+def predict(rows: DataFrame, trees: DataFrame, encoding: Encoding, output: str = "prediction") -> DataFrame:
+    """Add the trees' output to encoded ``rows``. All trees are sent to every executor."""
+    shared = rows.sparkSession.sparkContext.broadcast(gather_trees(trees, encoding))
 
     @F.pandas_udf("double")
     def score(*columns: pd.Series) -> pd.Series:
-        trees, roots, is_category = shared.value
+        forest = shared.value
         x, total = np.stack([c.to_numpy(float) for c in columns], 1), []
         for at in range(0, len(x), 1024):
-            total.append(trees.value[trees.leaves(x[at : at + 1024], roots, is_category)].sum(1) / parts)
+            leaves = forest.trees.leaves(x[at : at + 1024], forest.roots, forest.is_category)
+            total.append(forest.trees.value[leaves].sum(1) / forest.parts)
         return pd.Series(np.concatenate(total) if total else np.zeros(0))
 
     return rows.withColumn(output, score(*[F.col(c).cast("double") for c in encoding.columns]))

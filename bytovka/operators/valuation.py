@@ -38,13 +38,15 @@ def locate_requests(requests: DataFrame, centroids: DataFrame) -> DataFrame:
     otherwise its district's, otherwise the default point.
 
     A named neighbourhood without listings goes straight to the default point.
-    Names match exactly. One left join on (market, level, name).
+    Names match exactly. Requests that name no place take no part in the join,
+    where they would all meet in one task.
     """
     level = F.when(_known("neighborhood"), F.lit("neighborhood")).when(_known("district"), F.lit("district"))
     name = F.when(_known("neighborhood"), F.col("neighborhood")).when(_known("district"), F.col("district"))
     keyed = requests.select("request_id", "market", level.alias("level"), name.alias("name"))
     c = centroids.select("market", "level", "name", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
-    joined = keyed.join(c, on=["market", "level", "name"], how="left")
+    named = keyed.where(F.col("name").isNotNull()).join(c, on=["market", "level", "name"], how="left")
+    joined = named.unionByName(keyed.where(F.col("name").isNull()), allowMissingColumns=True)
     found = F.col("c_lat").isNotNull()
     return joined.select(
         "request_id",

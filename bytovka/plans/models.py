@@ -19,6 +19,7 @@ from ..functions import features as fx
 from ..markets import EARTH_RADIUS_KM, MARKETS, RENT, SALE, Market
 from ..operators import analytics as an
 from ..operators import training as tr
+from ..operators.explanations import explain
 from ..operators.features import TooFewRowsError, serving_cohort, serving_features, training_features
 from ..operators.valuation import locate_requests, request_confidence, request_features, score_listings
 from ..sources.tables import read_listings, read_table
@@ -303,6 +304,26 @@ def score_rental_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _score_output(spark, tables_dir, RENT)
 
 
+def valuation_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each property of a dashboard listing adds to its predicted value, on the log scale.
+
+    A listing's contributions and the base, the mean output for the training
+    rows, add up to its prediction. A market without a saved model has no rows.
+    """
+    frames = [spark.createDataFrame([], "market string, hash_id long, feature string, base double, contribution double")]
+    for m in MARKETS:
+        run = saved_run(spark, tables_dir, m)
+        if run is None:
+            continue
+        model = tr.BoostedModel.load(spark, f"{run}/tuned")
+        train, _ = tr.split(spark.read.parquet(f"{run}/features"))
+        feats = serving_features(serving_cohort(_listings(spark, tables_dir, m), m), m)
+        explained = explain(model.pre.transform(feats), model.pre.transform(train), model.trees, tr.encoding(model.pre))
+        named = F.map_from_arrays(F.array(*map(F.lit, m.feature_columns)), "contributions")
+        frames.append(explained.select("market", "hash_id", "base", F.explode(named).alias("feature", "contribution")))
+    return an.union_all(frames)
+
+
 def _both_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.union_all(scored_listings(spark, tables_dir, m) for m in MARKETS)
 
