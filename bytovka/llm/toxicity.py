@@ -155,8 +155,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, tuple] = {}
         for texts in batches:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            yield pd.Series([shared.value.score(t, known) for t in texts], dtype="float64")
+            found = []
+            for t in texts:
+                # Thousands of texts arrive together, with several times as many words.
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                found.append(shared.value.score(t, known))
+            yield pd.Series(found, dtype="float64")
 
     return docs.withColumn(score, scores(F.col(text)))
