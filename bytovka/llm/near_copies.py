@@ -27,6 +27,8 @@ CELLS, SLICES = 1 << 21, 64
 ODD, EVEN = np.uint64(1), ~np.uint64(1)
 #: A side of up to so many rows of two numbers may be sent to every executor.
 SMALL_ROWS = 1_000_000
+#: Texts whose index entries are handed on together.
+INDEX_ROWS = 500
 #: Bytes of text pairs that are compared in one go.
 BATCH_BYTES = 16 << 20
 
@@ -207,9 +209,9 @@ def near_copy_groups(
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for batch in batches:
+        for some in (batch[at : at + INDEX_ROWS] for batch in batches for at in range(0, len(batch), INDEX_ROWS)):
             rows = []
-            for key, source, text in zip(batch["id"], batch["source"], batch["text"], strict=True):
+            for key, source, text in zip(some["id"], some["source"], some["text"], strict=True):
                 tokens = shingle_set(text, width)
                 node = fingerprint(tokens)
                 # A set that this task has indexed needs no second entry.
