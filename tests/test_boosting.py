@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -79,3 +80,15 @@ def test_equal_rows_and_single_rows(spark):
         table = spark.createDataFrame(rows, SCHEMA)
         scored = predict(table, fit_trees(table, ENCODING, BoostSettings(3), len(rows), 1), ENCODING)
         assert {r.prediction for r in scored.collect()} == {5.0}
+
+
+def test_a_fit_needs_little_memory_besides_its_rows():
+    draw = np.random.default_rng(2)
+    x = np.column_stack([draw.random((100_000, 12)), draw.integers(0, 2, (100_000, 3))])
+    encoding = Encoding(tuple(f"n{i}" for i in range(12)), (), ("a", "b", "c"))
+    tracemalloc.start()
+    boost(x, x[:, 0].copy(), np.zeros(len(x), bool), encoding, BoostSettings(num_trees=1), 1)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The rows take 120 bytes each, and the fit holds a copy of them.
+    assert most < 4 * x.nbytes
