@@ -92,3 +92,12 @@ def test_a_fit_needs_little_memory_besides_its_rows():
     tracemalloc.stop()
     # The rows take 120 bytes each, and the fit holds a copy of them.
     assert most < 4 * x.nbytes
+
+
+def test_of_two_children_only_the_smaller_one_is_summed(monkeypatch):
+    summed, sums = [], Booster._sums
+    monkeypatch.setattr(Booster, "_sums", lambda self, cells, pull, rows, *nodes: summed.append(len(rows)) or sums(self, cells, pull, rows, *nodes))
+    rows = np.array([r[1:5] for r in made_up(400)])
+    booster = Booster(rows, ENCODING)
+    booster.grow(booster.cells(rows), np.array([r[5] for r in made_up(400)]) - 2, 5, ~np.isnan(booster.limit))
+    assert len(summed) == 5 and summed[0] == 400 and max(summed[1:]) <= 200
