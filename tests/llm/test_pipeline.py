@@ -42,3 +42,11 @@ def test_texts_that_share_an_id_and_tables_with_few_columns(spark):
     kept = corpus_pipeline.keep_one_of_copies(spark, docs, "")
     assert sorted(r.text for r in kept.collect()) == ["one text", "quite another text"]
     assert corpus_pipeline.cut_repeats(spark, docs, "").columns == docs.columns
+
+
+def test_stages_get_few_texts_at_a_time(spark, tmp_path, monkeypatch):
+    seen, usual = [], spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    spark.createDataFrame([(1, "a text")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("look", lambda s, docs, _: seen.append(s.conf.get(corpus_pipeline.BATCH_SETTING)) or docs)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert seen == ["2000"] and spark.conf.get(corpus_pipeline.BATCH_SETTING) == usual

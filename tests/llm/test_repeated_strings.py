@@ -74,3 +74,20 @@ def test_copies_of_a_row_repeat_each_other(spark):
     text = "".join(random.Random(8).choices("abcdef ", k=500))
     docs = spark.createDataFrame([(1, text), (1, text), (1, "other"), (1, None)], "doc_id long, text string")
     assert sorted(r.n_removed for r in remove_repeated(docs).collect()) == [0, 0, 500, 500]
+
+
+def test_anchors_that_pass_a_full_filter_change_nothing(spark, monkeypatch):
+    texts = corpus()
+    monkeypatch.setattr(repeated_strings, "passes", lambda anchors, bits: anchors == anchors)
+    assert cut(spark, texts) == brute_force(texts)
+
+
+def test_no_table_that_grows_with_the_texts_is_sent_whole(spark, capsys):
+    docs = spark.createDataFrame(list(enumerate(corpus())), "doc_id long, text string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        remove_repeated(docs).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "Broadcast" not in capsys.readouterr().out
