@@ -15,7 +15,7 @@ from bytovka import schemas
 from bytovka.markets import MARKETS, RENT, SALE
 from bytovka.operators.analytics import Selection
 from bytovka.plans import dashboard, history, ingest, models
-from bytovka.sources.published import publish, published_versions
+from bytovka.sources.published import publish, published_versions, read_version
 from bytovka.sources.tables import MissingTableError, catalog_listings, read_listings
 
 DAY = dt.datetime(2026, 6, 1, 23, 30)
@@ -98,7 +98,7 @@ def test_runs_are_applied_to_the_table_published_last(spark, folder, tmp_path):
     assert [tuple(r)[1:] for r in report] == [
         ("a", 1, 2, 0, 1, 1, 3), ("c", 2, 3, 1, 2, 0, 4), ("d", 3, 0, 0, 0, 0, 4), ("b", 4, 3, 1, 1, 1, 5)]
     versions = published_versions(spark, store, "flats")
-    assert [spark.read.parquet(v).count() for v in versions] == [r["table_rows"] for r in report]
+    assert [read_version(spark, v).count() for v in versions] == [r["table_rows"] for r in report]
     last = rows(read_listings(spark, store, SALE))
     assert last == rows(read_listings(spark, ingest.updated_tables(spark, folder), SALE))
     again = ingest.scheduled_updates(spark, folder, store).collect()
@@ -106,6 +106,39 @@ def test_runs_are_applied_to_the_table_published_last(spark, folder, tmp_path):
     assert rows(read_listings(spark, store, SALE)) == last
 
 
+def test_a_run_writes_only_the_listings_that_it_saw(spark, folder, tmp_path):
+    store = str(tmp_path)
+    report = ingest.scheduled_updates(spark, folder, store).orderBy("sequence").collect()
+    written = [spark.read.option("recursiveFileLookup", True).schema("hash_id long").parquet(v).count() for v in published_versions(spark, store, "flats")]
+    assert written == [r["listings"] for r in report] == [2, 3, 0, 3]
+
+
+def test_a_version_between_equals_one_fold_of_the_runs_so_far(spark, folder, tmp_path):
+    store, part = str(tmp_path / "store"), str(tmp_path / "part")
+    ingest.scheduled_updates(spark, folder, store)
+    for name in ("list_pages", "detail_pages"):
+        landed = spark.read.parquet(f"{folder}/{name}.parquet")
+        landed.where(F.col("run_id").isin("a", "c")).write.parquet(f"{part}/{name}.parquet")
+    spark.read.parquet(f"{folder}/flats.parquet").write.parquet(f"{part}/flats.parquet")
+    ingest.ingest_runs(spark, part, SALE, out_dir=part)
+    assert rows(read_version(spark, published_versions(spark, store, "flats")[1])) == rows(read_listings(spark, part, SALE))
+
+
+def test_a_failed_run_leaves_the_last_table_in_place(spark, folder, tmp_path, monkeypatch):
+    store, usual = str(tmp_path), ingest.upsert_listings
+
+    def fail_at_the_third_run(current, new, m):
+        table = usual(current, new, m)
+        return table if len(published_versions(spark, store, "flats")) < 2 else table.withColumn("title", F.raise_error(F.lit("made to fail")))
+
+    monkeypatch.setattr(ingest, "upsert_listings", fail_at_the_third_run)
+    with pytest.raises(Exception, match="made to fail"):
+        ingest.scheduled_updates(spark, folder, store)
+    monkeypatch.undo()
+    assert read_listings(spark, store, SALE).count() == 4
+    assert [r["table_rows"] for r in ingest.scheduled_updates(spark, folder, store).orderBy("sequence").collect()] == [4, 4, 4, 5]
+
+
 def test_a_failed_version_is_never_read(spark, tmp_path):
     store, table = str(tmp_path), spark.range(3)
     publish(table, store, "numbers")
