@@ -50,3 +50,15 @@ def test_stages_get_few_texts_at_a_time(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("look", lambda s, docs, _: seen.append(s.conf.get(corpus_pipeline.BATCH_SETTING)) or docs)])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
     assert seen == ["2000"] and spark.conf.get(corpus_pipeline.BATCH_SETTING) == usual
+
+
+def test_repeated_passages_of_short_words_are_cut(spark):
+    def words(start, n):
+        return " ".join(f"{i:x}" for i in range(start, start + n))
+
+    passage, short = words(0, 51), words(5000, 49)
+    texts = [f"{words(100, 80)} {passage} {words(200, 9)}", f"é {passage.upper()}\n{words(300, 70)}", f"{short} {words(400, 30)}", f"{words(500, 30)} {short}", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = [r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").orderBy("doc_id").collect()]
+    assert len(passage) < 200
+    assert kept == [f"{words(100, 80)}  {words(200, 9)}", f"é \n{words(300, 70)}", *texts[2:]]
